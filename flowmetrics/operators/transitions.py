@@ -19,23 +19,31 @@ def status_rows(changelog: DataFrame) -> DataFrame:
 
 
 def unique_items(changelog: DataFrame) -> DataFrame:
-    """One row per change item (change_id, field_id), keeping the earliest loaded_at.
+    """One row per change item (change_id, field_id): its first delivery.
 
-    Rows of one item agree on every other column, so only loaded_at needs
-    choosing; the aggregation combines map-side before it shuffles.
+    Deliveries of one item normally agree on everything but loaded_at; when
+    they do not, the earliest-loaded one wins. The aggregation combines
+    map-side, so even a heavily repeated item never gathers in one task.
     """
-    cols = [c for c in changelog.columns if c != "loaded_at"]
-    return changelog.groupBy(*cols).agg(F.min("loaded_at").alias("loaded_at")).select(*changelog.columns)
+    first = F.min_by(F.struct(*[F.col(c) for c in changelog.columns]), F.col("loaded_at"))
+    return changelog.groupBy("change_id", "field_id").agg(first.alias("_item")).select("_item.*")
 
 
 def scoped_status_rows(issues: DataFrame, changelog: DataFrame, rules: Rules, *, once: bool) -> DataFrame:
     """Status changes of in-scope issues, with the issue key.
 
-    ``once`` keeps one row per change item; otherwise repeated rows stay.
+    ``once`` keeps one row per change item (its first delivery); otherwise
+    repeated rows stay. ``_later_first`` orders repeats of one item so that
+    later deliveries come first and the first delivery is the one followed by
+    the next change.
     """
-    rows = status_rows(changelog).select("issue_id", "change_id", "from_string", "to_string", "created")
+    rows = status_rows(changelog)
     if once:
-        rows = rows.dropDuplicates(["issue_id", "change_id", "from_string", "to_string", "created"])
+        rows = unique_items(rows)
+    rows = rows.select(
+        "issue_id", "change_id", "from_string", "to_string", "created",
+        (-F.unix_micros("loaded_at")).alias("_later_first"),
+    )
     scoped = in_scope(issues, rules).select(F.col("id").alias("issue_id"), "key")
     return rows.join(scoped, "issue_id", "inner")
 
@@ -48,7 +56,7 @@ def status_transitions(issues: DataFrame, changelog: DataFrame, rules: Rules) ->
     order, NULL for the last one.
     """
     rows = scoped_status_rows(issues, changelog, rules, once=False)
-    rows = with_neighbours(rows, ["issue_id"], "created", ["change_id"], seq=None)
+    rows = with_neighbours(rows, ["issue_id"], "created", ["change_id", "_later_first"], seq=None)
     rows = rank_among_earlier(rows, ["issue_id", "from_string"], "created")
     return rows.select(
         "issue_id", "key", "from_string", "to_string", F.col("created").alias("log_created"),
@@ -63,7 +71,7 @@ def status_visits(issues: DataFrame, changelog: DataFrame, rules: Rules, *, prec
     NULL while open), plus from_string and, with ``preceding``, prev_created.
     """
     rows = scoped_status_rows(issues, changelog, rules, once=True)
-    rows = with_neighbours(rows, ["issue_id"], "created", ["change_id"], preceding=preceding)
+    rows = with_neighbours(rows, ["issue_id"], "created", ["change_id", "_later_first"], preceding=preceding)
     extra = [F.col("prev_created")] if preceding else []
     return rows.select(
         "issue_id", "key", "seq", F.col("to_string").alias("status"), "from_string", "change_id",
