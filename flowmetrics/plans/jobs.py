@@ -9,15 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datetime import datetime, timezone
+
+from flowmetrics.operators import changelog as chg
+from flowmetrics.operators import epics as epc
+from flowmetrics.operators import flow as flw
 from flowmetrics.operators import issues as iss
+from flowmetrics.operators import markov as mkv
+from flowmetrics.operators import quality as qa
+from flowmetrics.operators import reports as rep
 from flowmetrics.operators import sprints as spr
 from flowmetrics.operators import transitions as trn
 from flowmetrics.plans import marts
 from flowmetrics.plans import refresh as rf
 from flowmetrics.rules import DEFAULT_RULES, Rules
 from flowmetrics.session import run_folder
+from flowmetrics.sources import sinks
 from flowmetrics.sources.tables import load_tracker, read_calendar
 
+# Instant the status snapshot job rebuilds by default.
+SNAPSHOT_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
 
 def stats_detailed(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return marts.stats_detailed(load_tracker(spark, source_dir), rules)
@@ -111,3 +123,238 @@ def sprint_issues(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_R
 def sprint_preview(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = load_tracker(spark, source_dir)
     return spr.sprint_preview(t.issues, t.components, rules.sprint, rules.project)
+
+
+def status_as_of(spark: SparkSession, source_dir: str, at: datetime = SNAPSHOT_AT) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return chg.status_as_of(t.issues, t.changelog, at)
+
+
+def working_days_cycle_time(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.working_days_cycle_time(t.issues, t.changelog, t.calendar, rules)
+
+
+def changelog_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return chg.changelog_dedup(load_tracker(spark, source_dir).changelog)
+
+
+def changelog_validation(
+    spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, location: str | None = None
+) -> DataFrame:
+    """Writes clean and quarantined change items; returns the quarantined ones."""
+    t = load_tracker(spark, source_dir)
+    target = location or run_folder(spark, "changelog_validation")
+    classified = chg.classify_changes(t.issues, t.changelog, rules).checkpoint()
+    clean = classified.where("reason IS NULL").drop("reason")
+    quarantined = classified.where("reason IS NOT NULL").select("change_id", "field_id", "issue_id", "reason")
+    sinks.replace_table(clean, target, "changelog_clean")
+    sinks.replace_table(quarantined, target, "changelog_quarantine")
+    return sinks.read_back(spark, target, "changelog_quarantine")
+
+
+def issue_validation(
+    spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, location: str | None = None
+) -> DataFrame:
+    """Writes the problem list as a table and returns it."""
+    t = load_tracker(spark, source_dir)
+    target = location or run_folder(spark, "issue_validation")
+    sinks.replace_table(qa.issue_validation(t.issues, t.components, t.users, rules), target, "issue_problems")
+    return sinks.read_back(spark, target, "issue_problems")
+
+
+def data_quality_summary(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return qa.data_quality_summary(t.issues, t.changelog, t.components, t.users, rules)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return chg.late_arrivals(load_tracker(spark, source_dir).changelog)
+
+
+def status_counts_daily(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.status_counts_daily(t.issues, t.changelog, rules)
+
+
+def cumulative_flow_weekly(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.cumulative_flow_weekly(t.issues, t.changelog, t.components, t.calendar, rules)
+
+
+def weekly_throughput(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.weekly_throughput(t.issues, t.components, t.calendar, rules)
+
+
+def created_vs_resolved(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return flw.created_vs_resolved(load_tracker(spark, source_dir).issues, rules)
+
+
+def aging_wip(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.aging_wip(t.issues, t.changelog, rules)
+
+
+def rework_counts(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.rework_counts(t.issues, t.changelog, rules)
+
+
+def flow_efficiency(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.flow_efficiency(t.issues, t.changelog, rules)
+
+
+def transition_matrix(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.transition_matrix(t.issues, t.changelog, rules)
+
+
+def top_status_paths(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.top_status_paths(t.issues, t.changelog, rules)
+
+
+def handoffs(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.handoffs(t.issues, t.changelog, rules)
+
+
+def first_response(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.first_response(t.issues, t.changelog, rules)
+
+
+def review_sla_breaches(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.review_sla_breaches(t.issues, t.changelog, rules)
+
+
+def sales_efficiency_by_spent_month(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return rep.sales_efficiency_by_spent_month(load_tracker(spark, source_dir), rules)
+
+
+def monthly_lead_time_trend(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.monthly_lead_time_trend(t.issues, t.changelog, t.components, rules)
+
+
+def rolling_cycle_time(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.rolling_cycle_time(t.issues, t.changelog, t.components, t.calendar, rules)
+
+
+def top_slowest_issues(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.top_slowest_issues(t.issues, t.changelog, t.components, rules)
+
+
+def lead_time_distribution(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.lead_time_distribution(t.issues, t.changelog, t.components, rules)
+
+
+def assignee_workload(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.assignee_workload(t.issues, t.changelog, t.users, rules)
+
+
+def reporter_review_by_reporter(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.reporter_review_by_reporter(t.issues, t.changelog, t.users, rules)
+
+
+def component_lead_times(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return rep.component_lead_times(marts.stats_detailed(load_tracker(spark, source_dir), rules), rules)
+
+
+def sprint_membership(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return spr.sprint_membership(t.issues, t.sprints)
+
+
+def sprint_velocity(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return spr.sprint_velocity(t.issues, t.sprints, rules)
+
+
+def sprint_burndown(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return spr.sprint_burndown(t.issues, t.sprints, rules.sprint, rules)
+
+
+def sprint_scope_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return spr.sprint_scope_change(chg.changelog_dedup(t.changelog), t.sprints)
+
+
+def sprint_carryover(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return spr.sprint_carryover(t.issues, t.sprints)
+
+
+def epic_rollup(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return epc.epic_rollup(load_tracker(spark, source_dir).issues, rules)
+
+
+def epic_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return epc.epic_roots(load_tracker(spark, source_dir).issues)
+
+
+def change_authors_monthly(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return chg.change_authors_monthly(t.issues, t.changelog, rules)
+
+
+def throughput_anomalies(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.throughput_anomalies(t.issues, t.components, t.calendar, rules)
+
+
+def points_vs_cycle_time(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.points_vs_cycle_time(t.issues, t.changelog, t.components, rules)
+
+
+def completion_cohorts(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return rep.completion_cohorts(load_tracker(spark, source_dir).issues, rules)
+
+
+def lead_time_quantiles_approx(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.lead_time_quantiles_approx(t.issues, t.changelog, t.components, rules)
+
+
+def status_dwell_quantiles_approx(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.status_dwell_quantiles_approx(t.issues, t.changelog, rules)
+
+
+def distinct_contributors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return chg.distinct_contributors_approx(t.issues, t.changelog)
+
+
+def absorbing_time_to_done(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return mkv.absorbing_time_to_done(spark, t.issues, t.changelog, rules)
+
+
+def field_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return chg.field_history(load_tracker(spark, source_dir).changelog)
+
+
+def status_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return chg.status_reconciliation(t.issues, t.changelog)
+
+
+def status_days_by_team_month(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return flw.status_days_by_team_month(t.issues, t.changelog, t.components, rules)
+
+
+def priority_response_times(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.priority_response_times(t.issues, t.changelog, rules)
