@@ -45,14 +45,15 @@ def _named(lookup: DataFrame, key_col: str, name_col: str, alias: str) -> DataFr
 
 
 def issue_facts(
-    issues: DataFrame, users: DataFrame, components: DataFrame, rules: Rules
+    issues: DataFrame, users: DataFrame, components: DataFrame, rules: Rules, epics_from: DataFrame | None = None
 ) -> DataFrame:
     """One row per component element of each in-scope issue, names resolved.
 
     An issue with NULL or empty components has no row. Unknown ids and NULL
-    elements give a NULL component name.
+    elements give a NULL component name. Epic names are looked up in
+    ``epics_from`` (all issues by default).
     """
-    epics = issues.where(F.col("issue_type") == F.lit(rules.epic_type)).select(
+    epics = (issues if epics_from is None else epics_from).where(F.col("issue_type") == F.lit(rules.epic_type)).select(
         F.col("key").alias("_epic_key"), F.col("summary").alias("epic_name")
     )
     facts = in_scope(issues, rules).select(

@@ -21,9 +21,11 @@ from flowmetrics.operators import reports as rep
 from flowmetrics.operators import sprints as spr
 from flowmetrics.operators import transitions as trn
 from flowmetrics.plans import marts
+from flowmetrics.plans import incremental as inc
 from flowmetrics.plans import refresh as rf
 from flowmetrics.rules import DEFAULT_RULES, Rules
 from flowmetrics.session import run_folder
+from flowmetrics.streaming import changelog_stream as cs
 from flowmetrics.sources import sinks
 from flowmetrics.sources.tables import load_tracker, read_calendar
 
@@ -358,3 +360,55 @@ def status_days_by_team_month(spark: SparkSession, source_dir: str, rules: Rules
 def priority_response_times(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = load_tracker(spark, source_dir)
     return rep.priority_response_times(t.issues, t.changelog, rules)
+
+
+def ingest_arrivals(spark: SparkSession, landing: str, pattern: str = "*.parquet", work: str | None = None) -> DataFrame:
+    """Stream change rows from ``landing`` into a deduplicated history; returns the history."""
+    work = work or run_folder(spark, "changelog_ingest")
+    cs.ingest_changelog(spark, cs.read_changelog_stream(spark, landing, pattern), f"{work}/history", f"{work}/checkpoint")
+    return cs.read_history(spark, f"{work}/history")
+
+
+def changelog_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    load_tracker(spark, source_dir)
+    return ingest_arrivals(spark, source_dir, "changelog.parquet")
+
+
+def stream_time_in_status(
+    spark: SparkSession, source_dir: str, landing: str, pattern: str = "*.parquet",
+    rules: Rules = DEFAULT_RULES, work: str | None = None,
+) -> DataFrame:
+    """Stream change rows from ``landing`` and keep time in status current; returns the current result."""
+    t = load_tracker(spark, source_dir)
+    work = work or run_folder(spark, "time_in_status_stream")
+    stream = cs.read_changelog_stream(spark, landing, pattern)
+    cs.maintain_time_in_status(spark, stream, t.issues, rules, work, f"{work}/checkpoint")
+    return cs.current_time_in_status(spark, work)
+
+
+def streaming_time_in_status(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return stream_time_in_status(spark, source_dir, source_dir, "changelog.parquet", rules)
+
+
+def stream_daily_status_entries(
+    spark: SparkSession, landing: str, pattern: str = "*.parquet", work: str | None = None
+) -> DataFrame:
+    """Stream change rows from ``landing`` and keep daily status entries current."""
+    work = work or run_folder(spark, "daily_entries_stream")
+    stream = cs.read_changelog_stream(spark, landing, pattern)
+    cs.maintain_daily_entries(spark, stream, work, f"{work}/checkpoint")
+    return cs.current_daily_entries(spark, work)
+
+
+def streaming_daily_status_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    load_tracker(spark, source_dir)
+    return stream_daily_status_entries(spark, source_dir, "changelog.parquet")
+
+
+def refresh_stats_detailed(
+    spark: SparkSession, source_dir: str, previous: DataFrame, watermark: datetime,
+    rules: Rules = DEFAULT_RULES, location: str | None = None,
+) -> DataFrame:
+    """Incrementally refresh a published stats_detailed table built up to ``watermark``."""
+    t = load_tracker(spark, source_dir)
+    return inc.refresh_detailed(spark, t, previous, watermark, rules, location or run_folder(spark, "incremental"))

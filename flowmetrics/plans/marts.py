@@ -21,9 +21,9 @@ from flowmetrics.sources.tables import Tracker
 DETAIL_COLUMNS = [f.name for f in schemas.STATS_DETAILED.fields]
 
 
-def detail_rows(t: Tracker, rules: Rules) -> DataFrame:
+def detail_rows(t: Tracker, rules: Rules, epics_from: DataFrame | None = None) -> DataFrame:
     """Distinct stats_detailed rows with the issue type as stored (before the override)."""
-    facts = issue_facts(t.issues, t.users, t.components, rules)
+    facts = issue_facts(t.issues, t.users, t.components, rules, epics_from)
     flow = issue_flow(t.issues, t.changelog, rules)
     created = F.col("issue_created")
     week = tm.sunday_week(created)
