@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.functions import time as tm
-from flowmetrics.operators.sequence import with_neighbours
+from flowmetrics.operators.sequence import by_heat, with_neighbours
 from flowmetrics.operators.transitions import STATUS_FIELD, status_rows, unique_items
 from flowmetrics.rules import Rules
 
@@ -70,7 +70,11 @@ def late_arrivals(changelog: DataFrame) -> DataFrame:
 def field_history(changelog: DataFrame) -> DataFrame:
     """Validity interval of every field value of every issue, from deduplicated items."""
     items = changelog_dedup(changelog)
-    ordered = with_neighbours(items, ["issue_id", "field_id"], "created", ["change_id"])
+    entity = ["issue_id", "field_id"]
+    ordered = by_heat(
+        items, entity,
+        lambda part, bucketed: with_neighbours(part, entity, "created", ["change_id"], bucketed=bucketed),
+    )
     return ordered.select(
         "issue_id", "field_id", "seq", "change_id", F.col("to_string").alias("value"),
         F.col("from_string").alias("previous"), F.col("created").alias("valid_from"),

@@ -1,16 +1,18 @@
 """Ordered-history operators that stay balanced when one entity is huge.
 
 A plain ``Window.partitionBy(entity)`` puts each entity's whole history in one
-task, and one service ticket can hold a large share of all change rows. These
-helpers first cut every history into time buckets (one UTC day by default), run
-the window inside each (entity, bucket), and stitch bucket edges together from a
-per-bucket summary that is small even for the hottest entity. The results equal
-the single-window versions exactly.
+task, and one service ticket can hold a large share of all change rows.
+:func:`by_heat` counts rows per entity first; entities above ``hot_rows`` are
+processed by the bucketed variants, which cut each history into time buckets
+(one UTC day by default), run the window inside each (entity, bucket), and
+stitch bucket edges together from a per-bucket summary that is small even for
+the hottest entity. All other entities take the plain single-window path. Both
+paths give exactly the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +21,41 @@ from flowmetrics.functions.time import MICROS_PER_DAY
 
 BUCKET_MICROS = MICROS_PER_DAY
 
+# Rows an entity may have before its history is cut into buckets.
+HOT_ROWS = 2_000_000
+# Hot entities are marked through a broadcast table of at most this many keys;
+# beyond it every entity takes the bucketed path.
+MAX_HOT_KEYS = 100_000
+
 _B = "_bucket"
 
 
+def by_heat(
+    df: DataFrame,
+    entity: Sequence[str],
+    apply: Callable[[DataFrame, bool], DataFrame],
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """``apply(part, bucketed)`` on normal and on hot entities separately, then union.
+
+    Hot entities are those with more than ``hot_rows`` rows. Their keys are
+    counted first (one small aggregation job); when there are none, ``df``
+    takes the plain path unsplit.
+    """
+    entity = list(entity)
+    hot = df.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    hot = hot.select(*entity, F.lit(True).alias("_hot"))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return apply(df, False)
+    if n_hot > MAX_HOT_KEYS:
+        return apply(df, True)
+    marked = df.join(F.broadcast(hot), entity, "left")
+    cold = apply(marked.where(F.col("_hot").isNull()).drop("_hot"), False)
+    warm = apply(marked.where(F.col("_hot")).drop("_hot"), True)
+    return cold.unionByName(warm)
+
+
 def _bucket(time_col: str, bucket_micros: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_micros)).cast("long")
 
@@ -36,6 +70,7 @@ def with_neighbours(
     seq: str | None = "seq",
     following: bool = True,
     preceding: bool = False,
+    bucketed: bool = True,
     bucket_micros: int = BUCKET_MICROS,
 ) -> DataFrame:
     """Add position and neighbour values along each entity's ordered history.
@@ -43,11 +78,23 @@ def with_neighbours(
     Order is ``time_col`` then ``tiebreak``; ``time_col`` must not be NULL.
     Adds ``seq`` (1-based, identical rows get consecutive numbers),
     ``next_<c>`` for ``time_col`` and each ``carry`` column when ``following``,
-    and ``prev_<c>`` likewise when ``preceding``.
+    and ``prev_<c>`` likewise when ``preceding``. ``bucketed=False`` uses one
+    window per entity.
     """
     entity = list(entity)
     order_cols = [time_col, *tiebreak]
     values = list(dict.fromkeys([time_col, *carry]))
+    if not bucketed:
+        w = Window.partitionBy(*entity).orderBy(*[F.col(c).asc() for c in order_cols])
+        cols = []
+        if seq:
+            cols.append(F.row_number().over(w).cast("int").alias(seq))
+        for c in values:
+            if following:
+                cols.append(F.lead(c).over(w).alias(f"next_{c}"))
+            if preceding:
+                cols.append(F.lag(c).over(w).alias(f"prev_{c}"))
+        return df.select(*df.columns, *cols)
     part = [*entity, _B]
     w_in = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order_cols])
 
@@ -104,14 +151,18 @@ def rank_among_earlier(
     time_col: str,
     name: str = "rank",
     *,
+    bucketed: bool = True,
     bucket_micros: int = BUCKET_MICROS,
 ) -> DataFrame:
     """Add ``name`` = 1 + rows of the same group with a strictly earlier time.
 
     Equal times share a rank, as SQL ``rank()`` does. NULL group values form
-    groups of their own.
+    groups of their own. ``bucketed=False`` uses one window per group.
     """
     group = list(group)
+    if not bucketed:
+        w = Window.partitionBy(*group).orderBy(F.col(time_col).asc())
+        return df.select(*df.columns, F.rank().over(w).cast("int").alias(name))
     part = [*group, _B]
     rows = df.withColumn(_B, _bucket(time_col, bucket_micros)).withColumn(
         "_rank_in", F.rank().over(Window.partitionBy(*part).orderBy(F.col(time_col).asc()))

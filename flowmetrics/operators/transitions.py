@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions import time as tm
 from flowmetrics.operators.issues import in_scope
-from flowmetrics.operators.sequence import rank_among_earlier, with_neighbours
+from flowmetrics.operators.sequence import HOT_ROWS, by_heat, rank_among_earlier, with_neighbours
 from flowmetrics.rules import Rules
 
 STATUS_FIELD = "status"
@@ -48,30 +48,52 @@ def scoped_status_rows(issues: DataFrame, changelog: DataFrame, rules: Rules, *,
     return rows.join(scoped, "issue_id", "inner")
 
 
-def status_transitions(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
+ORDER = ["change_id", "_later_first"]
+
+
+def status_transitions(
+    issues: DataFrame, changelog: DataFrame, rules: Rules, *, ranked: bool = True, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Every status change of in-scope issues, ranked and ended.
 
     rank: 1 + the issue's changes out of the same status at a strictly earlier
     time. status_ended: time of the issue's next change in (created, change_id)
-    order, NULL for the last one.
+    order, NULL for the last one. Issues with more than ``hot_rows`` changes
+    are ordered in day buckets so that no single task holds their history.
     """
     rows = scoped_status_rows(issues, changelog, rules, once=False)
-    rows = with_neighbours(rows, ["issue_id"], "created", ["change_id", "_later_first"], seq=None)
-    rows = rank_among_earlier(rows, ["issue_id", "from_string"], "created")
+
+    def order(part: DataFrame, bucketed: bool) -> DataFrame:
+        part = with_neighbours(part, ["issue_id"], "created", ORDER, seq=None, bucketed=bucketed)
+        if ranked:
+            part = rank_among_earlier(part, ["issue_id", "from_string"], "created", bucketed=bucketed)
+        else:
+            part = part.withColumn("rank", F.lit(None).cast("int"))
+        return part
+
+    rows = by_heat(rows, ["issue_id"], order, hot_rows)
     return rows.select(
         "issue_id", "key", "from_string", "to_string", F.col("created").alias("log_created"),
         "rank", F.col("next_created").alias("status_ended"),
     )
 
 
-def status_visits(issues: DataFrame, changelog: DataFrame, rules: Rules, *, preceding: bool = False) -> DataFrame:
+def status_visits(
+    issues: DataFrame, changelog: DataFrame, rules: Rules, *, preceding: bool = False, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Each stay of an in-scope issue in a status, once per change item.
 
     Columns issue_id, key, seq, status, entered_at, left_at, days (4 decimals,
     NULL while open), plus from_string and, with ``preceding``, prev_created.
     """
     rows = scoped_status_rows(issues, changelog, rules, once=True)
-    rows = with_neighbours(rows, ["issue_id"], "created", ["change_id", "_later_first"], preceding=preceding)
+    rows = by_heat(
+        rows, ["issue_id"],
+        lambda part, bucketed: with_neighbours(
+            part, ["issue_id"], "created", ORDER, preceding=preceding, bucketed=bucketed
+        ),
+        hot_rows,
+    )
     extra = [F.col("prev_created")] if preceding else []
     return rows.select(
         "issue_id", "key", "seq", F.col("to_string").alias("status"), "from_string", "change_id",
@@ -96,7 +118,7 @@ def status_sums(transitions: DataFrame, rules: Rules) -> list:
 
 def time_in_status(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
     """Days each in-scope issue with status changes spent in each tracked status."""
-    tr = status_transitions(issues, changelog, rules)
+    tr = status_transitions(issues, changelog, rules, ranked=False)
     cols = [c for _, c in rules.tracked_statuses]
     return tr.groupBy("key").agg(*status_sums(tr, rules)).select("key", *cols)
 
@@ -129,6 +151,6 @@ def issue_flow(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFra
     Both come from one aggregation of the ranked transitions, so the changelog is
     reduced to the issue grain before it meets the issue facts.
     """
-    tr = status_transitions(issues, changelog, rules)
+    tr = status_transitions(issues, changelog, rules, ranked=False)
     start = F.min(F.when(F.col("from_string") == F.lit(rules.backlog_status), F.col("log_created")))
     return tr.groupBy("key").agg(start.alias("cycle_start"), *status_sums(tr, rules))
