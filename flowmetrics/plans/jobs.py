@@ -16,6 +16,7 @@ from flowmetrics.operators import epics as epc
 from flowmetrics.operators import flow as flw
 from flowmetrics.operators import issues as iss
 from flowmetrics.operators import markov as mkv
+from flowmetrics.operators import model as mdl
 from flowmetrics.operators import quality as qa
 from flowmetrics.operators import reports as rep
 from flowmetrics.operators import sprints as spr
@@ -31,6 +32,8 @@ from flowmetrics.sources.tables import load_tracker, read_calendar
 
 # Instant the status snapshot job rebuilds by default.
 SNAPSHOT_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
+# Issues finished before this instant train the lead-time model.
+MODEL_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def stats_detailed(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -412,3 +415,25 @@ def refresh_stats_detailed(
     """Incrementally refresh a published stats_detailed table built up to ``watermark``."""
     t = load_tracker(spark, source_dir)
     return inc.refresh_detailed(spark, t, previous, watermark, rules, location or run_folder(spark, "incremental"))
+
+
+def lead_time_model(
+    spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, cutoff: datetime = MODEL_CUTOFF,
+    location: str | None = None,
+) -> DataFrame:
+    """Train on issues done before ``cutoff``, save the model choice and scores, write and return predictions."""
+    t = load_tracker(spark, source_dir)
+    target = location or run_folder(spark, "lead_time_model")
+    predictions, best, scores = mdl.lead_time_model(t.issues, t.changelog, t.components, rules, cutoff)
+    summary = spark.createDataFrame(
+        [(name, float(score), name == best) for name, score in scores.items()],
+        "candidate string, validation_mae double, chosen boolean",
+    )
+    sinks.replace_table(summary, target, "lead_time_model_candidates")
+    sinks.replace_table(predictions, target, "lead_time_predictions")
+    return sinks.read_back(spark, target, "lead_time_predictions")
+
+
+def throughput_forecast(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return mdl.throughput_forecast(t.issues, t.components, t.calendar, rules)
