@@ -70,7 +70,7 @@ def _counts_at_day_ends(segments: DataFrame, groups: list[str], last_day: Column
     issue's next segment; the net changes are summed per day and accumulated
     over a dense day grid, one series per (groups, status).
     """
-    w_issue = Window.partitionBy("id").orderBy("start_day")
+    w_issue = Window.partitionBy("id", *groups).orderBy("start_day")
     seg = segments.withColumn("_end", F.lead("start_day").over(w_issue))
     keys = [*groups, "status"]
     plus = seg.select(*keys, F.col("start_day").alias("day"), F.lit(1).alias("_d"))
