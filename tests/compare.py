@@ -44,11 +44,23 @@ def duck(source_dir: str | Path, sql: str):
     return cols, cur.fetchall()
 
 
-def assert_same(spark_df, source_dir, sql: str, digits: int = 6):
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return repr(tuple(round(v, 2) if isinstance(v, float) else v for v in row))
+
+
+def assert_same(spark_df, source_dir, sql: str, digits: int = 9):
     cols, expected = duck(source_dir, sql)
     assert spark_df.columns == cols
-    got = rows_of(spark_df.collect(), digits)
-    want = rows_of(expected, digits)
+    got = sorted(rows_of(spark_df.collect(), digits), key=_sort_key)
+    want = sorted(rows_of(expected, digits), key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diff, diff[:5]
