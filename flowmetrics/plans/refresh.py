@@ -26,31 +26,37 @@ def publish(
 
 
 def refresh_marts(
-    spark: SparkSession, t: Tracker, rules: Rules, location: str, *, fmt: str = "parquet", **options
+    spark: SparkSession, t: Tracker, rules: Rules, location: str, *, fmt: str = "parquet",
+    log_table: str = "refresh_log", **options,
 ) -> DataFrame:
     """Compute the three marts from one read and replace each published table whole.
 
     The shared detail rows and then all three marts are checkpointed to the
     shared checkpoint folder before the first table is touched, so a failure
     while computing leaves the published tables as they were, and a rerun after
-    any stop rewrites all three from scratch.
+    any stop rewrites all three from scratch. ``log_table`` records the rows
+    read from each source and written to each mart. Returns the rows of each
+    published table, counted from the table itself.
     """
     names = list(marts.MART_NAMES)
-    for name in names:
+    for name in (*names, log_table):
         sinks.check_table_name(name)
     checkpoint_root(spark)
+    read = source_row_counts(t, rules).checkpoint(eager=True)
     base = marts.detail_rows(t, rules).checkpoint(eager=True)
     staged = {name: df.checkpoint(eager=True) for name, df in marts.marts_from_detail(base, rules).items()}
     written = {name: sinks.replace_table(staged[name], location, name, fmt=fmt, **options) for name in names}
+    log = read.select(F.lit("read").alias("kind"), F.col("source").alias("name"), F.col("rows_read").alias("rows")).unionByName(
+        spark.createDataFrame([("written", n, c) for n, c in written.items()], "kind string, name string, rows long")
+    )
+    sinks.replace_table(log, location, log_table, fmt=fmt, **options)
     counts = [
         sinks.read_back(spark, location, name, fmt=fmt, **options)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in names
     ]
-    result = reduce(DataFrame.unionByName, counts)
-    result.written = written
-    return result
+    return reduce(DataFrame.unionByName, counts)
 
 
 def source_row_counts(t: Tracker, rules: Rules) -> DataFrame:
