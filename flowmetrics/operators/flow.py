@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowmetrics.functions import labels as lab
 from flowmetrics.functions import time as tm
 from flowmetrics.operators.issues import in_scope, issue_teams
+from flowmetrics.operators.stats import exact_median
 from flowmetrics.operators.transitions import (
     STATUS_FIELD, scoped_status_rows, status_rows, status_visits, time_in_status, unique_items,
     lead_and_cycle_days,
@@ -216,13 +217,18 @@ def flow_efficiency(issues: DataFrame, changelog: DataFrame, rules: Rules) -> Da
 
 def transition_matrix(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
     """Counts of moves between each pair of statuses and the median stay before moving."""
-    visits = status_visits(issues, changelog, rules, preceding=True)
-    stay = tm.hours_between("entered_at", "prev_created")
-    return visits.groupBy("from_string", F.col("status").alias("to_string")).agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.count_distinct("issue_id").alias("issues"),
-        F.median(stay).alias("median_hours"),
+    visits = status_visits(issues, changelog, rules, preceding=True).select(
+        "issue_id", "from_string", F.col("status").alias("to_string"),
+        tm.hours_between("entered_at", "prev_created").alias("_stay"),
+    )
+    counts = visits.groupBy("from_string", "to_string").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("issue_id").alias("issues")
+    )
+    medians = exact_median(visits, ["from_string", "to_string"], "_stay", "median_hours").select(
+        F.col("from_string").alias("_f"), F.col("to_string").alias("_t"), "median_hours"
     )
+    cond = F.col("from_string").eqNullSafe(F.col("_f")) & F.col("to_string").eqNullSafe(F.col("_t"))
+    return counts.join(medians, cond, "left").select("from_string", "to_string", "changes", "issues", "median_hours")
 
 
 def top_status_paths(issues: DataFrame, changelog: DataFrame, rules: Rules, n: int = 20) -> DataFrame:
