@@ -45,25 +45,25 @@ def _named(lookup: DataFrame, key_col: str, name_col: str, alias: str) -> DataFr
 
 
 def issue_facts(
-    issues: DataFrame, users: DataFrame, components: DataFrame, rules: Rules, epics_from: DataFrame | None = None
+    issues: DataFrame, users: DataFrame, components: DataFrame, rules: Rules, epics_from: DataFrame | None = None,
+    *, with_id: bool = False,
 ) -> DataFrame:
     """One row per component element of each in-scope issue, names resolved.
 
     An issue with NULL or empty components has no row. Unknown ids and NULL
     elements give a NULL component name. Epic names are looked up in
-    ``epics_from`` (all issues by default).
+    ``epics_from`` (all issues by default). Users and epics are joined per
+    issue, before the component list is exploded.
     """
     epics = (issues if epics_from is None else epics_from).where(F.col("issue_type") == F.lit(rules.epic_type)).select(
         F.col("key").alias("_epic_key"), F.col("summary").alias("epic_name")
     )
-    facts = in_scope(issues, rules).select(
+    scoped = in_scope(issues, rules).where(F.size("components") > 0).select(
         "id", "key", "epic", "issue_type", "assignee_key", "reporter_key", "status",
-        "sprints", "labels", "created", "done", F.explode("components").alias("_component_id"),
+        "sprints", "labels", "created", "done", "components",
     )
-    comp = components.select(F.col("id").alias("_component_id"), F.col("name").alias("component"))
-    facts = (
-        facts.join(comp, "_component_id", "left")
-        .join(
+    named = (
+        scoped.join(
             _named(users, "key", "name", "assignee"),
             spread_nulls(F.col("assignee_key"), F.col("id")) == F.col("_assignee_key"),
             "left",
@@ -75,7 +75,10 @@ def issue_facts(
         )
         .join(epics, spread_nulls(F.col("epic"), F.col("id")) == F.col("_epic_key"), "left")
     )
+    comp = components.select(F.col("id").alias("_component_id"), F.col("name").alias("component"))
+    facts = named.select("*", F.explode("components").alias("_component_id")).join(comp, "_component_id", "left")
     return facts.select(
+        *(["id"] if with_id else []),
         "key", "epic", "epic_name", "issue_type", "assignee", "reporter", "component", "status",
         "sprints", "labels", F.col("created").alias("issue_created"),
         F.coalesce(F.col("done"), tm.instant(rules.as_of)).alias("done_or_now"), "done",

@@ -120,7 +120,7 @@ def time_in_status(issues: DataFrame, changelog: DataFrame, rules: Rules) -> Dat
     """Days each in-scope issue with status changes spent in each tracked status."""
     tr = status_transitions(issues, changelog, rules, ranked=False)
     cols = [c for _, c in rules.tracked_statuses]
-    return tr.groupBy("key").agg(*status_sums(tr, rules)).select("key", *cols)
+    return tr.groupBy("issue_id", "key").agg(*status_sums(tr, rules)).select("key", *cols)
 
 
 def cycle_start(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
@@ -146,11 +146,12 @@ def lead_and_cycle_days(issues: DataFrame, changelog: DataFrame, rules: Rules) -
 
 
 def issue_flow(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
-    """One row per in-scope issue with status changes: cycle_start and tracked-status days.
+    """One row per in-scope issue with status changes: issue_id, key, cycle_start, tracked-status days.
 
-    Both come from one aggregation of the ranked transitions, so the changelog is
+    Both come from one aggregation of the ordered transitions, grouped by the
+    issue id the ordering is already partitioned by, so the changelog is
     reduced to the issue grain before it meets the issue facts.
     """
     tr = status_transitions(issues, changelog, rules, ranked=False)
     start = F.min(F.when(F.col("from_string") == F.lit(rules.backlog_status), F.col("log_created")))
-    return tr.groupBy("key").agg(start.alias("cycle_start"), *status_sums(tr, rules))
+    return tr.groupBy("issue_id", "key").agg(start.alias("cycle_start"), *status_sums(tr, rules))

@@ -23,13 +23,15 @@ DETAIL_COLUMNS = [f.name for f in schemas.STATS_DETAILED.fields]
 
 def detail_rows(t: Tracker, rules: Rules, epics_from: DataFrame | None = None) -> DataFrame:
     """Distinct stats_detailed rows with the issue type as stored (before the override)."""
-    facts = issue_facts(t.issues, t.users, t.components, rules, epics_from)
-    flow = issue_flow(t.issues, t.changelog, rules)
+    facts = issue_facts(t.issues, t.users, t.components, rules, epics_from, with_id=True)
+    flow = issue_flow(t.issues, t.changelog, rules).drop("key").withColumnRenamed("issue_id", "id")
     created = F.col("issue_created")
     week = tm.sunday_week(created)
     year = tm.year_label(created)
-    rows = facts.join(flow, "key", "left").select(
-        "key", "epic", "epic_name", "issue_type", "assignee", "reporter", "component", "status",
+    # id is kept through the distinct: it is one-to-one with key and lets the
+    # deduplication reuse the join's partitioning by issue
+    rows = facts.join(flow, "id", "left").select(
+        "id", "key", "epic", "epic_name", "issue_type", "assignee", "reporter", "component", "status",
         tm.utc_date("issue_created").alias("issue_created"),
         tm.utc_date("done").alias("done"),
         lab.story_points(F.col("labels"), rules).alias("sp"),
@@ -42,7 +44,7 @@ def detail_rows(t: Tracker, rules: Rules, epics_from: DataFrame | None = None) -
         tm.days_between("done_or_now", "issue_created", 2).alias("lt_days"),
         "in_progress_days", "in_review_days", "reporter_review_days", "to_do_days",
     )
-    return rows.distinct()
+    return rows.distinct().drop("id")
 
 
 def with_reported_type(rows: DataFrame, rules: Rules) -> DataFrame:
