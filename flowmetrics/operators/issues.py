@@ -110,16 +110,15 @@ def issue_teams(issues: DataFrame, components: DataFrame, rules: Rules) -> DataF
     """(id, team): the distinct non-NULL teams of each in-scope issue's component names.
 
     An in-scope issue with no team, including one without components, gets a
-    single row with team NULL.
+    single row with team NULL. One grouping per issue; the per-issue team set
+    holds at most the number of teams.
     """
-    named = (
+    names = components.select(F.col("id").alias("_cid"), lab.team_of(F.col("name"), rules).alias("_team"))
+    per_issue = (
         in_scope(issues, rules)
-        .select("id", F.explode("components").alias("_cid"))
-        .join(components.select(F.col("id").alias("_cid"), "name"), "_cid", "inner")
-        .select("id", lab.team_of(F.col("name"), rules).alias("team"))
-        .where(F.col("team").isNotNull())
-        .distinct()
+        .select("id", F.explode_outer("components").alias("_cid"))
+        .join(names, "_cid", "left")
+        .groupBy("id")
+        .agg(F.collect_set("_team").alias("_teams"))
     )
-    scoped = in_scope(issues, rules).select("id")
-    without = scoped.join(named.select("id"), "id", "left_anti").select("id", F.lit(None).cast("string").alias("team"))
-    return named.unionByName(without)
+    return per_issue.select("id", F.explode_outer("_teams").alias("team"))
