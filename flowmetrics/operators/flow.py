@@ -36,32 +36,29 @@ def _day_segments(issues: DataFrame, changelog: DataFrame, rules: Rules) -> Data
     Columns id, start_day, status: from start_day on (until the issue's next
     segment) the issue counts under status. An issue appears on the day it is
     created; before its first change it holds that change's from_string, and
-    with no change its stored status. Work is per (issue, day), so a history
-    of any length reduces to at most one row per calendar day.
+    with no change its stored status. Changes dated before the issue appears
+    fold into its first day. Work is per (issue, day), so a history of any
+    length reduces to at most one row per calendar day.
     """
     scoped = in_scope(issues, rules).select("id", F.to_date("created").alias("_appear"), "status")
     items = unique_items(status_rows(changelog)).select(
         F.col("issue_id").alias("id"), "change_id", "from_string", "to_string", "created"
-    )
-    per_day = items.groupBy("id", F.to_date("created").alias("_day")).agg(
+    ).join(scoped.select("id", "_appear"), "id", "inner")
+    per_day = items.groupBy("id", F.greatest(F.to_date("created"), F.col("_appear")).alias("start_day")).agg(
         F.max(F.struct("created", "change_id", "to_string")).alias("_last"),
         F.min(F.struct("created", "change_id", "from_string")).alias("_first"),
     )
-    changed = per_day.join(scoped.select("id", "_appear"), "id", "inner")
-    folded = changed.groupBy("id", F.greatest("_day", "_appear").alias("start_day")).agg(
-        F.max(F.struct(F.lit(1).alias("p"), F.col("_last.created").alias("t"),
-                       F.col("_last.change_id").alias("c"), F.col("_last.to_string").alias("s"))).alias("_v")
-    )
-    firsts = changed.groupBy("id").agg(F.min("_first").alias("_first"))
-    initial = scoped.join(firsts, "id", "left").select(
-        "id", F.col("_appear").alias("start_day"),
-        F.struct(
-            F.lit(0).alias("p"), F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("long").alias("c"),
-            F.when(F.col("_first").isNotNull(), F.col("_first.from_string")).otherwise(F.col("status")).alias("s"),
-        ).alias("_v"),
+    firsts = per_day.groupBy("id").agg(F.min("_first").alias("_first"), F.min("start_day").alias("_from"))
+    initial = (
+        scoped.join(firsts, "id", "left")
+        .where(F.col("_from").isNull() | (F.col("_from") > F.col("_appear")))
+        .select(
+            "id", F.col("_appear").alias("start_day"),
+            F.when(F.col("_first").isNotNull(), F.col("_first.from_string")).otherwise(F.col("status")).alias("status"),
+        )
     )
-    segments = folded.unionByName(initial).groupBy("id", "start_day").agg(F.max("_v").alias("_v"))
-    return segments.select("id", "start_day", F.col("_v.s").alias("status"))
+    changed = per_day.select("id", "start_day", F.col("_last.to_string").alias("status"))
+    return changed.unionByName(initial)
 
 
 def _counts_at_day_ends(segments: DataFrame, groups: list[str], last_day: Column) -> DataFrame:
