@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmetrics import schemas
 from flowmetrics.session import use_utc
@@ -15,14 +17,34 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast a source read from text-typed storage to the declared schema.
+
+    Values that do not parse become NULL instead of failing the job: text
+    timestamps go through ``try_to_timestamp``, everything else ``try_cast``.
+    """
+    cols = []
+    for f in schemas.SOURCES[name].fields:
+        c = df[f.name]
+        if isinstance(f.dataType, T.TimestampType) and isinstance(df.schema[f.name].dataType, T.StringType):
+            cols.append(F.try_to_timestamp(c).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str, **options) -> DataFrame:
-    """One source table from a database, cast to the declared schema.
+    """One source table from a database, conformed to the declared schema.
 
     Pass ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` in
-    ``options`` to read in parallel slices.
+    ``options`` to read in parallel slices, and ``query`` instead of ``table``
+    to push a filter into the database.
     """
-    df = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.SOURCES[name].fields])
+    reader = spark.read.format("jdbc").option("url", url).options(**options)
+    if "query" not in options:
+        reader = reader.option("dbtable", table)
+    use_utc(spark)
+    return conform(reader.load(), name)
 
 
 def read_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
