@@ -11,7 +11,7 @@ from flowmetrics.functions import time as tm
 from flowmetrics.operators.flow import finished, first_response, month_pieces, weekly_throughput
 from flowmetrics.operators.issues import in_scope, issue_teams
 from flowmetrics.operators.transitions import (
-    lead_and_cycle_days, status_transitions, status_visits, time_in_status,
+    lead_and_cycle_days, status_rows, status_transitions, status_visits, time_in_status, unique_items,
 )
 from flowmetrics.plans.marts import load_categories
 from flowmetrics.rules import Rules
@@ -293,3 +293,45 @@ def sales_efficiency_by_spent_month(t, rules: Rules) -> DataFrame:
     return per_type.withColumn("in_progress_days_month", total).withColumn(
         "percentage", tm.round_half_even(share, 2)
     ).select("year_spent", "month_spent", "load_type", "in_progress_days", "in_progress_days_month", "percentage")
+
+
+def reopen_rate_by_team(issues, changelog, components, rules: Rules) -> DataFrame:
+    """Finished issues per team and completion month, and how many were ever reopened.
+
+    Reopened: the issue has a status change item out of Done into another
+    status. Each finished issue counts once under each of its teams.
+    """
+    done = F.lit(rules.done_status)
+    items = unique_items(status_rows(changelog))
+    reopened = items.where((F.col("from_string") == done) & (F.col("to_string") != done)).select(
+        F.col("issue_id").alias("id")
+    ).distinct().withColumn("_reopened", F.lit(True))
+    rows = (
+        finished(issues, rules).select("id", tm.month_label("done").alias("done_month"))
+        .join(issue_teams(issues, components, rules), "id", "inner")
+        .join(reopened, "id", "left")
+    )
+    per = rows.groupBy("team", "done_month").agg(
+        F.count(F.lit(1)).alias("finished"), F.count_if(F.col("_reopened")).alias("reopened")
+    )
+    return per.withColumn("reopen_rate", tm.round_half_even(F.col("reopened") / F.col("finished"), 4))
+
+
+def blocked_issues(issues, changelog, rules: Rules, blocked: str = "Blocked") -> DataFrame:
+    """Open in-scope issues whose status is Blocked: since when, for how long, how often.
+
+    blocked_since: when the issue last entered the blocked status (NULL if its
+    history never shows it); blocked_days: from then to as_of, 2 decimals;
+    times_blocked: entries into the blocked status.
+    """
+    now = tm.instant(rules.as_of)
+    current = in_scope(issues, rules).where(
+        (F.col("status") == F.lit(blocked)) & F.col("done").isNull()
+    ).select(F.col("id").alias("issue_id"), "key", "assignee_key")
+    entries = status_visits(issues, changelog, rules).where(F.col("status") == F.lit(blocked)).groupBy(
+        "issue_id"
+    ).agg(F.max("entered_at").alias("blocked_since"), F.count(F.lit(1)).alias("_times"))
+    return current.join(entries, "issue_id", "left").select(
+        "key", "assignee_key", "blocked_since", tm.days_between(now, "blocked_since", 2).alias("blocked_days"),
+        F.coalesce(F.col("_times"), F.lit(0)).cast("int").alias("times_blocked"),
+    )

@@ -437,3 +437,13 @@ def lead_time_model(
 def throughput_forecast(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = load_tracker(spark, source_dir)
     return mdl.throughput_forecast(t.issues, t.components, t.calendar, rules)
+
+
+def reopen_rate_by_team(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.reopen_rate_by_team(t.issues, t.changelog, t.components, rules)
+
+
+def blocked_issues(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = load_tracker(spark, source_dir)
+    return rep.blocked_issues(t.issues, t.changelog, rules)
