@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB running it."""
 
 from pathlib import Path
 
