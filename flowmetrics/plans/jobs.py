@@ -24,6 +24,7 @@ from flowmetrics.operators import transitions as trn
 from flowmetrics.plans import marts
 from flowmetrics.plans import incremental as inc
 from flowmetrics.plans import refresh as rf
+from flowmetrics import schemas
 from flowmetrics.rules import DEFAULT_RULES, Rules
 from flowmetrics.session import run_folder
 from flowmetrics.streaming import changelog_stream as cs
@@ -69,7 +70,7 @@ def source_row_counts(spark: SparkSession, source_dir: str, rules: Rules = DEFAU
 
 def issue_facts(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = load_tracker(spark, source_dir)
-    return iss.issue_facts(t.issues, t.users, t.components, rules)
+    return iss.issue_facts(t.issues, t.users, t.components, rules).to(schemas.ISSUE_FACTS)
 
 
 def issue_scope(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -95,7 +96,7 @@ def calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = load_tracker(spark, source_dir)
-    return trn.status_transitions(t.issues, t.changelog, rules).drop("issue_id")
+    return trn.status_transitions(t.issues, t.changelog, rules).drop("issue_id").to(schemas.STATUS_TRANSITIONS)
 
 
 def status_visits(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -122,7 +123,7 @@ def lead_and_cycle_days(spark: SparkSession, source_dir: str, rules: Rules = DEF
 
 def sprint_issues(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = load_tracker(spark, source_dir)
-    return spr.sprint_issues(t.issues, t.components, rules.sprint, rules.project)
+    return spr.sprint_issues(t.issues, t.components, rules.sprint, rules.project).to(schemas.SPRINT_ISSUES)
 
 
 def sprint_preview(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

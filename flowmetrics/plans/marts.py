@@ -54,7 +54,7 @@ def with_reported_type(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def stats_detailed(t: Tracker, rules: Rules) -> DataFrame:
     """Flow metrics per in-scope issue and component name, types as reported."""
-    return with_reported_type(detail_rows(t, rules), rules).select(*DETAIL_COLUMNS)
+    return with_reported_type(detail_rows(t, rules), rules).select(*DETAIL_COLUMNS).to(schemas.STATS_DETAILED)
 
 
 def recent_medians(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -82,7 +82,7 @@ def recent_medians(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def stats_median(t: Tracker, rules: Rules) -> DataFrame:
     """Recent medians; sees issue types before the 'Fail' override."""
-    return recent_medians(detail_rows(t, rules), rules)
+    return recent_medians(detail_rows(t, rules), rules).to(schemas.STATS_MEDIAN)
 
 
 def load_categories(issue_type: Column, rules: Rules) -> Column:
@@ -122,21 +122,24 @@ def workload_mix(rows: DataFrame, rules: Rules, year: str, month: str, days: str
 def sales_efficiency(t: Tracker, rules: Rules) -> DataFrame:
     """Monthly in-progress days of the workload team by load type and creation month."""
     detailed = stats_detailed(t, rules).where(F.col("team") == F.lit(rules.workload_team))
-    return workload_mix(detailed, rules, "year_created", "month_created", "in_progress_days")
+    return workload_mix(detailed, rules, "year_created", "month_created", "in_progress_days").to(
+        schemas.SALES_EFFICIENCY
+    )
 
 
 MART_NAMES = ("stats_detailed", "stats_median", "sales_efficiency")
 
 
 def marts_from_detail(base: DataFrame, rules: Rules) -> dict[str, DataFrame]:
-    """The three marts from detail rows with types as stored."""
+    """The three marts from detail rows with types as stored, each in its declared schema."""
     detailed = with_reported_type(base, rules).select(*DETAIL_COLUMNS)
     median = recent_medians(base, rules)
     sales = workload_mix(
         detailed.where(F.col("team") == F.lit(rules.workload_team)), rules,
         "year_created", "month_created", "in_progress_days",
     )
-    return {"stats_detailed": detailed, "stats_median": median, "sales_efficiency": sales}
+    out = {"stats_detailed": detailed, "stats_median": median, "sales_efficiency": sales}
+    return {name: df.to(schemas.MARTS[name]) for name, df in out.items()}
 
 
 def all_marts(t: Tracker, rules: Rules) -> dict[str, DataFrame]:
