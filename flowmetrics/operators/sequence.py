@@ -35,15 +35,19 @@ def by_heat(
     entity: Sequence[str],
     apply: Callable[[DataFrame, bool], DataFrame],
     hot_rows: int = HOT_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``apply(part, bucketed)`` on normal and on hot entities separately, then union.
 
     Hot entities are those with more than ``hot_rows`` rows. Their keys are
-    counted first (one small aggregation job); when there are none, ``df``
-    takes the plain path unsplit.
+    counted first (one aggregation job, combined map-side) over ``counted``,
+    which defaults to ``df`` and may be any superset of its rows, such as the
+    unjoined source, so the count needs no join. When there are no hot keys,
+    ``df`` takes the plain path unsplit.
     """
     entity = list(entity)
-    hot = df.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    source = df if counted is None else counted
+    hot = source.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
     hot = hot.select(*entity, F.lit(True).alias("_hot"))
     n_hot = hot.count()
     if n_hot == 0:

@@ -71,7 +71,7 @@ def status_transitions(
             part = part.withColumn("rank", F.lit(None).cast("int"))
         return part
 
-    rows = by_heat(rows, ["issue_id"], order, hot_rows)
+    rows = by_heat(rows, ["issue_id"], order, hot_rows, counted=status_rows(changelog).select("issue_id"))
     return rows.select(
         "issue_id", "key", "from_string", "to_string", F.col("created").alias("log_created"),
         "rank", F.col("next_created").alias("status_ended"),
@@ -93,6 +93,7 @@ def status_visits(
             part, ["issue_id"], "created", ORDER, preceding=preceding, bucketed=bucketed
         ),
         hot_rows,
+        counted=status_rows(changelog).select("issue_id"),
     )
     extra = [F.col("prev_created")] if preceding else []
     return rows.select(
