@@ -74,6 +74,7 @@ def field_history(changelog: DataFrame) -> DataFrame:
     ordered = by_heat(
         items, entity,
         lambda part, bucketed: with_neighbours(part, entity, "created", ["change_id"], bucketed=bucketed),
+        counted=changelog.select(*entity),
     )
     return ordered.select(
         "issue_id", "field_id", "seq", "change_id", F.col("to_string").alias("value"),
