@@ -22,14 +22,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the setting must name storage every executor can reach. Only a
     local session without it gets a fresh private folder, as tests do.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="flowmetrics-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
