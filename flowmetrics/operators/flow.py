@@ -3,7 +3,7 @@ time, throughput, arrivals, ageing, rework, transitions, paths and stays."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from flowmetrics.functions import time as tm
 from flowmetrics.operators.issues import in_scope, issue_teams
 from flowmetrics.operators.stats import exact_median
 from flowmetrics.operators.transitions import (
-    STATUS_FIELD, scoped_status_rows, status_rows, status_visits, time_in_status, unique_items,
-    lead_and_cycle_days,
+    STATUS_FIELD, lead_and_cycle_days, scoped_status_rows, status_rows, status_visits, time_in_status,
+    unique_items,
 )
 from flowmetrics.rules import Rules
 
@@ -329,15 +329,17 @@ def working_days_cycle_time(
 
     With W(d) the working days up to and including date d, the working days
     after date a up to date b are W(b) − W(a), which is also the signed count
-    when b precedes a.
+    when b precedes a. W is accumulated over every date of the calendar's span,
+    so a date missing from the calendar counts as not working; dates before
+    the span have W = 0 and dates after it the span's total.
     """
-    cum = calendar.select(
-        "dt",
-        F.sum(F.when(F.col("day_type") == F.lit("working"), 1).otherwise(0))
-        .over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)).alias("w"),
+    span = calendar.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("dt")).join(
+        calendar.select("dt", "day_type"), "dt", "left"
     )
-    bounds = calendar.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
-    total = cum.agg(F.max("w")).first()[0] or 0
+    working = F.when(F.col("day_type") == F.lit("working"), 1).otherwise(0)
+    cum = days.select("dt", F.sum(working).over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)).alias("w"))
+    bounds = cum.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"), F.max("w").alias("total")).first()
 
     starts = scoped_status_rows(issues, changelog, rules, once=False).where(
         F.col("from_string") == F.lit(rules.backlog_status)
@@ -350,38 +352,21 @@ def working_days_cycle_time(
         F.to_date("_cycle").alias("_c"),
         F.to_date(F.coalesce("done", tm.instant(rules.as_of))).alias("_b"),
     )
-
-    def working_upto(date_col: str, alias: str) -> tuple[DataFrame, Column]:
-        lookup = cum.select(F.col("dt").alias(f"_{alias}_dt"), F.col("w").alias(f"_{alias}_w"))
-        value = (
-            F.when(F.col(date_col).isNull(), F.lit(None))
-            .when(F.col(date_col) < F.lit(bounds["lo"]), F.lit(0))
-            .when(F.col(date_col) > F.lit(bounds["hi"]), F.lit(total))
-            .otherwise(F.col(f"_{alias}_w"))
+    for name in ("a", "b", "c"):
+        table = cum.select(F.col("dt").alias(f"_{name}_dt"), F.col("w").alias(f"_{name}_w"))
+        rows = rows.join(table, F.col(f"_{name}") == F.col(f"_{name}_dt"), "left")
+
+    def upto(name: str) -> Column:
+        d = F.col(f"_{name}")
+        if bounds["lo"] is None:
+            return F.when(d.isNotNull(), F.lit(0))
+        return (
+            F.when(d < F.lit(bounds["lo"]), F.lit(0))
+            .when(d > F.lit(bounds["hi"]), F.lit(bounds["total"]))
+            .otherwise(F.col(f"_{name}_w"))
         )
-        return lookup, value
-
-    for date_col, alias in (("_a", "a"), ("_b", "b"), ("_c", "c")):
-        lookup, _ = working_upto(date_col, alias)
-        rows = rows.join(lookup, rows[date_col] == lookup[f"_{alias}_dt"], "left")
-    wa = working_upto("_a", "a")[1]
-    wb = working_upto("_b", "b")[1]
-    wc = working_upto("_c", "c")[1]
-    return rows.select(
-        "key", (wb - wc).cast("int").alias("ct_work_days"), (wb - wa).cast("int").alias("lt_work_days")
-    )
 
-
-def scoped_lead_cycle(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
-    """lead_and_cycle_days with the issue id."""
-    return lead_and_cycle_days(issues, changelog, rules).join(
-        in_scope(issues, rules).select("id", "key"), "key", "inner"
+    return rows.select(
+        "key", (upto("b") - upto("c")).cast("int").alias("ct_work_days"),
+        (upto("b") - upto("a")).cast("int").alias("lt_work_days"),
     )
-
-
-def as_of_minus_days(rules: Rules, days: int) -> Column:
-    return tm.instant(rules.as_of) - F.make_dt_interval(F.lit(days))
-
-
-def at_instant(value: datetime) -> Column:
-    return tm.instant(value)
