@@ -45,9 +45,8 @@ def classify_changes(issues: DataFrame, changelog: DataFrame, rules: Rules) -> D
     return items.withColumn("reason", quarantine_reason(rules)).select(*CHANGELOG_COLUMNS, "reason")
 
 
-def split_changes(issues: DataFrame, changelog: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """(clean items unchanged, quarantined items with their reason)."""
-    classified = classify_changes(issues, changelog, rules)
+def split_changes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean items unchanged, quarantined items with their reason) from :func:`classify_changes`."""
     clean = classified.where(F.col("reason").isNull()).select(*CHANGELOG_COLUMNS)
     quarantined = classified.where(F.col("reason").isNotNull()).select("change_id", "field_id", "issue_id", "reason")
     return clean, quarantined

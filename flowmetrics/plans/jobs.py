@@ -151,9 +151,7 @@ def changelog_validation(
     """Writes clean and quarantined change items; returns the quarantined ones."""
     t = load_tracker(spark, source_dir)
     target = location or run_folder(spark, "changelog_validation")
-    classified = chg.classify_changes(t.issues, t.changelog, rules).checkpoint()
-    clean = classified.where("reason IS NULL").drop("reason")
-    quarantined = classified.where("reason IS NOT NULL").select("change_id", "field_id", "issue_id", "reason")
+    clean, quarantined = chg.split_changes(chg.classify_changes(t.issues, t.changelog, rules).checkpoint())
     sinks.replace_table(clean, target, "changelog_clean")
     sinks.replace_table(quarantined, target, "changelog_quarantine")
     return sinks.read_back(spark, target, "changelog_quarantine")
