@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from compare import rows_of
 from conftest import data_root
 from flowmetrics.operators import transitions as trn
@@ -46,3 +49,31 @@ def test_transitions_with_every_issue_hot(spark):
     plain_v = trn.status_visits(t.issues, t.changelog, DEFAULT_RULES, preceding=True)
     hot_v = trn.status_visits(t.issues, t.changelog, DEFAULT_RULES, preceding=True, hot_rows=3)
     assert rows_of(plain_v.collect()) == rows_of(hot_v.collect())
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 3),
+            st.integers(0, 5),
+            st.sampled_from(["A", "B", None]),
+            st.integers(0, 6 * 24),
+        ),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_random_histories_agree(spark, rows):
+    base = dt.datetime(2024, 1, 1)
+    # the tiebreak is unique per row, so only exact copies (appended below) tie completely
+    data = [(e, i, g, base + dt.timedelta(hours=h)) for i, (e, _, g, h) in enumerate(rows)]
+    df = spark.createDataFrame(data + data[:3], "entity long, tie long, grp string, t timestamp")
+    cols = ["entity", "tie", "grp", "t", "next_t", "prev_t", "next_grp", "seq"]
+    plain = with_neighbours(df, ["entity"], "t", ["tie"], carry=["grp"], preceding=True, bucketed=False)
+    bucketed = with_neighbours(df, ["entity"], "t", ["tie"], carry=["grp"], preceding=True, bucketed=True)
+    # seq and neighbours of exact duplicates may swap between copies; compare as multisets
+    assert rows_of(plain.select(*cols).collect()) == rows_of(bucketed.select(*cols).collect())
+    r_plain = rank_among_earlier(df, ["entity", "grp"], "t", bucketed=False)
+    r_bucketed = rank_among_earlier(df, ["entity", "grp"], "t", bucketed=True)
+    assert rows_of(r_plain.collect()) == rows_of(r_bucketed.collect())
