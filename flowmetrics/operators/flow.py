@@ -183,7 +183,7 @@ def aging_wip(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFram
 def rework_counts(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
     """Reopenings, returns to Backlog after the cycle started, and review rejections."""
     items = scoped_status_rows(issues, changelog, rules, once=True)
-    starts = items.groupBy("issue_id").agg(
+    starts = scoped_status_rows(issues, changelog, rules, once=False).groupBy("issue_id").agg(
         F.min(F.when(F.col("from_string") == F.lit(rules.backlog_status), F.col("created"))).alias("_start")
     )
     done = F.lit(rules.done_status)

@@ -8,7 +8,10 @@ items AS (
   SELECT unnest(arg_min(c, c.loaded_at)) FROM changelog c GROUP BY c.change_id, c.field_id
 ),
 st AS (SELECT i.*, s.key FROM items i JOIN scoped s ON s.id = i.issue_id WHERE i.field_id = 'status'),
-cs AS (SELECT issue_id, min(created) FILTER (WHERE from_string = 'Backlog') AS c FROM st GROUP BY issue_id)
+cs AS (
+  SELECT issue_id, min(created) FILTER (WHERE from_string = 'Backlog') AS c FROM changelog
+  WHERE field_id = 'status' GROUP BY issue_id
+)
 SELECT st.key,
   count(*) FILTER (WHERE from_string = 'Done' AND to_string <> 'Done')::INTEGER AS reopens,
   count(*) FILTER (WHERE to_string = 'Backlog' AND st.created > cs.c)::INTEGER AS backlog_returns,
