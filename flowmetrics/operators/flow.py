@@ -229,26 +229,52 @@ def transition_matrix(issues: DataFrame, changelog: DataFrame, rules: Rules) ->
 
 
 def top_status_paths(issues: DataFrame, changelog: DataFrame, rules: Rules, n: int = 20) -> DataFrame:
-    """The ``n`` most common status paths of finished in-scope issues."""
+    """The ``n`` most common status paths of finished in-scope issues.
+
+    A path is the first change's from_string followed by every change's
+    to_string, joined by ' > ' (NULL written as 'NULL'). Each issue's path is
+    first reduced to a signature: two XOR-combined hashes of its (position,
+    status) steps and its length, an aggregate that combines map-side. Paths
+    are counted by signature, and strings are built only for one issue of each
+    signature that can still rank (count at least the n-th largest count), so
+    no other issue's history is gathered.
+    """
     done = finished(issues, rules).select(F.col("id").alias("issue_id"))
     visits = status_visits(issues, changelog, rules).join(done, "issue_id", "left_semi")
+
     def shown(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit("NULL"))
 
-    steps = visits.select("issue_id", F.struct(F.col("seq"), shown("status").alias("s")).alias("step"),
-                          F.when(F.col("seq") == 1, shown("from_string")).alias("_origin"))
-    paths = steps.groupBy("issue_id").agg(
-        F.max("_origin").alias("_origin"), F.sort_array(F.collect_list("step")).alias("_steps")
-    ).select(
-        F.concat_ws(" > ", F.concat(F.array("_origin"), F.transform("_steps", lambda x: x["s"]))).alias("path")
+    steps = visits.where(F.col("seq") == 1).select("issue_id", F.lit(0).alias("pos"), shown("from_string").alias("tok"))
+    steps = steps.unionByName(visits.select("issue_id", F.col("seq").alias("pos"), shown("status").alias("tok")))
+    signed = steps.groupBy("issue_id").agg(
+        F.bit_xor(F.xxhash64(F.lit("a"), "pos", "tok")).alias("_s1"),
+        F.bit_xor(F.xxhash64(F.lit("b"), "pos", "tok")).alias("_s2"),
+        F.count(F.lit(1)).alias("_len"),
+    )
+    counts = signed.groupBy("_s1", "_s2", "_len").agg(
+        F.count(F.lit(1)).alias("issues"), F.min("issue_id").alias("_rep")
+    )
+    floor = counts.orderBy(F.col("issues").desc()).limit(n).agg(F.min("issues")).first()[0]
+    if floor is None:
+        return counts.select(
+            F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("path"), "issues",
+            F.lit(None).cast("double").alias("share"),
+        ).limit(0)
+    candidates = counts.where(F.col("issues") >= F.lit(floor))
+    reps = candidates.select(F.col("_rep").alias("issue_id"))
+    texts = (
+        steps.join(reps, "issue_id", "left_semi")
+        .groupBy("issue_id")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("_steps"))
+        .select(F.col("issue_id").alias("_rep"), F.concat_ws(" > ", F.transform("_steps", lambda x: x["tok"])).alias("path"))
     )
-    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("issues"))
-    total = paths.agg(F.count(F.lit(1))).scalar()
-    top = counts.orderBy(F.col("issues").desc(), F.col("path").asc()).limit(n)
-    top = top.withColumn("share", tm.round_half_even(F.col("issues") / total, 6))
+    total = signed.agg(F.count(F.lit(1))).scalar()
+    order = [F.col("issues").desc(), F.col("path").asc()]
+    top = candidates.join(texts, "_rep", "inner").orderBy(*order).limit(n)
     return top.select(
-        F.row_number().over(Window.orderBy(F.col("issues").desc(), F.col("path").asc())).cast("int").alias("rank"),
-        "path", "issues", "share",
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "path", "issues", tm.round_half_even(F.col("issues") / total, 6).alias("share"),
     )
 
 
