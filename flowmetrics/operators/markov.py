@@ -19,12 +19,9 @@ def stay_statistics(issues: DataFrame, changelog: DataFrame, rules: Rules) -> tu
     to_string of the issue's following change, and stays whose next status is
     NULL are left out of the transition counts.
     """
-    visits = status_visits(issues, changelog, rules)
-    following = visits.select(
-        "issue_id", (F.col("seq") - 1).alias("seq"), F.col("status").alias("next")
-    )
-    stays = visits.where(F.col("days").isNotNull() & F.col("status").isNotNull()).join(
-        following, ["issue_id", "seq"], "left"
+    visits = status_visits(issues, changelog, rules, next_status=True)
+    stays = visits.where(F.col("days").isNotNull() & F.col("status").isNotNull()).withColumnRenamed(
+        "next_to_string", "next"
     )
     per_status = stays.groupBy("status").agg(F.count(F.lit(1)).alias("stays"), F.sum("days").alias("days"))
     moves = stays.where(F.col("next").isNotNull()).groupBy("status", "next").agg(F.count(F.lit(1)).alias("n"))

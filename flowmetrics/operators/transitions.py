@@ -79,23 +79,28 @@ def status_transitions(
 
 
 def status_visits(
-    issues: DataFrame, changelog: DataFrame, rules: Rules, *, preceding: bool = False, hot_rows: int = HOT_ROWS
+    issues: DataFrame, changelog: DataFrame, rules: Rules, *, preceding: bool = False, next_status: bool = False,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Each stay of an in-scope issue in a status, once per change item.
 
     Columns issue_id, key, seq, status, entered_at, left_at, days (4 decimals,
-    NULL while open), plus from_string and, with ``preceding``, prev_created.
+    NULL while open), plus from_string and change_id; with ``preceding`` also
+    prev_created, with ``next_status`` also next_to_string (the status the
+    following change moved to).
     """
     rows = scoped_status_rows(issues, changelog, rules, once=True)
+    carry = ["to_string"] if next_status else []
     rows = by_heat(
         rows, ["issue_id"],
         lambda part, bucketed: with_neighbours(
-            part, ["issue_id"], "created", ORDER, preceding=preceding, bucketed=bucketed
+            part, ["issue_id"], "created", ORDER, carry=carry, preceding=preceding, bucketed=bucketed
         ),
         hot_rows,
         counted=status_rows(changelog).select("issue_id"),
     )
     extra = [F.col("prev_created")] if preceding else []
+    extra += [F.col("next_to_string")] if next_status else []
     return rows.select(
         "issue_id", "key", "seq", F.col("to_string").alias("status"), "from_string", "change_id",
         F.col("created").alias("entered_at"), F.col("next_created").alias("left_at"),

@@ -46,8 +46,8 @@ def test_transitions_with_every_issue_hot(spark):
     plain = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES)
     hot = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES, hot_rows=3)
     assert rows_of(plain.collect()) == rows_of(hot.collect())
-    plain_v = trn.status_visits(t.issues, t.changelog, DEFAULT_RULES, preceding=True)
-    hot_v = trn.status_visits(t.issues, t.changelog, DEFAULT_RULES, preceding=True, hot_rows=3)
+    plain_v = trn.status_visits(t.issues, t.changelog, DEFAULT_RULES, preceding=True, next_status=True)
+    hot_v = trn.status_visits(t.issues, t.changelog, DEFAULT_RULES, preceding=True, next_status=True, hot_rows=3)
     assert rows_of(plain_v.collect()) == rows_of(hot_v.collect())
 
 
