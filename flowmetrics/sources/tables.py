@@ -75,3 +75,33 @@ def load_tracker(spark: SparkSession, source_dir: str) -> Tracker:
         sprints=read_table(spark, source_dir, "sprints"),
         calendar=read_table(spark, source_dir, "calendar"),
     )
+
+
+def _tracker_from(read) -> Tracker:
+    return Tracker(
+        issues=read("issues"),
+        changelog=read("changelog"),
+        users=read("tracker_users"),
+        components=read("components"),
+        sprints=read("sprints"),
+        calendar=read("calendar"),
+    )
+
+
+def load_tracker_jdbc(
+    spark: SparkSession, url: str, tables: dict[str, str] | None = None, **options
+) -> Tracker:
+    """The tracker sources from a database; ``tables`` maps source names to table names.
+
+    Connection options (driver, user, password, fetchsize, partitioned-read
+    bounds) are passed through to every read.
+    """
+    names = tables or {}
+    use_utc(spark)
+    return _tracker_from(lambda n: read_jdbc(spark, url, names.get(n, n), n, **options))
+
+
+def load_tracker_catalog(spark: SparkSession, database: str) -> Tracker:
+    """The tracker sources as tables of a catalog database, conformed to the declared schemas."""
+    use_utc(spark)
+    return _tracker_from(lambda n: conform(spark.table(f"{database}.{n}"), n))

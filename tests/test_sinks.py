@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import fixture
 from compare import rows_of
 from conftest import data_root
-from flowmetrics.plans import jobs
+from flowmetrics.plans import jobs, marts
 from flowmetrics.plans import refresh as rf
 from flowmetrics.rules import DEFAULT_RULES
 from flowmetrics.sources import sinks
@@ -55,7 +55,7 @@ def test_refresh_twice_leaves_identical_tables(spark, tmp_path):
 def test_publish_returns_rows_read_back(spark, tmp_path):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     t = fixture.tracker(spark)
-    from flowmetrics.plans import marts
+
 
     rules = DEFAULT_RULES.with_(as_of=fixture.AS_OF)
     median = marts.stats_median(t, rules)
@@ -64,3 +64,17 @@ def test_publish_returns_rows_read_back(spark, tmp_path):
     assert rows_of(back.collect()) == rows_of(median.collect())
     again = rf.publish(spark, median.where(F.col("team") == "sales"), str(tmp_path), "stats_median")
     assert again.count() == median.where(F.col("team") == "sales").count()
+
+
+def test_catalog_tables_load_like_files(spark, tmp_path):
+    from flowmetrics.sources.tables import load_tracker, load_tracker_catalog
+
+    t = load_tracker(spark, str(data_root() / "sf0.001"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS tracker_copy LOCATION '{tmp_path}'")
+    for name, df in [("issues", t.issues), ("changelog", t.changelog), ("tracker_users", t.users),
+                     ("components", t.components), ("sprints", t.sprints), ("calendar", t.calendar)]:
+        df.write.mode("overwrite").saveAsTable(f"tracker_copy.{name}")
+    c = load_tracker_catalog(spark, "tracker_copy")
+    assert c.issues.schema == t.issues.schema
+    assert rows_of(marts.stats_median(c, DEFAULT_RULES).collect()) == rows_of(marts.stats_median(t, DEFAULT_RULES).collect())
+    spark.sql("DROP DATABASE tracker_copy CASCADE")
