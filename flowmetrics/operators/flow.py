@@ -218,14 +218,8 @@ def transition_matrix(issues: DataFrame, changelog: DataFrame, rules: Rules) ->
         "issue_id", "from_string", F.col("status").alias("to_string"),
         tm.hours_between("entered_at", "prev_created").alias("_stay"),
     )
-    counts = visits.groupBy("from_string", "to_string").agg(
-        F.count(F.lit(1)).alias("changes"), F.count_distinct("issue_id").alias("issues")
-    )
-    medians = exact_median(visits, ["from_string", "to_string"], "_stay", "median_hours").select(
-        F.col("from_string").alias("_f"), F.col("to_string").alias("_t"), "median_hours"
-    )
-    cond = F.col("from_string").eqNullSafe(F.col("_f")) & F.col("to_string").eqNullSafe(F.col("_t"))
-    return counts.join(medians, cond, "left").select("from_string", "to_string", "changes", "issues", "median_hours")
+    counts = [F.count(F.lit(1)).alias("changes"), F.count_distinct("issue_id").alias("issues")]
+    return exact_median(visits, ["from_string", "to_string"], "_stay", "median_hours", extra=counts)
 
 
 def top_status_paths(issues: DataFrame, changelog: DataFrame, rules: Rules, n: int = 20) -> DataFrame:

@@ -11,51 +11,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
 
 
-def exact_median(df: DataFrame, group: Sequence[str], value: str, name: str, accuracy: int = ACCURACY) -> DataFrame:
-    """(group..., name): exact median of ``value`` per group, NULLs skipped.
+def exact_median(
+    df: DataFrame, group: Sequence[str], value: str, name: str, accuracy: int = ACCURACY,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """(group..., extra..., name): exact median of ``value`` per group, NULLs skipped.
 
-    With an even count the median is the mean of the two middle values. Groups
-    without values are absent. The sketch's rank error is at most
-    count/accuracy, so the bracket at 0.5 ± 4/accuracy always holds both
-    middle ranks, and only about 8·count/accuracy values per group are sorted.
+    With an even count the median is the mean of the two middle values; a group
+    without values gets NULL. ``extra`` aggregates are computed in the same
+    first pass. The sketch's rank error is at most count/accuracy, so the
+    bracket at 0.5 ± 4/accuracy always holds both middle ranks, and only about
+    8·count/accuracy distinct values per group are ranked exactly.
     """
     g = list(group)
-    v = F.col(value)
-    rows = df.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    keys = [f"_g{i}" for i in range(len(g))]
+    rows = df.withColumn("_v", F.col(value).cast("double"))
     eps = 4.0 / accuracy
-    bounds = rows.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
+    first = rows.groupBy(*g).agg(
+        F.count("_v").alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "_n",
-             F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(g)]
-    marked = rows.join(bounds, cond, "inner")
-    below = marked.groupBy(*[f"_g{i}" for i in range(len(g))], "_n").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below")
+        *extra,
     )
-    middle = (
-        marked.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*[f"_g{i}" for i in range(len(g))], "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    bounds = first.where(F.col("_n") > 0).select(
+        *[F.col(c).alias(k) for c, k in zip(g, keys)], "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")
     )
-    keys = [f"_g{i}" for i in range(len(g))]
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    middle = middle.withColumn("_cum", F.sum("_c").over(w))
-    below = below.select(*[F.col(k).alias(f"{k}_b") for k in keys], "_n", "_below")
-    ranked = middle.join(below, [F.col(k).eqNullSafe(F.col(f"{k}_b")) for k in keys], "inner")
-    reach = F.col("_below") + F.col("_cum")
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(g, keys)]
+    marked = rows.where(F.col("_v").isNotNull()).join(bounds, cond, "inner")
+    # region 0: below the bracket, 1: inside (kept by value), 2: above
+    region = F.when(F.col("_v") < F.col("_lo"), 0).when(F.col("_v") > F.col("_hi"), 2).otherwise(1)
+    counted = marked.groupBy(*keys, "_n", region.alias("_r"), F.when(region == 1, F.col("_v")).alias("_m")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    w = Window.partitionBy(*keys).orderBy("_r", "_m").rowsBetween(Window.unboundedPreceding, 0)
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
+    ranked = counted.withColumn("_reach", F.sum("_c").over(w)).where(F.col("_r") == 1)
     picked = ranked.groupBy(*keys).agg(
-        F.min(F.when(reach >= k1, F.col("_v"))).alias("_v1"),
-        F.min(F.when(reach >= k2, F.col("_v"))).alias("_v2"),
-    )
-    return picked.select(
-        *[F.col(f"_g{i}").alias(c) for i, c in enumerate(g)], ((F.col("_v1") + F.col("_v2")) / 2.0).alias(name)
+        F.min(F.when(F.col("_reach") >= k1, F.col("_m"))).alias("_v1"),
+        F.min(F.when(F.col("_reach") >= k2, F.col("_m"))).alias("_v2"),
     )
+    out = first.join(picked, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(g, keys)], "left")
+    extras = [c for c in first.columns if c not in (*g, "_n", "_b")]
+    return out.select(*g, *extras, ((F.col("_v1") + F.col("_v2")) / 2.0).alias(name))

@@ -13,7 +13,7 @@ from flowmetrics.operators.stats import exact_median
 def _compare(spark, rows, accuracy=100):
     df = spark.createDataFrame(rows, "g string, v double")
     got = exact_median(df, ["g"], "v", "m", accuracy=accuracy)
-    want = df.groupBy("g").agg(F.median("v").alias("m")).where(F.col("m").isNotNull())
+    want = df.groupBy("g").agg(F.median("v").alias("m"))
     g, w = rows_of(got.collect()), rows_of(want.collect())
     assert len(g) == len(w)
     assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
