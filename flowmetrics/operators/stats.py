@@ -59,3 +59,18 @@ def exact_median(
     out = first.join(picked, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(g, keys)], "left")
     extras = [c for c in first.columns if c not in (*g, "_n", "_b")]
     return out.select(*g, *extras, ((F.col("_v1") + F.col("_v2")) / 2.0).alias(name))
+
+
+def exact_medians(df: DataFrame, group: Sequence[str], values: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
+    """(group..., *values): exact medians of several columns per group in one pass.
+
+    The columns are stacked into (metric, value) rows, so one
+    :func:`exact_median` over (group, metric) serves them all; the result is
+    pivoted back to one column per value, NULL where a column has no values.
+    """
+    g = list(group)
+    stacked = df.select(
+        *g, F.inline(F.array(*[F.struct(F.lit(v).alias("_metric"), F.col(v).cast("double").alias("_x")) for v in values]))
+    )
+    med = exact_median(stacked, [*g, "_metric"], "_x", "_med", accuracy)
+    return med.groupBy(*g).agg(*[F.max(F.when(F.col("_metric") == F.lit(v), F.col("_med"))).alias(v) for v in values])

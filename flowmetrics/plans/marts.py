@@ -14,6 +14,7 @@ from flowmetrics import schemas
 from flowmetrics.functions import labels as lab
 from flowmetrics.functions import time as tm
 from flowmetrics.operators.issues import issue_facts
+from flowmetrics.operators.stats import exact_medians
 from flowmetrics.operators.transitions import issue_flow
 from flowmetrics.rules import Rules
 from flowmetrics.sources.tables import Tracker
@@ -62,7 +63,9 @@ def recent_medians(rows: DataFrame, rules: Rules) -> DataFrame:
 
     Rows count if their creation date's midnight is at or after as_of minus
     the look-back; NULL teams and types are dropped, and so are groups whose
-    three medians are all NULL.
+    three medians are all NULL. Each group holds a third or more of the data at
+    scale, so the medians are selected inside a sketch bracket rather than from
+    every distinct value.
     """
     cutoff = tm.instant(rules.as_of) - F.make_dt_interval(F.lit(rules.lookback_days))
     recent = rows.where(
@@ -70,11 +73,7 @@ def recent_medians(rows: DataFrame, rules: Rules) -> DataFrame:
         & F.col("team").isNotNull()
         & F.col("issue_type").isNotNull()
     )
-    out = recent.groupBy("team", "issue_type").agg(
-        F.median("ct_days").alias("ct_days"),
-        F.median("in_progress_days").alias("in_progress_days"),
-        F.median("lt_days").alias("lt_days"),
-    )
+    out = exact_medians(recent, ["team", "issue_type"], ["ct_days", "in_progress_days", "lt_days"])
     return out.where(
         F.col("ct_days").isNotNull() | F.col("in_progress_days").isNotNull() | F.col("lt_days").isNotNull()
     )
