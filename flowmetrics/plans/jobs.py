@@ -449,7 +449,7 @@ def stream_time_in_status(
     work = work or run_folder(spark, "time_in_status_stream")
     stream = cs.read_changelog_stream(spark, landing, pattern)
     cs.maintain_time_in_status(spark, stream, t.issues, rules, work, f"{work}/checkpoint")
-    return cs.current_time_in_status(spark, work)
+    return cs.current_time_in_status(spark, work, rules)
 
 
 def streaming_time_in_status(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

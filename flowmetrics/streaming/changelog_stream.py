@@ -19,8 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from flowmetrics import schemas
 from flowmetrics.operators.transitions import STATUS_FIELD, status_rows, time_in_status, unique_items
@@ -51,16 +51,34 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+HISTORY = _with_epoch(schemas.CHANGELOG)
+ENTRIES = _with_epoch(
+    T.StructType([
+        T.StructField("day", T.DateType()), T.StructField("to_string", T.StringType()),
+        T.StructField("entries", T.LongType()), T.StructField("issues", T.LongType()),
+    ])
+)
+
+
+def time_in_status_schema(rules: Rules) -> T.StructType:
+    return _with_epoch(
+        T.StructType([T.StructField("key", T.StringType())]
+                     + [T.StructField(c, T.DoubleType()) for _, c in rules.tracked_statuses])
+    )
+
+
+def _ensure(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an epoch-partitioned table empty if it does not exist; appending no rows changes nothing."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(EPOCH).parquet(path)
+
+
+def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Newest version of each key from an epoch-partitioned result table."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path)
     values = [c for c in df.columns if c not in (*keys, EPOCH)]
     newest = F.max_by(F.struct(*values), F.col(EPOCH))
     return df.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
@@ -87,19 +105,18 @@ def ingest_changelog(spark: SparkSession, stream: DataFrame, history: str, check
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        firsts = unique_items(batch)
-        existing = _read_or_none(spark, history)
-        if existing is not None:
-            older = existing.where(F.col(EPOCH) != F.lit(epoch)).select("change_id", "field_id")
-            firsts = firsts.join(older, ["change_id", "field_id"], "left_anti")
+        existing = spark.read.schema(HISTORY).parquet(history)
+        older = existing.where(F.col(EPOCH) != F.lit(epoch)).select("change_id", "field_id")
+        firsts = unique_items(batch).join(older, ["change_id", "field_id"], "left_anti")
         _write_epoch(firsts, history, epoch)
 
+    _ensure(spark, history, HISTORY)
     return _run(stream, handle, checkpoint)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """The deduplicated history table written by :func:`ingest_changelog`."""
-    return spark.read.parquet(history).select(*[f.name for f in schemas.CHANGELOG.fields])
+    return spark.read.schema(HISTORY).parquet(history).select(*[f.name for f in schemas.CHANGELOG.fields])
 
 
 # ---------------------------------------------------------------- time in status
@@ -118,14 +135,16 @@ def maintain_time_in_status(
     def handle(batch: DataFrame, epoch: int) -> None:
         _write_epoch(status_rows(batch), raw, epoch)
         touched = status_rows(batch).select("issue_id").distinct()
-        landed = spark.read.parquet(raw).drop(EPOCH).join(touched, "issue_id", "left_semi")
+        landed = spark.read.schema(HISTORY).parquet(raw).drop(EPOCH).join(touched, "issue_id", "left_semi")
         _write_epoch(time_in_status(issues, landed, rules), result, epoch)
 
+    _ensure(spark, raw, HISTORY)
+    _ensure(spark, result, time_in_status_schema(rules))
     return _run(stream, handle, checkpoint)
 
 
-def current_time_in_status(spark: SparkSession, work: str) -> DataFrame:
-    return latest_versions(spark, f"{work}/time_in_status", ["key"])
+def current_time_in_status(spark: SparkSession, work: str, rules: Rules) -> DataFrame:
+    return latest_versions(spark, f"{work}/time_in_status", ["key"], time_in_status_schema(rules))
 
 
 # ---------------------------------------------------------------- daily status entries
@@ -145,13 +164,15 @@ def maintain_daily_entries(spark: SparkSession, stream: DataFrame, work: str, ch
         rows = batch.where(F.col("field_id") == F.lit(STATUS_FIELD))
         _write_epoch(rows, raw, epoch)
         touched = rows.select(F.to_date("created").alias("_day"), F.col("to_string").alias("_to")).distinct()
-        items = unique_items(spark.read.parquet(raw).drop(EPOCH))
+        items = unique_items(spark.read.schema(HISTORY).parquet(raw).drop(EPOCH))
         cond = (F.to_date("created") == F.col("_day")) & F.col("to_string").eqNullSafe(F.col("_to"))
         affected = items.join(touched, cond, "left_semi")
         _write_epoch(daily_entries(affected), result, epoch)
 
+    _ensure(spark, raw, HISTORY)
+    _ensure(spark, result, ENTRIES)
     return _run(stream, handle, checkpoint)
 
 
 def current_daily_entries(spark: SparkSession, work: str) -> DataFrame:
-    return latest_versions(spark, f"{work}/daily_entries", ["day", "to_string"])
+    return latest_versions(spark, f"{work}/daily_entries", ["day", "to_string"], ENTRIES)

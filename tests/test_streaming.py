@@ -57,11 +57,11 @@ def test_time_in_status_stream_applies_late_rows(spark, tmp_path):
     for i, rows in enumerate(BATCHES[:2]):
         _land(spark, landing, rows, i)
     cs.maintain_time_in_status(spark, cs.read_changelog_stream(spark, f"{landing}/*"), fx.issues, RULES, work, f"{work}/cp")
-    before = {r.key: r for r in cs.current_time_in_status(spark, work).collect()}
+    before = {r.key: r for r in cs.current_time_in_status(spark, work, RULES).collect()}
     assert before["BC-1"].in_progress_days == 8.0
     _land(spark, landing, BATCHES[2], 2)
     cs.maintain_time_in_status(spark, cs.read_changelog_stream(spark, f"{landing}/*"), fx.issues, RULES, work, f"{work}/cp")
-    got = cs.current_time_in_status(spark, work)
+    got = cs.current_time_in_status(spark, work, RULES)
     everything = spark.createDataFrame([r for b in BATCHES for r in b], schemas.CHANGELOG)
     want = trn.time_in_status(fx.issues, everything, RULES)
     assert rows_of(got.collect()) == rows_of(want.collect())
@@ -77,3 +77,14 @@ def test_daily_entries_stream(spark, tmp_path):
     everything = spark.createDataFrame([r for b in BATCHES for r in b], schemas.CHANGELOG)
     want = cs.daily_entries(unique_items(status_rows(everything)))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_streams_without_status_rows(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, landing, [BATCHES[2][1]], 0)
+    cs.maintain_daily_entries(spark, cs.read_changelog_stream(spark, f"{landing}/*"), work, f"{work}/cp")
+    assert cs.current_daily_entries(spark, work).count() == 0
+    fx = tracker(spark)
+    cs.maintain_time_in_status(spark, cs.read_changelog_stream(spark, f"{landing}/*"), fx.issues, RULES,
+                               f"{work}/t", f"{work}/t/cp")
+    assert cs.current_time_in_status(spark, f"{work}/t", RULES).count() == 0
