@@ -22,6 +22,7 @@ from flowmetrics.functions import labels as lab
 from flowmetrics.functions import time as tm
 from flowmetrics.operators.flow import weekly_throughput
 from flowmetrics.operators.issues import in_scope, issue_teams
+from flowmetrics.operators.stats import with_medians
 from flowmetrics.operators.transitions import lead_and_cycle_days
 from flowmetrics.rules import Rules
 
@@ -50,9 +51,12 @@ def creation_features(issues: DataFrame, components: DataFrame, rules: Rules) ->
 
 def _group_median_model(train: DataFrame, levels: list[list[str]]) -> list[DataFrame]:
     """Median lead time per group at each level, finest first, plus the overall median."""
-    tables = [train.groupBy(*cols).agg(F.median("lt_days").alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
-              for i, cols in enumerate(levels)]
-    return tables + [train.agg(F.median("lt_days").alias("_all"))]
+    tables = [
+        with_medians(train, cols, {f"_m{i}": F.col("lt_days")}, [F.count(F.lit(1)).alias(f"_n{i}")])
+        for i, cols in enumerate(levels)
+    ]
+    overall = with_medians(train.withColumn("_everyone", F.lit(1)), ["_everyone"], {"_all": F.col("lt_days")})
+    return tables + [overall.select("_all")]
 
 
 def _predict_medians(rows: DataFrame, tables: list[DataFrame], levels: list[list[str]], min_rows: int) -> DataFrame:

@@ -13,6 +13,7 @@ from flowmetrics.operators.issues import in_scope, issue_teams
 from flowmetrics.operators.transitions import (
     lead_and_cycle_days, status_rows, status_transitions, status_visits, time_in_status, unique_items,
 )
+from flowmetrics.operators.stats import with_medians
 from flowmetrics.plans.marts import load_categories
 from flowmetrics.rules import Rules
 
@@ -37,11 +38,12 @@ def _finished_by_team(issues, changelog, components, rules: Rules) -> DataFrame:
 def monthly_lead_time_trend(issues, changelog, components, rules: Rules) -> DataFrame:
     """Median lead and cycle time of finished issues per team and completion month."""
     rows = _finished_by_team(issues, changelog, components, rules)
-    return rows.groupBy("team", tm.month_label("done").alias("done_month")).agg(
-        F.count_distinct("id").alias("issues"),
-        F.median("lt_days").alias("median_lt_days"),
-        F.median("ct_days").alias("median_ct_days"),
-    )
+    rows = rows.withColumn("done_month", tm.month_label("done"))
+    return with_medians(
+        rows, ["team", "done_month"],
+        {"median_lt_days": F.col("lt_days"), "median_ct_days": F.col("ct_days")},
+        [F.count_distinct("id").alias("issues")],
+    ).select("team", "done_month", "issues", "median_lt_days", "median_ct_days")
 
 
 def rolling_cycle_time(issues, changelog, components, calendar, rules: Rules, weeks: int = 12) -> DataFrame:
@@ -59,8 +61,8 @@ def rolling_cycle_time(issues, changelog, components, calendar, rules: Rules, we
         "team", "ct_days", "_week",
         F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("_k"),
     ).select("team", "ct_days", F.date_add("_week", F.col("_k") * 7).alias("week_start"))
-    windows = spread.groupBy("team", "week_start").agg(
-        F.count(F.lit(1)).alias("issues"), F.median("ct_days").alias("median_ct_days")
+    windows = with_medians(
+        spread, ["team", "week_start"], {"median_ct_days": F.col("ct_days")}, [F.count(F.lit(1)).alias("issues")]
     )
     span = rows.groupBy("team").agg(F.min("_week").alias("_a"), F.max("_week").alias("_b"))
     grid = span.select("team", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
@@ -120,13 +122,15 @@ def assignee_workload(issues, changelog, users, rules: Rules, days: int = 90) ->
     lt = lead_and_cycle_days(issues, changelog, rules).select("key", "lt_days")
     rows = scoped.join(tis, "key", "left").join(lt, "key", "left")
     recent = (F.col("done") > since) & (F.col("done") <= as_of)
-    per = rows.groupBy("assignee_key").agg(
-        F.count_if(F.col("done").isNull() & (F.col("status") != F.lit(rules.done_status))).alias("open_issues"),
-        F.count_if(recent).alias("done_90d"),
-        F.coalesce(F.sum(F.when(recent, F.coalesce("in_progress_days", F.lit(0.0)))), F.lit(0.0)).alias(
-            "in_progress_days_90d"
-        ),
-        F.median(F.when(recent, F.col("lt_days"))).alias("median_lt_days_90d"),
+    per = with_medians(
+        rows, ["assignee_key"], {"median_lt_days_90d": F.when(recent, F.col("lt_days"))},
+        [
+            F.count_if(F.col("done").isNull() & (F.col("status") != F.lit(rules.done_status))).alias("open_issues"),
+            F.count_if(recent).alias("done_90d"),
+            F.coalesce(F.sum(F.when(recent, F.coalesce("in_progress_days", F.lit(0.0)))), F.lit(0.0)).alias(
+                "in_progress_days_90d"
+            ),
+        ],
     )
     names = users.select(F.col("key").alias("assignee_key"), "name")
     return per.join(names, "assignee_key", "left").select(
@@ -138,11 +142,13 @@ def reporter_review_by_reporter(issues, changelog, users, rules: Rules) -> DataF
     """Time issues wait in Reporter Review, per reporter."""
     tis = time_in_status(issues, changelog, rules).where(F.col("reporter_review_days").isNotNull())
     rows = in_scope(issues, rules).select("key", "reporter_key").join(tis, "key", "inner")
-    per = rows.groupBy("reporter_key").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.sum("reporter_review_days").alias("total_days"),
-        F.median("reporter_review_days").alias("median_days"),
-        F.max("reporter_review_days").alias("max_days"),
+    per = with_medians(
+        rows, ["reporter_key"], {"median_days": F.col("reporter_review_days")},
+        [
+            F.count(F.lit(1)).alias("issues"),
+            F.sum("reporter_review_days").alias("total_days"),
+            F.max("reporter_review_days").alias("max_days"),
+        ],
     )
     names = users.select(F.col("key").alias("_rk"), F.col("name").alias("reporter"))
     return per.join(names, per["reporter_key"] == names["_rk"], "left").select(
@@ -152,11 +158,9 @@ def reporter_review_by_reporter(issues, changelog, users, rules: Rules) -> DataF
 
 def component_lead_times(detailed: DataFrame, rules: Rules) -> DataFrame:
     """Flow figures per component name over stats_detailed rows."""
-    return detailed.groupBy("component").agg(
-        F.count_distinct("key").alias("issues"),
-        F.median("lt_days").alias("median_lt_days"),
-        F.median("ct_days").alias("median_ct_days"),
-        F.avg("in_progress_days").alias("mean_in_progress_days"),
+    return with_medians(
+        detailed, ["component"], {"median_lt_days": F.col("lt_days"), "median_ct_days": F.col("ct_days")},
+        [F.count_distinct("key").alias("issues"), F.avg("in_progress_days").alias("mean_in_progress_days")],
     ).select(
         "component", lab.team_of(F.col("component"), rules).alias("team"), "issues", "median_lt_days",
         "median_ct_days", "mean_in_progress_days",
@@ -166,12 +170,10 @@ def component_lead_times(detailed: DataFrame, rules: Rules) -> DataFrame:
 def points_vs_cycle_time(issues, changelog, components, rules: Rules) -> DataFrame:
     """Cycle time of finished issues per team and story-point value."""
     rows = _finished_by_team(issues, changelog, components, rules)
-    return rows.groupBy("team", "sp").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.count("ct_days").alias("with_cycle"),
-        F.median("ct_days").alias("median_ct_days"),
-        F.avg("ct_days").alias("mean_ct_days"),
-    )
+    return with_medians(
+        rows, ["team", "sp"], {"median_ct_days": F.col("ct_days")},
+        [F.count(F.lit(1)).alias("issues"), F.count("ct_days").alias("with_cycle"), F.avg("ct_days").alias("mean_ct_days")],
+    ).select("team", "sp", "issues", "with_cycle", "median_ct_days", "mean_ct_days")
 
 
 def completion_cohorts(issues, rules: Rules) -> DataFrame:
@@ -255,13 +257,15 @@ def priority_response_times(issues, changelog, rules: Rules) -> DataFrame:
     lt = lead_and_cycle_days(issues, changelog, rules).select("key", "lt_days")
     rows = scoped.join(resp, "key", "left").join(lt, "key", "left")
     resolved = (F.col("status") == F.lit(rules.done_status)) & F.col("done").isNotNull()
-    return rows.groupBy("priority").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.median("response_hours").alias("median_response_hours"),
-        F.count_if(resolved).alias("resolved"),
-        F.median(F.when(resolved, F.col("lt_days"))).alias("median_resolution_days"),
-        F.count_if(F.col("done").isNull() & (F.col("status") != F.lit(rules.done_status))).alias("open"),
-    )
+    return with_medians(
+        rows, ["priority"],
+        {"median_response_hours": F.col("response_hours"), "median_resolution_days": F.when(resolved, F.col("lt_days"))},
+        [
+            F.count(F.lit(1)).alias("issues"),
+            F.count_if(resolved).alias("resolved"),
+            F.count_if(F.col("done").isNull() & (F.col("status") != F.lit(rules.done_status))).alias("open"),
+        ],
+    ).select("priority", "issues", "median_response_hours", "resolved", "median_resolution_days", "open")
 
 
 def sales_efficiency_by_spent_month(t, rules: Rules) -> DataFrame:

@@ -74,3 +74,24 @@ def exact_medians(df: DataFrame, group: Sequence[str], values: Sequence[str], ac
     )
     med = exact_median(stacked, [*g, "_metric"], "_x", "_med", accuracy)
     return med.groupBy(*g).agg(*[F.max(F.when(F.col("_metric") == F.lit(v), F.col("_med"))).alias(v) for v in values])
+
+
+def with_medians(
+    df: DataFrame, group: Sequence[str], medians: dict[str, Column], aggs: Sequence[Column] = (),
+    accuracy: int = ACCURACY,
+) -> DataFrame:
+    """groupBy(group).agg(*aggs) plus one exact median column per entry of ``medians``.
+
+    ``medians`` maps an output name to the column whose median it is (NULLs
+    skipped, so a masked column gives a conditional median).
+    """
+    g = list(group)
+    names = list(medians)
+    values = df.select(*g, *[c.alias(n) for n, c in medians.items()])
+    med = exact_medians(values, g, names, accuracy)
+    if not aggs:
+        return med
+    summary = df.groupBy(*g).agg(*aggs)
+    keyed = med.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(g)], *names)
+    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(g)]
+    return summary.join(keyed, cond, "left").drop(*[f"_k{i}" for i in range(len(g))])
