@@ -42,11 +42,17 @@ def epic_roots(issues: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Top-level ancestor of every issue with an epic link, at any depth.
 
     All walks advance together, one link per round, as a join of the walk
-    frontier with the parent links; each walk keeps the keys it has visited,
-    so a cycle is caught the first time a key repeats. Rounds stop when no
-    walk is still moving; lineage is cut with ``checkpoint`` every few rounds.
+    frontier with the links of issues that are some issue's epic (checkpointed
+    once); each walk keeps the keys it has visited, so a cycle is caught the
+    first time a key repeats. Rounds stop when no walk is still moving; lineage
+    is cut with ``checkpoint`` every few rounds.
     """
-    parents = issues.select(F.col("key").alias("_at"), F.col("epic").alias("_parent"), F.lit(True).alias("_known"))
+    targets = issues.where(F.col("epic").isNotNull()).select(F.col("epic").alias("key")).distinct()
+    parents = (
+        issues.join(targets, "key", "left_semi")
+        .select(F.col("key").alias("_at"), F.col("epic").alias("_parent"), F.lit(True).alias("_known"))
+        .checkpoint()
+    )
     walks = issues.where(F.col("epic").isNotNull()).select(
         "key", F.col("epic").alias("_at"), F.array("key").alias("_seen"), F.lit(1).alias("depth")
     )
