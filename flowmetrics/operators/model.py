@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions import labels as lab
@@ -138,31 +138,89 @@ def lead_time_model(
     return predictions, best, scores
 
 
+def _array_mean(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
+
+
+def _array_median(arr: Column) -> Column:
+    s = F.array_sort(arr)
+    n = F.size(s)
+    return (F.element_at(s, F.floor((n + 1) / 2).cast("int")) + F.element_at(s, F.floor(n / 2).cast("int") + 1)) / 2.0
+
+
+def _array_ewma(arr: Column, alpha: float) -> Column:
+    """Exponentially weighted mean of an oldest-first array, newest weighted most."""
+    n = F.size(arr)
+    weighted = F.transform(arr, lambda x, i: x * F.pow(F.lit(1.0 - alpha), n - 1 - i))
+    weights = F.transform(arr, lambda x, i: F.pow(F.lit(1.0 - alpha), n - 1 - i))
+    total = F.aggregate(weighted, F.lit(0.0), lambda acc, x: acc + x)
+    return total / F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
+
+
+FORECASTERS = {
+    "mean": _array_mean,
+    "median": _array_median,
+    "ewma": lambda arr: _array_ewma(arr, 0.3),
+}
+
+
 def throughput_forecast(
     issues: DataFrame, components: DataFrame, calendar: DataFrame, rules: Rules,
-    horizon: int = 4, history: int = 12,
+    horizon: int = 4, history: int = 12, backtest: int = 26,
 ) -> DataFrame:
-    """Forecast of each team's weekly finished issues for the ``horizon`` weeks after its last week.
-
-    Weekly counts (missing weeks 0) over the team's last ``history`` weeks give
-    the forecast (their mean) and a range (their 10th and 90th percentiles).
+    """Forecast of each team's weekly finished issues for the ``horizon`` weeks from as_of's week on.
+
+    Weekly counts (missing weeks 0) from the team's first week to the last
+    complete week before as_of form each team's series. Three forecasters
+    of the next week from the previous ``history`` weeks (mean, median,
+    exponentially weighted mean) are scored on the team's last ``backtest``
+    weeks by mean absolute error; the best one forecasts the coming weeks from
+    the last ``history`` weeks, with the 10th and 90th percentiles of those
+    weeks as a range. Each series has one row per week, so the per-team
+    windows stay small.
     """
     weekly = weekly_throughput(issues, components, calendar, rules).select("team", "week_start", "issues")
-    span = weekly.groupBy("team").agg(F.min("week_start").alias("_a"), F.max("week_start").alias("_b"))
+    # the last complete week before as_of closes every series; later weeks are forecast
+    closed = F.date_sub(F.to_date(F.date_trunc("week", tm.instant(rules.as_of))), 7)
+    weekly = weekly.where(F.col("week_start") <= closed)
+    span = weekly.groupBy("team").agg(F.min("week_start").alias("_a"), closed.alias("_b"))
     grid = span.select("team", "_b", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     counts = weekly.select(F.col("team").alias("_t"), F.col("week_start").alias("_w"), F.col("issues").alias("_n"))
-    series = grid.join(counts, F.col("team").eqNullSafe(F.col("_t")) & (F.col("week_start") == F.col("_w")), "left")
-    recent = series.where(F.col("week_start") > F.date_sub("_b", 7 * history)).select(
-        "team", "_b", F.coalesce("_n", F.lit(0)).cast("double").alias("n")
-    )
-    stats = recent.groupBy("team", "_b").agg(
-        F.avg("n").alias("forecast_issues"),
-        F.percentile("n", 0.1).alias("low"),
-        F.percentile("n", 0.9).alias("high"),
-        F.count(F.lit(1)).alias("weeks_used"),
+    series = grid.join(
+        counts, F.col("team").eqNullSafe(F.col("_t")) & (F.col("week_start") == F.col("_w")), "left"
+    ).select("team", "_b", "week_start", F.coalesce("_n", F.lit(0)).cast("double").alias("n"))
+
+    w = Window.partitionBy("team").orderBy("week_start")
+    prev = series.withColumn("_prev", F.collect_list("n").over(w.rowsBetween(-history, -1)))
+    scored = prev.where(
+        (F.size("_prev") == history) & (F.col("week_start") > F.date_sub("_b", 7 * backtest))
+    ).select("team", *[F.abs(fn(F.col("_prev")) - F.col("n")).alias(f"_e_{name}") for name, fn in FORECASTERS.items()])
+    errors = scored.groupBy("team").agg(*[F.avg(f"_e_{name}").alias(name) for name in FORECASTERS])
+    lowest = F.least(*[F.col(n) for n in FORECASTERS])
+    choice = F.coalesce(*[F.when(F.col(n) == lowest, F.lit(n)) for n in FORECASTERS])
+    best = errors.select(F.col("team").alias("_bt"), lowest.alias("backtest_mae"), choice.alias("method"))
+
+    last = prev.groupBy("team", "_b").agg(
+        F.max_by(F.concat(F.col("_prev"), F.array("n")), F.col("week_start")).alias("_hist")
+    ).select("team", "_b", F.slice("_hist", -history, history).alias("_hist"))
+    methods = F.coalesce(F.col("method"), F.lit("mean"))
+    value = None
+    for name, fn in FORECASTERS.items():
+        value = F.when(methods == F.lit(name), fn(F.col("_hist"))) if value is None else value.when(
+            methods == F.lit(name), fn(F.col("_hist"))
+        )
+    sorted_hist = F.array_sort("_hist")
+    size = F.size("_hist")
+
+    def by_rank(q: float) -> Column:
+        return F.element_at(sorted_hist, F.greatest(F.ceil(size * q).cast("int"), F.lit(1)))
+
+    out = last.join(best, F.col("team").eqNullSafe(F.col("_bt")), "left").select(
+        "team", "_b", value.alias("forecast_issues"), by_rank(0.1).alias("low"), by_rank(0.9).alias("high"),
+        methods.alias("method"), "backtest_mae", size.cast("int").alias("weeks_used"),
     )
-    ahead = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    ahead = out.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return ahead.select(
         "team", F.date_add("_b", F.col("horizon") * 7).alias("week_start"), F.col("horizon").cast("int"),
-        "forecast_issues", "low", "high", F.col("weeks_used").cast("int"),
+        "forecast_issues", "low", "high", "method", "backtest_mae", "weeks_used",
     )

@@ -135,10 +135,42 @@ def test_absorbing_time_matches_value_iteration(spark, src):
             assert math.isclose(got[s], v[i], rel_tol=1e-6), (s, got[s], v[i])
 
 
-def test_throughput_forecast_shape(spark, src):
-    rows = jobs.throughput_forecast(spark, str(src)).collect()
-    assert rows
-    for r in rows:
-        assert 1 <= r["horizon"] <= 4
-        assert r["low"] <= r["forecast_issues"] <= r["high"] or r["low"] <= r["high"]
-        assert r["forecast_issues"] >= 0
+def test_throughput_forecast_against_brute_force(spark, src):
+    import datetime as dt
+    import statistics
+
+    got = jobs.throughput_forecast(spark, str(src)).collect()
+    weekly = jobs.weekly_throughput(spark, str(src)).collect()
+    as_of = dt.date(2026, 1, 5)
+    closed = as_of - dt.timedelta(days=as_of.weekday() + 7)
+    per_team = defaultdict(dict)
+    for r in weekly:
+        if r.week_start <= closed:
+            per_team[r.team][r.week_start] = float(r.issues)
+
+    def ewma(xs, a=0.3):
+        w = [(1 - a) ** (len(xs) - 1 - i) for i in range(len(xs))]
+        return sum(x * wi for x, wi in zip(xs, w)) / sum(w)
+
+    methods = {"mean": statistics.mean, "median": statistics.median, "ewma": ewma}
+    for team, counts in per_team.items():
+        weeks = []
+        d = min(counts)
+        while d <= closed:
+            weeks.append(counts.get(d, 0.0))
+            d += dt.timedelta(days=7)
+        start_backtest = len(weeks) - 26
+        errors = {}
+        for name, fn in methods.items():
+            errs = [abs(fn(weeks[i - 12:i]) - weeks[i]) for i in range(max(12, start_backtest), len(weeks))]
+            errors[name] = sum(errs) / len(errs) if errs else None
+        rows = [r for r in got if r.team == team]
+        assert len(rows) == 4
+        r = rows[0]
+        if all(e is not None for e in errors.values()):
+            best = min(errors.values())
+            assert math.isclose(r.backtest_mae, best, rel_tol=1e-9)
+            assert math.isclose(errors[r.method], best, rel_tol=1e-9)
+        expected = methods[r.method](weeks[-12:])
+        assert math.isclose(r.forecast_issues, expected, rel_tol=1e-9, abs_tol=1e-9)
+        assert {x.week_start for x in rows} == {closed + dt.timedelta(days=7 * h) for h in (1, 2, 3, 4)}
