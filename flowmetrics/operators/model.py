@@ -59,10 +59,17 @@ def _group_median_model(train: DataFrame, levels: list[list[str]]) -> list[DataF
     return tables + [overall.select("_all")]
 
 
+# Group tables of the median baselines are broadcast up to this many groups.
+MAX_BROADCAST_GROUPS = 100_000
+
+
 def _predict_medians(rows: DataFrame, tables: list[DataFrame], levels: list[list[str]], min_rows: int) -> DataFrame:
     out = rows
     for i, cols in enumerate(levels):
-        out = out.join(F.broadcast(tables[i]), cols, "left")
+        table = tables[i].checkpoint()
+        if table.count() <= MAX_BROADCAST_GROUPS:
+            table = F.broadcast(table)
+        out = out.join(table, cols, "left")
     overall = tables[-1].first()["_all"]
     pick = None
     for i in range(len(levels)):
