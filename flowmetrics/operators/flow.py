@@ -353,13 +353,7 @@ def working_days_cycle_time(
     so a date missing from the calendar counts as not working; dates before
     the span have W = 0 and dates after it the span's total.
     """
-    span = calendar.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("dt")).join(
-        calendar.select("dt", "day_type"), "dt", "left"
-    )
-    working = F.when(F.col("day_type") == F.lit("working"), 1).otherwise(0)
-    cum = days.select("dt", F.sum(working).over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)).alias("w"))
-    bounds = cum.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"), F.max("w").alias("total")).first()
+    cum, upto_value = working_day_index(calendar)
 
     starts = scoped_status_rows(issues, changelog, rules, once=False).where(
         F.col("from_string") == F.lit(rules.backlog_status)
@@ -377,16 +371,64 @@ def working_days_cycle_time(
         rows = rows.join(table, F.col(f"_{name}") == F.col(f"_{name}_dt"), "left")
 
     def upto(name: str) -> Column:
-        d = F.col(f"_{name}")
-        if bounds["lo"] is None:
-            return F.when(d.isNotNull(), F.lit(0))
-        return (
-            F.when(d < F.lit(bounds["lo"]), F.lit(0))
-            .when(d > F.lit(bounds["hi"]), F.lit(bounds["total"]))
-            .otherwise(F.col(f"_{name}_w"))
-        )
+        return upto_value(F.col(f"_{name}"), F.col(f"_{name}_w"))
 
     return rows.select(
         "key", (upto("b") - upto("c")).cast("int").alias("ct_work_days"),
         (upto("b") - upto("a")).cast("int").alias("lt_work_days"),
     )
+
+
+def working_day_index(calendar: DataFrame):
+    """(dt, w) with W = working days up to and including dt, and a clamp for dates outside the span.
+
+    W is accumulated over every date of the calendar's span, so a date missing
+    from the calendar counts as not working; dates before the span have W = 0
+    and dates after it the span's total. The table has one row per calendar
+    day, independent of the data.
+    """
+    span = calendar.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("dt")).join(
+        calendar.select("dt", "day_type"), "dt", "left"
+    )
+    working = F.when(F.col("day_type") == F.lit("working"), 1).otherwise(0)
+    cum = days.select("dt", F.sum(working).over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)).alias("w"))
+    bounds = cum.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"), F.max("w").alias("total")).first()
+
+    def upto_value(date: Column, looked_up: Column) -> Column:
+        if bounds["lo"] is None:
+            return F.when(date.isNotNull(), F.lit(0))
+        return (
+            F.when(date < F.lit(bounds["lo"]), F.lit(0))
+            .when(date > F.lit(bounds["hi"]), F.lit(bounds["total"]))
+            .otherwise(looked_up)
+        )
+
+    return cum, upto_value
+
+
+def working_days_time_in_status(
+    issues: DataFrame, changelog: DataFrame, calendar: DataFrame, rules: Rules
+) -> DataFrame:
+    """Working days each in-scope issue spent in each tracked status, over its closed stays.
+
+    A stay from date a to date b covers the working days after a up to b,
+    W(b) − W(a), as cycle time in working days counts them. Stays are taken
+    once per change item; a status entered only through open stays gives 0 and
+    one never entered gives NULL.
+    """
+    cum, upto_value = working_day_index(calendar)
+    visits = status_visits(issues, changelog, rules).select(
+        "key", "status", F.to_date("entered_at").alias("_a"), F.to_date("left_at").alias("_b")
+    )
+    for name in ("a", "b"):
+        table = cum.select(F.col("dt").alias(f"_{name}_dt"), F.col("w").alias(f"_{name}_w"))
+        visits = visits.join(table, F.col(f"_{name}") == F.col(f"_{name}_dt"), "left")
+    days = upto_value(F.col("_b"), F.col("_b_w")) - upto_value(F.col("_a"), F.col("_a_w"))
+    sums = [
+        F.sum(F.when(F.col("status") == F.lit(status), F.coalesce(days, F.lit(0)))).cast("int").alias(
+            column.replace("_days", "_work_days")
+        )
+        for status, column in rules.tracked_statuses
+    ]
+    return visits.groupBy("key").agg(*sums)

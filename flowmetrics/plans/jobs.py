@@ -515,3 +515,9 @@ def blocked_issues(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_
     """Open issues currently blocked, since when and how often."""
     t = load_tracker(spark, source_dir)
     return rep.blocked_issues(t.issues, t.changelog, rules)
+
+
+def working_days_time_in_status(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Working days each in-scope issue spent in each tracked status."""
+    t = load_tracker(spark, source_dir)
+    return flw.working_days_time_in_status(t.issues, t.changelog, t.calendar, rules)
