@@ -65,22 +65,31 @@ def _counts_at_day_ends(segments: DataFrame, groups: list[str], last_day: Column
     """Running counts per (groups, status, day) from segment starts up to ``last_day``.
 
     Each segment adds one at its start day and removes one at the start of the
-    issue's next segment; the net changes are summed per day and accumulated
-    over a dense day grid, one series per (groups, status).
+    issue's next segment. The net change per (groups, status, day) is
+    accumulated along each series with one window, and every change day is
+    expanded to the days before the series' next change, so each (groups,
+    status) series is a handful of rows per calendar day at most.
     """
+    keys = [*groups, "status"]
     w_issue = Window.partitionBy("id", *groups).orderBy("start_day")
     seg = segments.withColumn("_end", F.lead("start_day").over(w_issue))
-    keys = [*groups, "status"]
-    plus = seg.select(*keys, F.col("start_day").alias("day"), F.lit(1).alias("_d"))
-    minus = seg.where(F.col("_end").isNotNull()).select(*keys, F.col("_end").alias("day"), F.lit(-1).alias("_d"))
-    deltas = plus.unionByName(minus).groupBy(*keys, "day").agg(F.sum("_d").alias("_d"))
-    spans = deltas.groupBy(*keys).agg(F.min("day").alias("_from"))
-    grid = spans.select(*keys, F.explode(F.sequence(F.col("_from"), last_day)).alias("day"))
-    changes = deltas.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], F.col("day").alias("_gday"), "_d")
-    cond = [F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(keys)] + [F.col("day") == F.col("_gday")]
-    joined = grid.join(changes, cond, "left").select(*keys, "day", "_d")
-    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn("issues", F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(w)).drop("_d")
+    moves = F.array(
+        F.struct(F.col("start_day").alias("day"), F.lit(1).alias("d")),
+        F.when(F.col("_end").isNotNull(), F.struct(F.col("_end").alias("day"), F.lit(-1).alias("d"))),
+    )
+    deltas = (
+        seg.select(*keys, F.explode(F.array_compact(moves)).alias("_m"))
+        .groupBy(*keys, F.col("_m.day").alias("day"))
+        .agg(F.sum("_m.d").alias("_d"))
+    )
+    w = Window.partitionBy(*keys).orderBy("day")
+    series = deltas.select(
+        *keys, "day",
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("issues"),
+        F.lead("day").over(w).alias("_next"),
+    ).where(F.col("day") <= last_day)
+    until = F.least(F.coalesce(F.date_sub("_next", 1), last_day), last_day)
+    return series.select(*keys, F.explode(F.sequence("day", until)).alias("day"), "issues").select(*keys, "day", "issues")
 
 
 def status_counts_daily(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
