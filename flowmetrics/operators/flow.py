@@ -61,7 +61,9 @@ def _day_segments(issues: DataFrame, changelog: DataFrame, rules: Rules) -> Data
     return changed.unionByName(initial)
 
 
-def _counts_at_day_ends(segments: DataFrame, groups: list[str], last_day: Column) -> DataFrame:
+def _counts_at_day_ends(
+    segments: DataFrame, groups: list[str], last_day: Column, *, sundays_only: bool = False
+) -> DataFrame:
     """Running counts per (groups, status, day) from segment starts up to ``last_day``.
 
     Each segment adds one at its start day and removes one at the start of the
@@ -89,7 +91,13 @@ def _counts_at_day_ends(segments: DataFrame, groups: list[str], last_day: Column
         F.lead("day").over(w).alias("_next"),
     ).where(F.col("day") <= last_day)
     until = F.least(F.coalesce(F.date_sub("_next", 1), last_day), last_day)
-    return series.select(*keys, F.explode(F.sequence("day", until)).alias("day"), "issues").select(*keys, "day", "issues")
+    start = F.col("day")
+    step = F.expr("INTERVAL 1 DAY")
+    if sundays_only:
+        start = F.date_add(start, F.pmod(F.lit(8) - F.dayofweek(start), F.lit(7)))
+        step = F.expr("INTERVAL 7 DAYS")
+    days = F.when(start <= until, F.sequence(start, until, step)).otherwise(F.array().cast("array<date>"))
+    return series.select(*keys, F.explode(days).alias("day"), "issues").select(*keys, "day", "issues")
 
 
 def status_counts_daily(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
@@ -121,7 +129,7 @@ def cumulative_flow_weekly(
         .distinct()
     )
     last = F.lit(last_end)
-    counts = _counts_at_day_ends(segments, ["team"], last)
+    counts = _counts_at_day_ends(segments, ["team"], last, sundays_only=True)
     return (
         counts.join(week_ends, counts["day"] == week_ends["week_end"], "inner")
         .where(F.col("issues") > 0)
