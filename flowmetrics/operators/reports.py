@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions import labels as lab
 from flowmetrics.functions import time as tm
-from flowmetrics.operators.flow import finished, first_response, month_pieces, weekly_throughput
+from flowmetrics.operators.flow import finished, first_response, weekly_throughput
 from flowmetrics.operators.issues import in_scope, issue_teams
 from flowmetrics.operators.transitions import (
-    lead_and_cycle_days, status_rows, status_transitions, status_visits, time_in_status, unique_items,
+    lead_and_cycle_days, status_rows, status_visits, time_in_status, unique_items,
 )
 from flowmetrics.operators.stats import with_medians
-from flowmetrics.plans.marts import load_categories
 from flowmetrics.rules import Rules
 
 DAY = tm.MICROS_PER_DAY
@@ -268,37 +267,6 @@ def priority_response_times(issues, changelog, rules: Rules) -> DataFrame:
     ).select("priority", "issues", "median_response_hours", "resolved", "median_resolution_days", "open")
 
 
-def sales_efficiency_by_spent_month(t, rules: Rules) -> DataFrame:
-    """Workload mix with in-progress time assigned to the months it was spent in."""
-    from flowmetrics.plans.marts import stats_detailed
-
-    sales_rows = stats_detailed(t, rules).where(F.col("team") == F.lit(rules.workload_team)).select(
-        "key", "issue_type"
-    )
-    intervals = status_transitions(t.issues, t.changelog, rules).where(
-        (F.col("to_string") == F.lit("In Progress"))
-        & F.col("status_ended").isNotNull()
-        & (F.col("status_ended") > F.col("log_created"))
-    )
-    pieces = intervals.select("key", F.explode(month_pieces("log_created", "status_ended")).alias("p")).where(
-        F.col("p.piece_end") > F.col("p.piece_start")
-    )
-    rows = pieces.join(sales_rows, "key", "inner").select(
-        F.date_format("p.month_start", "yyyy").alias("year_spent"),
-        F.date_format("p.month_start", "MM").alias("month_spent"),
-        tm.days_between("p.piece_end", "p.piece_start").alias("_days"),
-        F.inline(load_categories(F.col("issue_type"), rules)),
-    )
-    per_type = rows.groupBy("year_spent", "month_spent", "load_type").agg(
-        F.sum(F.col("_days") * F.col("weight")).alias("in_progress_days")
-    )
-    total = F.sum("in_progress_days").over(Window.partitionBy("year_spent", "month_spent"))
-    share = F.try_divide(F.lit(100.0) * F.col("in_progress_days"), F.nullif(F.col("in_progress_days_month"), F.lit(0.0)))
-    return per_type.withColumn("in_progress_days_month", total).withColumn(
-        "percentage", tm.round_half_even(share, 2)
-    ).select("year_spent", "month_spent", "load_type", "in_progress_days", "in_progress_days_month", "percentage")
-
-
 def reopen_rate_by_team(issues, changelog, components, rules: Rules) -> DataFrame:
     """Finished issues per team and completion month, and how many were ever reopened.
 

@@ -273,7 +273,7 @@ def review_sla_breaches(spark: SparkSession, source_dir: str, rules: Rules = DEF
 
 def sales_efficiency_by_spent_month(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Workload mix with in-progress time in the months it was spent."""
-    return rep.sales_efficiency_by_spent_month(load_tracker(spark, source_dir), rules)
+    return marts.sales_efficiency_by_spent_month(load_tracker(spark, source_dir), rules)
 
 
 def monthly_lead_time_trend(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,15 +7,17 @@ monthly workload mix of the sales team.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics import schemas
 from flowmetrics.functions import labels as lab
 from flowmetrics.functions import time as tm
 from flowmetrics.operators.issues import issue_facts
+from flowmetrics.operators.flow import month_pieces
 from flowmetrics.operators.stats import exact_medians
-from flowmetrics.operators.transitions import issue_flow
+from flowmetrics.operators.transitions import issue_flow, status_transitions
+from flowmetrics.operators.workload import load_categories, month_shares, workload_mix
 from flowmetrics.rules import Rules
 from flowmetrics.sources.tables import Tracker
 
@@ -84,40 +86,6 @@ def stats_median(t: Tracker, rules: Rules) -> DataFrame:
     return recent_medians(detail_rows(t, rules), rules).to(schemas.STATS_MEDIAN)
 
 
-def load_categories(issue_type: Column, rules: Rules) -> Column:
-    """Array of (load_type, weight) structs an issue type's days are split into."""
-    by_type: dict[str, list[tuple[str, float]]] = {}
-    for typ, load, weight in rules.load_types:
-        by_type.setdefault(typ, []).append((load, weight))
-
-    def cats(pairs):
-        return F.array(*[F.struct(F.lit(l).alias("load_type"), F.lit(float(w)).alias("weight")) for l, w in pairs])
-
-    expr = None
-    for typ, pairs in by_type.items():
-        cond = issue_type == F.lit(typ)
-        expr = F.when(cond, cats(pairs)) if expr is None else expr.when(cond, cats(pairs))
-    default = cats([(rules.default_load_type, 1.0)])
-    return default if expr is None else expr.otherwise(default)
-
-
-def workload_mix(rows: DataFrame, rules: Rules, year: str, month: str, days: str) -> DataFrame:
-    """Weighted days by (year, month, load type) with each type's share of its month."""
-    allocated = rows.where(F.col(year).isNotNull() & F.col(month).isNotNull()).select(
-        year, month, F.col(days).alias("_days"), F.inline(load_categories(F.col("issue_type"), rules))
-    )
-    per_type = allocated.groupBy(year, month, "load_type").agg(
-        F.coalesce(F.sum(F.col("_days") * F.col("weight")), F.lit(0.0)).alias("in_progress_days")
-    )
-    month_total = F.sum("in_progress_days").over(Window.partitionBy(year, month))
-    share = F.try_divide(F.lit(100.0) * F.col("in_progress_days"), F.nullif(F.col("in_progress_days_month"), F.lit(0.0)))
-    return (
-        per_type.withColumn("in_progress_days_month", month_total)
-        .withColumn("percentage", tm.round_half_even(share, 2))
-        .select(year, month, "load_type", "in_progress_days", "in_progress_days_month", "percentage")
-    )
-
-
 def sales_efficiency(t: Tracker, rules: Rules) -> DataFrame:
     """Monthly in-progress days of the workload team by load type and creation month."""
     detailed = stats_detailed(t, rules).where(F.col("team") == F.lit(rules.workload_team))
@@ -144,3 +112,28 @@ def marts_from_detail(base: DataFrame, rules: Rules) -> dict[str, DataFrame]:
 def all_marts(t: Tracker, rules: Rules) -> dict[str, DataFrame]:
     """The three marts from one shared detail plan."""
     return marts_from_detail(detail_rows(t, rules), rules)
+
+
+def sales_efficiency_by_spent_month(t: Tracker, rules: Rules) -> DataFrame:
+    """Workload mix with in-progress time assigned to the months it was spent in."""
+    sales_rows = stats_detailed(t, rules).where(F.col("team") == F.lit(rules.workload_team)).select(
+        "key", "issue_type"
+    )
+    intervals = status_transitions(t.issues, t.changelog, rules).where(
+        (F.col("to_string") == F.lit("In Progress"))
+        & F.col("status_ended").isNotNull()
+        & (F.col("status_ended") > F.col("log_created"))
+    )
+    pieces = intervals.select("key", F.explode(month_pieces("log_created", "status_ended")).alias("p")).where(
+        F.col("p.piece_end") > F.col("p.piece_start")
+    )
+    rows = pieces.join(sales_rows, "key", "inner").select(
+        F.date_format("p.month_start", "yyyy").alias("year_spent"),
+        F.date_format("p.month_start", "MM").alias("month_spent"),
+        tm.days_between("p.piece_end", "p.piece_start").alias("_days"),
+        F.inline(load_categories(F.col("issue_type"), rules)),
+    )
+    per_type = rows.groupBy("year_spent", "month_spent", "load_type").agg(
+        F.sum(F.col("_days") * F.col("weight")).alias("in_progress_days")
+    )
+    return month_shares(per_type, "year_spent", "month_spent")
