@@ -21,8 +21,10 @@ from flowmetrics.functions.time import MICROS_PER_DAY
 
 BUCKET_MICROS = MICROS_PER_DAY
 
-# Rows an entity may have before its history is cut into buckets.
+# Rows an entity may have before its history is cut into buckets; a session can
+# override it with the setting below.
 HOT_ROWS = 2_000_000
+HOT_ROWS_SETTING = "spark.flowmetrics.hotRows"
 # Hot entities are marked through a broadcast table of at most this many keys;
 # beyond it every entity takes the bucketed path.
 MAX_HOT_KEYS = 100_000
@@ -46,6 +48,8 @@ def by_heat(
     ``df`` takes the plain path unsplit.
     """
     entity = list(entity)
+    if hot_rows == HOT_ROWS:
+        hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     source = df if counted is None else counted
     hot = source.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
     hot = hot.select(*entity, F.lit(True).alias("_hot"))

@@ -77,3 +77,14 @@ def test_random_histories_agree(spark, rows):
     r_plain = rank_among_earlier(df, ["entity", "grp"], "t", bucketed=False)
     r_bucketed = rank_among_earlier(df, ["entity", "grp"], "t", bucketed=True)
     assert rows_of(r_plain.collect()) == rows_of(r_bucketed.collect())
+
+
+def test_threshold_from_session_setting(spark):
+    t = load_tracker(spark, str(data_root() / "sf0.001"))
+    plain = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES)
+    spark.conf.set("spark.flowmetrics.hotRows", "5")
+    try:
+        hot = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES)
+    finally:
+        spark.conf.unset("spark.flowmetrics.hotRows")
+    assert rows_of(plain.collect()) == rows_of(hot.collect())
