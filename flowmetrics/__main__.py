@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from flowmetrics.plans import jobs
-from flowmetrics.rules import DEFAULT_RULES
+from flowmetrics.rules import DEFAULT_RULES, Rules
 
 
 def job_names() -> list[str]:
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flowmetrics", description="Tracker delivery-metrics jobs on Spark.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("source_dir", help="folder with issues.parquet, changelog.parquet, ...")
+    parser.add_argument("--rules", help="JSON file with rule values to replace, e.g. teams or lookback_days")
     parser.add_argument("--as-of", help="reporting instant, ISO 8601 with a zone")
     parser.add_argument("--project", help="project key in scope")
     parser.add_argument("--location", help="where publishing jobs write their tables")
@@ -43,6 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if "rules" in params:
         rules = DEFAULT_RULES
+        if args.rules:
+            with open(args.rules, encoding="utf-8") as fh:
+                rules = Rules.from_mapping(json.load(fh))
         if args.as_of:
             rules = rules.with_(as_of=datetime.fromisoformat(args.as_of))
         if args.project:

@@ -108,5 +108,34 @@ class Rules:
     def team_of_component(self) -> dict[str, str]:
         return {name: team for team, names in self.teams for name in names}
 
+    @classmethod
+    def from_mapping(cls, values: dict, base: "Rules | None" = None) -> "Rules":
+        """Rules with the given fields replaced, e.g. from a JSON file.
+
+        Lists become tuples; ``teams`` may be given as {team: [components]},
+        ``tracked_statuses`` as {status: column}, ``size_points`` as
+        {points: [labels]}; ``as_of`` as an ISO 8601 string with a zone.
+        """
+        changes = {}
+        for name, value in values.items():
+            if name not in cls.__dataclass_fields__:
+                raise ValueError(f"unknown rule {name!r}")
+            if name == "as_of" and isinstance(value, str):
+                value = datetime.fromisoformat(value)
+                if value.tzinfo is None:
+                    raise ValueError("as_of must carry a time zone")
+            elif name == "teams" and isinstance(value, dict):
+                value = tuple((team, tuple(names)) for team, names in value.items())
+            elif name == "tracked_statuses" and isinstance(value, dict):
+                value = tuple(value.items())
+            elif name == "size_points" and isinstance(value, dict):
+                value = tuple((tuple(labels), int(points)) for points, labels in value.items())
+            elif name == "load_types":
+                value = tuple((t, load, float(w)) for t, load, w in value)
+            elif isinstance(value, list):
+                value = tuple(value)
+            changes[name] = value
+        return replace(base or cls(), **changes)
+
 
 DEFAULT_RULES = Rules()

@@ -14,3 +14,23 @@ def test_job_writes_its_result(spark, tmp_path):
     src = str(data_root() / "sf0.001")
     main(["stats_median", src, "--output", out, "--as-of", "2026-01-05T06:00:00+00:00"])
     assert spark.read.parquet(out).count() == jobs.stats_median(spark, src).count()
+
+
+def test_rules_from_mapping():
+    import datetime as dt
+
+    import pytest
+
+    from flowmetrics.rules import DEFAULT_RULES, Rules
+
+    r = Rules.from_mapping({
+        "as_of": "2025-01-01T00:00:00+00:00", "lookback_days": 90,
+        "teams": {"core": ["Core"], "sales": ["SMB"]}, "excluded_types": ["Epic"],
+    })
+    assert r.as_of == dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    assert r.lookback_days == 90 and r.team_of_component == {"Core": "core", "SMB": "sales"}
+    assert r.excluded_types == ("Epic",) and r.fail_keys == DEFAULT_RULES.fail_keys
+    with pytest.raises(ValueError):
+        Rules.from_mapping({"no_such_rule": 1})
+    with pytest.raises(ValueError):
+        Rules.from_mapping({"as_of": "2025-01-01T00:00:00"})
