@@ -34,3 +34,19 @@ def test_rules_from_mapping():
         Rules.from_mapping({"no_such_rule": 1})
     with pytest.raises(ValueError):
         Rules.from_mapping({"as_of": "2025-01-01T00:00:00"})
+
+
+def test_rules_file_changes_the_job(spark, tmp_path):
+    import json
+
+    from flowmetrics.rules import Rules
+
+    values = {"as_of": "2026-01-05T06:00:00+00:00", "excluded_types": ["Epic"]}
+    path = tmp_path / "rules.json"
+    path.write_text(json.dumps(values), encoding="utf-8")
+    out = str(tmp_path / "facts")
+    src = str(data_root() / "sf0.001")
+    main(["issue_facts", src, "--output", out, "--rules", str(path)])
+    expected = jobs.issue_facts(spark, src, Rules.from_mapping(values))
+    assert spark.read.parquet(out).count() == expected.count()
+    assert expected.count() >= jobs.issue_facts(spark, src).count()
