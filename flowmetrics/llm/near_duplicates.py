@@ -9,7 +9,7 @@ Jaccard similarity. Documents that agree in all values of a band meet in a bucke
 Within a bucket only edges to a centre are tried, never all pairs. The first
 centre is the member that shares most buckets, which in a group of edited copies
 is close to the original. Members that belong to different components afterwards
-are tried against more centres, twice as many in each round, until every bucket
+are tried against more centres, eight times as many in each round, until every bucket
 is either in one component or has no member left that was not compared. So a
 link is lost only if its two documents share no bucket.
 """
@@ -152,7 +152,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if not members.limit(1).count():
             return reduce(DataFrame.union, found)
         labels = keep(labels, "labels")
-        centres_per_bucket *= 2
+        centres_per_bucket *= 8
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
