@@ -3,7 +3,7 @@
 Every element of a page gets its characters per tag, lowered where much of the text
 lies in links. The element whose children have the largest sum of densities holds
 the article, or a part of it: from there the choice moves up the path towards the
-body while an element's density stays clearly above that of the whole body. Menus,
+body, to the outermost element that is at least as dense as the whole body. Menus,
 headers, footers, sidebars, adverts, forms and comments are left out by their tag,
 role, class or id, wherever they stand.
 """
@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from flowmetrics.llm.store import table
 
-#: How far above the body's density an element on the path must be to count as article.
-ABOVE_BODY = 1.2
-
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?:(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>|[^>]*>)|<[!?/][^>]*>""", re.DOTALL
 )
@@ -163,7 +160,7 @@ def main_text(page: str | None) -> str:
     chosen, step = best, best
     while step is not body and step.parent is not None and step.parent is not body:
         step = step.parent
-        if density[id(step)] >= ABOVE_BODY * density[id(body)]:
+        if density[id(step)] >= density[id(body)]:
             chosen = step
     blocks, block = [], []
     for text, left_out in [*pieces[chosen.first : chosen.last], (None, False)]:
