@@ -54,7 +54,7 @@ def split_changes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def late_arrivals(changelog: DataFrame) -> DataFrame:
     """Per UTC month of the change: items and how many arrived later than 1 h, 1 d, 7 d."""
-    items = changelog_dedup(changelog).select(
+    items = unique_items(changelog, ["created", "loaded_at"]).select(
         tm.month_label("created").alias("month"), tm.micros_between("loaded_at", "created").alias("_late")
     )
     return items.groupBy("month").agg(
@@ -124,7 +124,7 @@ def status_as_of(issues: DataFrame, changelog: DataFrame, at: datetime) -> DataF
 
 def _owned_items(issues: DataFrame, changelog: DataFrame) -> DataFrame:
     owners = issues.select(F.col("id").alias("issue_id"), "project_key")
-    return changelog_dedup(changelog).join(owners, "issue_id", "inner").withColumn(
+    return unique_items(changelog, ["issue_id", "author_key", "created"]).join(owners, "issue_id", "inner").withColumn(
         "month", tm.month_label("created")
     )
 

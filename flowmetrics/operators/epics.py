@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.labels import story_points
 from flowmetrics.rules import Rules
+from flowmetrics.session import checkpoint_root
 
 
 def epic_rollup(issues: DataFrame, rules: Rules) -> DataFrame:
@@ -47,6 +48,7 @@ def epic_roots(issues: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     first time a key repeats. Rounds stop when no walk is still moving; lineage
     is cut with ``checkpoint`` every few rounds.
     """
+    checkpoint_root(issues.sparkSession)
     targets = issues.where(F.col("epic").isNotNull()).select(F.col("epic").alias("key")).distinct()
     parents = (
         issues.join(targets, "key", "left_semi")

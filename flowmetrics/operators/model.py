@@ -209,7 +209,7 @@ def throughput_forecast(
 
     last = prev.groupBy("team", "_b").agg(
         F.max_by(F.concat(F.col("_prev"), F.array("n")), F.col("week_start")).alias("_hist")
-    ).select("team", "_b", F.slice("_hist", -history, history).alias("_hist"))
+    ).select("team", "_b", F.slice("_hist", F.greatest(F.size("_hist") - (history - 1), F.lit(1)), history).alias("_hist"))
     methods = F.coalesce(F.col("method"), F.lit("mean"))
     value = None
     for name, fn in FORECASTERS.items():

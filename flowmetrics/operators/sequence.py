@@ -38,6 +38,7 @@ def by_heat(
     apply: Callable[[DataFrame, bool], DataFrame],
     hot_rows: int = HOT_ROWS,
     counted: DataFrame | None = None,
+    scope: DataFrame | None = None,
 ) -> DataFrame:
     """``apply(part, bucketed)`` on normal and on hot entities separately, then union.
 
@@ -46,6 +47,10 @@ def by_heat(
     which defaults to ``df`` and may be any superset of its rows, such as the
     unjoined source, so the count needs no join. When there are no hot keys,
     ``df`` takes the plain path unsplit.
+
+    ``scope`` has one row per entity and is joined to ``df`` inside: after the split,
+    so that hot rows meet a broadcast of the few hot scope rows and no join gathers
+    an entity's history in one task.
     """
     entity = list(entity)
     if hot_rows == HOT_ROWS:
@@ -54,13 +59,17 @@ def by_heat(
     hot = source.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
     hot = hot.select(*entity, F.lit(True).alias("_hot"))
     n_hot = hot.count()
+    scoped = df if scope is None else df.join(scope, entity, "inner")
     if n_hot == 0:
-        return apply(df, False)
+        return apply(scoped, False)
     if n_hot > MAX_HOT_KEYS:
-        return apply(df, True)
+        return apply(scoped, True)
     marked = df.join(F.broadcast(hot), entity, "left")
-    cold = apply(marked.where(F.col("_hot").isNull()).drop("_hot"), False)
-    warm = apply(marked.where(F.col("_hot")).drop("_hot"), True)
+    cold, warm = marked.where(F.col("_hot").isNull()).drop("_hot"), marked.where(F.col("_hot")).drop("_hot")
+    if scope is not None:
+        cold = cold.join(scope, entity, "inner")
+        warm = warm.join(F.broadcast(scope.join(F.broadcast(hot), entity, "left_semi")), entity, "inner")
+    cold, warm = apply(cold, False), apply(warm, True)
     return cold.unionByName(warm)
 
 
@@ -106,7 +115,9 @@ def with_neighbours(
     part = [*entity, _B]
     w_in = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order_cols])
 
-    rows = df.withColumn(_B, _bucket(time_col, bucket_micros)).withColumn("_rn", F.row_number().over(w_in))
+    # dealt by bucket explicitly: rows already dealt by entity would satisfy the window and stay in one task
+    dealt = df.withColumn(_B, _bucket(time_col, bucket_micros)).repartition(*part)
+    rows = dealt.withColumn("_rn", F.row_number().over(w_in))
     edge_fields = list(dict.fromkeys([*order_cols, *values]))
     edge = F.struct(*[F.col(c) for c in edge_fields])
     for c in values:

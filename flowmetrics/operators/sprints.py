@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.labels import story_points
+from flowmetrics.operators.transitions import unique_items
 
 
 def sprint_issues(issues: DataFrame, components: DataFrame, sprint: str, project: str) -> DataFrame:
@@ -133,9 +134,10 @@ def _sprint_list(value: str):
     return F.filter(F.split(F.coalesce(F.col(value), F.lit("")), ", "), lambda s: s != F.lit(""))
 
 
-def sprint_scope_change(items: DataFrame, sprints: DataFrame) -> DataFrame:
-    """Issues added to or removed from each sprint after it started, from Sprint field items."""
-    sprint_items = items.where(F.col("field_id") == F.lit("Sprint")).select(
+def sprint_scope_change(changelog: DataFrame, sprints: DataFrame) -> DataFrame:
+    """Issues added to or removed from each sprint after it started, from Sprint field changes."""
+    changes = changelog.where(F.col("field_id") == F.lit("Sprint"))
+    sprint_items = unique_items(changes, ["issue_id", "created", "from_string", "to_string"]).select(
         "issue_id", "created", _sprint_list("to_string").alias("_to"), _sprint_list("from_string").alias("_from")
     )
     moves = sprint_items.select(

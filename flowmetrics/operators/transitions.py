@@ -18,19 +18,24 @@ def status_rows(changelog: DataFrame) -> DataFrame:
     return changelog.where(F.col("field_id") == F.lit(STATUS_FIELD))
 
 
-def unique_items(changelog: DataFrame) -> DataFrame:
-    """One row per change item (change_id, field_id): its first delivery.
+def unique_items(changelog: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per change item (change_id, field_id): its first delivery, in ``columns`` (default: all).
 
     Deliveries of one item normally agree on everything but loaded_at; when
     they do not, the earliest-loaded one wins. The aggregation combines
     map-side, so even a heavily repeated item never gathers in one task.
     """
-    first = F.min_by(F.struct(*[F.col(c) for c in changelog.columns]), F.col("loaded_at"))
+    first = F.min_by(F.struct(*[F.col(c) for c in columns or changelog.columns]), F.col("loaded_at"))
     return changelog.groupBy("change_id", "field_id").agg(first.alias("_item")).select("_item.*")
 
 
-def scoped_status_rows(issues: DataFrame, changelog: DataFrame, rules: Rules, *, once: bool) -> DataFrame:
-    """Status changes of in-scope issues, with the issue key.
+def scope_keys(issues: DataFrame, rules: Rules) -> DataFrame:
+    """Id and key of each in-scope issue."""
+    return in_scope(issues, rules).select(F.col("id").alias("issue_id"), "key")
+
+
+def ordered_status_rows(changelog: DataFrame, *, once: bool) -> DataFrame:
+    """Status changes of all issues with what orders them.
 
     ``once`` keeps one row per change item (its first delivery); otherwise
     repeated rows stay. ``_later_first`` orders repeats of one item so that
@@ -40,12 +45,15 @@ def scoped_status_rows(issues: DataFrame, changelog: DataFrame, rules: Rules, *,
     rows = status_rows(changelog)
     if once:
         rows = unique_items(rows)
-    rows = rows.select(
+    return rows.select(
         "issue_id", "change_id", "from_string", "to_string", "created",
         (-F.unix_micros("loaded_at")).alias("_later_first"),
     )
-    scoped = in_scope(issues, rules).select(F.col("id").alias("issue_id"), "key")
-    return rows.join(scoped, "issue_id", "inner")
+
+
+def scoped_status_rows(issues: DataFrame, changelog: DataFrame, rules: Rules, *, once: bool) -> DataFrame:
+    """Status changes of in-scope issues, with the issue key, for reports that need no order."""
+    return ordered_status_rows(changelog, once=once).join(scope_keys(issues, rules), "issue_id", "inner")
 
 
 ORDER = ["change_id", "_later_first"]
@@ -61,7 +69,7 @@ def status_transitions(
     order, NULL for the last one. Issues with more than ``hot_rows`` changes
     are ordered in day buckets so that no single task holds their history.
     """
-    rows = scoped_status_rows(issues, changelog, rules, once=False)
+    rows = ordered_status_rows(changelog, once=False)
 
     def order(part: DataFrame, bucketed: bool) -> DataFrame:
         part = with_neighbours(part, ["issue_id"], "created", ORDER, seq=None, bucketed=bucketed)
@@ -71,7 +79,9 @@ def status_transitions(
             part = part.withColumn("rank", F.lit(None).cast("int"))
         return part
 
-    rows = by_heat(rows, ["issue_id"], order, hot_rows, counted=status_rows(changelog).select("issue_id"))
+    rows = by_heat(
+        rows, ["issue_id"], order, hot_rows, counted=status_rows(changelog).select("issue_id"), scope=scope_keys(issues, rules)
+    )
     return rows.select(
         "issue_id", "key", "from_string", "to_string", F.col("created").alias("log_created"),
         "rank", F.col("next_created").alias("status_ended"),
@@ -89,7 +99,7 @@ def status_visits(
     prev_created, with ``next_status`` also next_to_string (the status the
     following change moved to).
     """
-    rows = scoped_status_rows(issues, changelog, rules, once=True)
+    rows = ordered_status_rows(changelog, once=True)
     carry = ["to_string"] if next_status else []
     rows = by_heat(
         rows, ["issue_id"],
@@ -98,6 +108,7 @@ def status_visits(
         ),
         hot_rows,
         counted=status_rows(changelog).select("issue_id"),
+        scope=scope_keys(issues, rules),
     )
     extra = [F.col("prev_created")] if preceding else []
     extra += [F.col("next_to_string")] if next_status else []

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.functions import time as tm
+from flowmetrics.operators.issues import in_scope
 from flowmetrics.plans import marts
 from flowmetrics.rules import Rules
+from flowmetrics.session import checkpoint_root
 from flowmetrics.sources import sinks
 from flowmetrics.sources.tables import Tracker
 
@@ -20,16 +22,17 @@ def affected_issues(t: Tracker, watermark: datetime) -> DataFrame:
     """Ids of issues whose stats_detailed rows may differ from a table built up to ``watermark``.
 
     Updated after the watermark, with change rows loaded after it, still open
-    (their times move with as_of), or children of an epic updated after it
-    (its name or scope may have changed).
+    (their times move with as_of), or children of an epic that was updated
+    or has new change rows (its name or scope may have changed).
     """
     w = tm.instant(watermark)
-    updated = t.issues.where(F.col("updated") > w)
+    loaded = t.changelog.where(F.col("loaded_at") > w).select(F.col("issue_id").alias("id"))
+    changed = t.issues.where(F.col("updated") > w).select("id").unionByName(loaded).distinct()
+    epics = t.issues.join(changed, "id", "left_semi").select(F.col("key").alias("epic"))
     parts = [
-        updated.select("id"),
-        t.changelog.where(F.col("loaded_at") > w).select(F.col("issue_id").alias("id")),
+        changed,
         t.issues.where(F.col("done").isNull()).select("id"),
-        t.issues.join(updated.select(F.col("key").alias("epic")), "epic", "left_semi").select("id"),
+        t.issues.join(epics, "epic", "left_semi").select("id"),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
 
@@ -40,10 +43,13 @@ def refresh_detailed(
 ) -> DataFrame:
     """Merge rewritten rows of affected issues into ``previous`` and publish the result.
 
-    Rows of affected issues are deleted and recomputed at ``rules.as_of``
-    (issues that left the scope get none); all other rows are kept. The new
-    table and the new load watermark are written to ``target``.
+    Rows of affected issues are recomputed at ``rules.as_of``. Of the other rows
+    those stay whose key belongs to an issue that is still there and in scope, so
+    moved and deleted issues lose theirs. The merged table is complete in the shared
+    checkpoint folder before ``target`` is touched, which may be where ``previous``
+    is read from. The new load watermark is written last.
     """
+    checkpoint_root(spark)
     affected = affected_issues(t, watermark).checkpoint()
     sub = replace(
         t,
@@ -53,9 +59,9 @@ def refresh_detailed(
     rewritten = marts.with_reported_type(
         marts.detail_rows(sub, rules, epics_from=t.issues), rules
     ).select(*marts.DETAIL_COLUMNS)
-    gone = t.issues.join(affected, "id", "left_semi").select("key")
-    kept = previous.select(*marts.DETAIL_COLUMNS).join(gone, "key", "left_anti")
-    merged = kept.unionByName(rewritten)
+    unchanged = in_scope(t.issues, rules).join(affected, "id", "left_anti").select("key")
+    kept = previous.select(*marts.DETAIL_COLUMNS).join(unchanged, "key", "left_semi")
+    merged = kept.unionByName(rewritten).checkpoint(eager=True)
     sinks.replace_table(merged, target, name)
     mark = t.changelog.agg(F.max("loaded_at").alias("watermark"))
     sinks.replace_table(mark, target, f"{name}_watermark")

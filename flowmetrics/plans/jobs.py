@@ -26,7 +26,7 @@ from flowmetrics.plans import incremental as inc
 from flowmetrics.plans import refresh as rf
 from flowmetrics import schemas
 from flowmetrics.rules import DEFAULT_RULES, Rules
-from flowmetrics.session import run_folder
+from flowmetrics.session import checkpoint_root, run_folder
 from flowmetrics.streaming import changelog_stream as cs
 from flowmetrics.sources import sinks
 from flowmetrics.sources.tables import load_tracker, read_calendar
@@ -173,6 +173,7 @@ def changelog_validation(
     """Writes clean and quarantined change items; returns the quarantined ones."""
     t = load_tracker(spark, source_dir)
     target = location or run_folder(spark, "changelog_validation")
+    checkpoint_root(spark)
     clean, quarantined = chg.split_changes(chg.classify_changes(t.issues, t.changelog, rules).checkpoint())
     sinks.replace_table(clean, target, "changelog_clean")
     sinks.replace_table(quarantined, target, "changelog_quarantine")
@@ -338,7 +339,7 @@ def sprint_burndown(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT
 def sprint_scope_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issues added to or removed from sprints after they started."""
     t = load_tracker(spark, source_dir)
-    return spr.sprint_scope_change(chg.changelog_dedup(t.changelog), t.sprints)
+    return spr.sprint_scope_change(t.changelog, t.sprints)
 
 
 def sprint_carryover(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -488,6 +489,7 @@ def lead_time_model(
 ) -> DataFrame:
     """Train on issues done before ``cutoff``, save the model choice and scores, write and return predictions."""
     t = load_tracker(spark, source_dir)
+    checkpoint_root(spark)
     target = location or run_folder(spark, "lead_time_model")
     predictions, best, scores = mdl.lead_time_model(t.issues, t.changelog, t.components, rules, cutoff)
     summary = spark.createDataFrame(

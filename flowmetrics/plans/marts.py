@@ -7,6 +7,8 @@ monthly workload mix of the sales team.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,9 @@ def recent_medians(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def stats_median(t: Tracker, rules: Rules) -> DataFrame:
     """Recent medians; sees issue types before the 'Fail' override."""
-    return recent_medians(detail_rows(t, rules), rules).to(schemas.STATS_MEDIAN)
+    cutoff = tm.instant(rules.as_of) - F.make_dt_interval(F.lit(rules.lookback_days))
+    recent = replace(t, issues=t.issues.where(F.col("created") >= cutoff))
+    return recent_medians(detail_rows(recent, rules, epics_from=t.issues), rules).to(schemas.STATS_MEDIAN)
 
 
 def sales_efficiency(t: Tracker, rules: Rules) -> DataFrame:

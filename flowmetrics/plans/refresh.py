@@ -31,7 +31,8 @@ def refresh_marts(
 ) -> DataFrame:
     """Compute the three marts from one read and replace each published table whole.
 
-    The shared detail rows and then all three marts are checkpointed to the
+    The shared detail rows, of which stats_detailed is a projection, and then the
+    two small marts are checkpointed to the
     shared checkpoint folder before the first table is touched, so a failure
     while computing leaves the published tables as they were, and a rerun after
     any stop rewrites all three from scratch. ``log_table`` records the rows
@@ -44,7 +45,10 @@ def refresh_marts(
     checkpoint_root(spark)
     read = source_row_counts(t, rules).checkpoint(eager=True)
     base = marts.detail_rows(t, rules).checkpoint(eager=True)
-    staged = {name: df.checkpoint(eager=True) for name, df in marts.marts_from_detail(base, rules).items()}
+    staged = {
+        name: df if name == "stats_detailed" else df.checkpoint(eager=True)
+        for name, df in marts.marts_from_detail(base, rules).items()
+    }
     written = {name: sinks.replace_table(staged[name], location, name, fmt=fmt, **options) for name in names}
     log = read.select(F.lit("read").alias("kind"), F.col("source").alias("name"), F.col("rows_read").alias("rows")).unionByName(
         spark.createDataFrame([("written", n, c) for n, c in written.items()], "kind string, name string, rows long")

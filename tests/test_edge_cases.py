@@ -5,12 +5,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from fixture import ts
 from flowmetrics import schemas
 from flowmetrics.operators import issues as iss
 from flowmetrics.operators import transitions as trn
 from flowmetrics.operators.sprints import sprint_issues
-from flowmetrics.plans import marts
+from flowmetrics.plans import jobs, marts
 from flowmetrics.rules import DEFAULT_RULES
 from flowmetrics.sources.tables import Tracker
 
@@ -92,3 +93,9 @@ def test_empty_inputs(spark):
         df = build(t, RULES)
         assert df.count() == 0
     assert marts.stats_detailed(t, RULES).schema == schemas.STATS_DETAILED
+
+
+def test_forecast_for_a_team_with_a_short_history(spark):
+    rules = DEFAULT_RULES.with_(as_of=dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc))
+    rows = jobs.throughput_forecast(spark, str(data_root() / "sf0.01"), rules).collect()
+    assert rows and all(0 < r.weeks_used < 12 and r.forecast_issues is not None for r in rows)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from compare import rows_of
 from conftest import data_root
@@ -88,3 +89,21 @@ def test_threshold_from_session_setting(spark):
     finally:
         spark.conf.unset("spark.flowmetrics.hotRows")
     assert rows_of(plain.collect()) == rows_of(hot.collect())
+
+
+def test_hot_issue_is_spread_without_broadcast_joins(spark):
+    """Even where the scope is joined by a shuffle on the issue, one issue's rows lie in several tasks."""
+    t = load_tracker(spark, str(data_root() / "sf0.01"))
+    plain = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES)
+    settings_ = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings_}
+    for k, v in settings_.items():
+        spark.conf.set(k, v)
+    try:
+        hot = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES, hot_rows=500)
+        tasks = hot.where("key = 'BC-1'").select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks > 4
+        assert rows_of(plain.collect()) == rows_of(hot.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
