@@ -42,11 +42,12 @@ def epic_rollup(issues: DataFrame, rules: Rules) -> DataFrame:
 def epic_roots(issues: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Top-level ancestor of every issue with an epic link, at any depth.
 
-    All walks advance together, one link per round, as a join of the walk
-    frontier with the links of issues that are some issue's epic (checkpointed
-    once); each walk keeps the keys it has visited, so a cycle is caught the
-    first time a key repeats. Rounds stop when no walk is still moving; lineage
-    is cut with ``checkpoint`` every few rounds.
+    The walk starts once from each distinct epic, not from each issue, and all
+    walks advance together, one link per round, as a join with the links of
+    issues that are some issue's epic (checkpointed once). Each walk keeps the
+    keys it has visited, so a cycle is caught the first time a key repeats.
+    Lineage is cut with ``checkpoint`` every few rounds. Issues take their
+    epic's outcome in one join at the end.
     """
     checkpoint_root(issues.sparkSession)
     targets = issues.where(F.col("epic").isNotNull()).select(F.col("epic").alias("key")).distinct()
@@ -55,8 +56,9 @@ def epic_roots(issues: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         .select(F.col("key").alias("_at"), F.col("epic").alias("_parent"), F.lit(True).alias("_known"))
         .checkpoint()
     )
-    walks = issues.where(F.col("epic").isNotNull()).select(
-        "key", F.col("epic").alias("_at"), F.array("key").alias("_seen"), F.lit(1).alias("depth")
+    walks = targets.select(
+        F.col("key").alias("epic"), F.col("key").alias("_at"), F.array().cast("array<string>").alias("_seen"),
+        F.lit(1).alias("depth"),
     )
     outcome = (
         F.when(F.array_contains("_seen", F.col("_at")), F.lit("cycle"))
@@ -67,9 +69,9 @@ def epic_roots(issues: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     rounds = 0
     while True:
         stepped = walks.join(parents, "_at", "left").withColumn("_stop", outcome)
-        finished = stepped.where(F.col("_stop").isNotNull()).select("key", "_at", "depth", "_stop")
+        finished = stepped.where(F.col("_stop").isNotNull()).select("epic", "_at", "depth", "_stop")
         moving = stepped.where(F.col("_stop").isNull()).select(
-            "key", F.col("_parent").alias("_at"), F.concat("_seen", F.array("_at")).alias("_seen"),
+            "epic", F.col("_parent").alias("_at"), F.concat("_seen", F.array("_at")).alias("_seen"),
             (F.col("depth") + 1).alias("depth"),
         )
         done = finished if done is None else done.unionByName(finished)
@@ -80,7 +82,7 @@ def epic_roots(issues: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         if moving.isEmpty():
             break
         walks = moving
-    return done.select(
+    return issues.select("key", "epic").join(done, "epic", "inner").select(
         "key",
         F.when(F.col("_stop") == "root", F.col("_at")).alias("root_key"),
         F.when(F.col("_stop") == "root", F.col("depth")).cast("int").alias("depth"),

@@ -343,22 +343,43 @@ def month_pieces(start: str, end: str) -> Column:
     return F.transform(months, piece)
 
 
-def status_days_by_team_month(issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
-    """Days spent in each status per team and calendar month, stays cut at month starts."""
+def stay_pieces(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
+    """Stays of in-scope issues cut at month starts: issue_id, key, status, month, days.
+
+    A stay that has not ended runs to as_of.
+    """
     visits = status_visits(issues, changelog, rules).withColumn(
         "_end", F.coalesce(F.col("left_at"), tm.instant(rules.as_of))
     ).where(F.col("_end") > F.col("entered_at"))
-    pieces = visits.select(
-        "issue_id", "status", F.explode(month_pieces("entered_at", "_end")).alias("p")
-    ).where(F.col("p.piece_end") > F.col("p.piece_start"))
+    return visits.select(
+        "issue_id", "key", "status", F.explode(month_pieces("entered_at", "_end")).alias("p")
+    ).where(F.col("p.piece_end") > F.col("p.piece_start")).select(
+        "issue_id", "key", "status", F.date_format("p.month_start", "yyyy-MM").alias("month"),
+        tm.days_between("p.piece_end", "p.piece_start").alias("days"),
+    )
+
+
+def status_days_by_team_month(issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
+    """Days spent in each status per team and calendar month, stays cut at month starts."""
     teams = issue_teams(issues, components, rules).withColumnRenamed("id", "issue_id")
-    rows = pieces.join(teams, "issue_id", "inner")
-    return rows.groupBy("team", F.date_format("p.month_start", "yyyy-MM").alias("month"), "status").agg(
-        F.sum(tm.days_between("p.piece_end", "p.piece_start")).alias("days"),
-        F.count_distinct("issue_id").alias("issues"),
+    rows = stay_pieces(issues, changelog, rules).join(teams, "issue_id", "inner")
+    return rows.groupBy("team", "month", "status").agg(
+        F.sum("days").alias("days"), F.count_distinct("issue_id").alias("issues")
     )
 
 
+def blocked_time(issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
+    """Days each in-scope issue spent blocked per team and calendar month.
+
+    Blocked is not a tracked status, so the published marts leave this time out.
+    An issue of two teams has the same days under both.
+    """
+    blocked = stay_pieces(issues, changelog, rules).where(F.col("status") == F.lit("Blocked"))
+    days = blocked.groupBy("issue_id", "key", "month").agg(F.sum("days").alias("days"))
+    teams = issue_teams(issues, components, rules).withColumnRenamed("id", "issue_id")
+    return days.join(teams, "issue_id", "inner").select("key", "team", "month", "days")
+
+
 def working_days_cycle_time(
     issues: DataFrame, changelog: DataFrame, calendar: DataFrame, rules: Rules
 ) -> DataFrame:

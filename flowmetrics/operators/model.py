@@ -5,7 +5,7 @@ what is known when an issue is created. Three candidates are fitted on the
 older 80% of the training issues and scored by mean absolute error on the
 newest 20%: the median of the (issue type, first team) group, a finer group
 median that backs off to coarser groups, and gradient-boosted trees on the log
-of the lead time. The winner is refitted on all training issues.
+of the lead time. The winner is refitted on all training issues and saved.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,14 @@ from flowmetrics.rules import Rules
 
 CATEGORICAL = ["issue_type", "priority", "team", "reporter_key", "month", "weekday"]
 COARSE = ["issue_type", "team"]
-FINE = ["issue_type", "team", "priority", "sp"]
+# Candidates that predict a group's median, with their groupings from fine to coarse.
+MEDIAN_LEVELS = {
+    "group_median": [COARSE],
+    "backoff_median": [[*COARSE, "priority", "sp"], [*COARSE, "priority"], COARSE],
+}
+# A finer group is used only with at least this many training rows.
+MIN_GROUP_ROWS = 20
+HASHED_FEATURES = 256
 
 
 def _category(name: str):
@@ -49,58 +56,72 @@ def creation_features(issues: DataFrame, components: DataFrame, rules: Rules) ->
     )
 
 
-def _group_median_model(train: DataFrame, levels: list[list[str]]) -> list[DataFrame]:
-    """Median lead time per group at each level, finest first, plus the overall median."""
-    tables = [
-        with_medians(train, cols, {f"_m{i}": F.col("lt_days")}, [F.count(F.lit(1)).alias(f"_n{i}")])
-        for i, cols in enumerate(levels)
-    ]
-    overall = with_medians(train.withColumn("_everyone", F.lit(1)), ["_everyone"], {"_all": F.col("lt_days")})
-    return tables + [overall.select("_all")]
+def _save_medians(train: DataFrame, levels: list[list[str]], folder: str) -> None:
+    """Write the median lead time per group at each level, finest first, and the overall median."""
+    for i, cols in enumerate(levels):
+        size = F.count(F.lit(1)).alias(f"_n{i}")
+        with_medians(train, cols, {f"_m{i}": F.col("lt_days")}, [size]).write.parquet(f"{folder}/level_{i}")
+    everyone = train.withColumn("_everyone", F.lit(1))
+    with_medians(everyone, ["_everyone"], {"_all": F.col("lt_days")}).select("_all").write.parquet(f"{folder}/overall")
 
 
-# Group tables of the median baselines are broadcast up to this many groups.
+# Group tables of the median candidates are broadcast up to this many groups.
 MAX_BROADCAST_GROUPS = 100_000
 
 
-def _predict_medians(rows: DataFrame, tables: list[DataFrame], levels: list[list[str]], min_rows: int) -> DataFrame:
-    out = rows
+def _predict_medians(rows: DataFrame, levels: list[list[str]], folder: str) -> DataFrame:
+    """Median of the finest group with enough training rows, else the overall median."""
+    read = rows.sparkSession.read
+    out, picks = rows, []
     for i, cols in enumerate(levels):
-        table = tables[i].checkpoint()
+        table = read.parquet(f"{folder}/level_{i}")
         if table.count() <= MAX_BROADCAST_GROUPS:
             table = F.broadcast(table)
         out = out.join(table, cols, "left")
-    overall = tables[-1].first()["_all"]
-    pick = None
-    for i in range(len(levels)):
-        cond = F.col(f"_n{i}") >= F.lit(min_rows if i < len(levels) - 1 else 1)
-        pick = F.when(cond, F.col(f"_m{i}")) if pick is None else pick.when(cond, F.col(f"_m{i}"))
-    pick = pick.otherwise(F.lit(overall))
-    return out.withColumn("prediction", F.greatest(pick, F.lit(0.0)))
+        enough = MIN_GROUP_ROWS if i < len(levels) - 1 else 1
+        picks.append(F.when(F.col(f"_n{i}") >= F.lit(enough), F.col(f"_m{i}")))
+    overall = read.parquet(f"{folder}/overall").first()
+    picks.append(F.lit(overall["_all"] if overall else 0.0))
+    return out.withColumn("prediction", F.greatest(F.coalesce(*picks), F.lit(0.0)))
+
+
+def _boosted_trees() -> Pipeline:
+    """Trees over hashed categories: the width stays fixed however many reporters there are."""
+    hashed = FeatureHasher(inputCols=[*CATEGORICAL, "sp"], outputCol="features", numFeatures=HASHED_FEATURES)
+    return Pipeline(stages=[hashed, GBTRegressor(labelCol="_log_lt", maxIter=40, maxDepth=4, seed=7)])
 
 
-def _gbt_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["sp"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="_log_lt", maxIter=40, maxDepth=4, seed=7)
-    return Pipeline(stages=[*idx, enc, vec, gbt])
+def save_candidate(name: str, train: DataFrame, folder: str) -> None:
+    """Fit candidate ``name`` on ``train`` and save it in the new folder ``folder``."""
+    if name in MEDIAN_LEVELS:
+        _save_medians(train, MEDIAN_LEVELS[name], folder)
+    else:
+        _boosted_trees().fit(train).write().save(folder)
 
 
-def _gbt_predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumn("prediction", F.greatest(F.expm1("prediction"), F.lit(0.0)))
+def predict_lead_time(name: str, folder: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of :func:`creation_features` with a ``prediction`` by the candidate saved in ``folder``."""
+    if name in MEDIAN_LEVELS:
+        return _predict_medians(rows, MEDIAN_LEVELS[name], folder)
+    predicted = PipelineModel.load(folder).transform(rows)
+    return predicted.withColumn("prediction", F.greatest(F.expm1("prediction"), F.lit(0.0)))
 
 
-def _mae(pred: DataFrame) -> float:
-    return pred.agg(F.avg(F.abs(F.col("prediction") - F.col("lt_days")))).first()[0]
+def _mean_error(predicted: DataFrame) -> float:
+    error = predicted.agg(F.avg(F.abs(F.col("prediction") - F.col("lt_days")))).first()[0]
+    return float("inf") if error is None else error
 
 
-def fit_lead_time_model(
-    issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules, cutoff: datetime,
-    min_rows: int = 20,
-):
-    """Fit the candidates, choose by validation MAE, refit; returns (name, predict function, model)."""
+def lead_time_model(
+    issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules, cutoff: datetime, folder: str
+) -> tuple[DataFrame, str, dict[str, float]]:
+    """Predicted lead time of in-scope issues created at or after ``cutoff``.
+
+    Returns the predictions, the chosen candidate's name and every candidate's
+    validation error. The chosen model is saved under ``folder/model`` and
+    the predictions come from that saved copy; the models fitted for validation
+    stay under ``folder/validation``.
+    """
     feats = creation_features(issues, components, rules)
     lt = lead_and_cycle_days(issues, changelog, rules).select("key", "lt_days")
     train = (
@@ -110,39 +131,20 @@ def fit_lead_time_model(
         .withColumn("_log_lt", F.log1p(F.greatest(F.col("lt_days"), F.lit(0.0))))
         .checkpoint()
     )
-    cut = train.withColumn("_done_us", F.unix_micros("done")).approxQuantile("_done_us", [0.8], 0.001)[0]
-    older = train.where(F.unix_micros("done") < F.lit(int(cut)))
-    newer = train.where(F.unix_micros("done") >= F.lit(int(cut)))
-
-    levels_fine = [FINE, ["issue_type", "team", "priority"], COARSE]
-
-    def group_median(tr: DataFrame):
-        tables = _group_median_model(tr, [COARSE])
-        return lambda rows: _predict_medians(rows, tables, [COARSE], 1)
-
-    def backoff_median(tr: DataFrame):
-        tables = _group_median_model(tr, levels_fine)
-        return lambda rows: _predict_medians(rows, tables, levels_fine, min_rows)
-
-    def boosted_trees(tr: DataFrame):
-        model = _gbt_pipeline().fit(tr)
-        return lambda rows: _gbt_predict(model, rows)
-
-    candidates = {"group_median": group_median, "backoff_median": backoff_median, "boosted_trees": boosted_trees}
-    scores = {name: _mae(make(older)(newer)) for name, make in candidates.items()}
-    best = min(scores, key=lambda n: scores[n])
-    predict = candidates[best](train)
-    return best, predict, scores, feats
-
-
-def lead_time_model(
-    issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules, cutoff: datetime
-) -> tuple[DataFrame, str, dict]:
-    """Predicted lead time of in-scope issues created at or after ``cutoff``."""
-    best, predict, scores, feats = fit_lead_time_model(issues, changelog, components, rules, cutoff)
+    done_at = F.unix_micros("done")
+    cut = F.lit(int(train.select(done_at.alias("_at")).approxQuantile("_at", [0.8], 0.001)[0]))
+    older, newer = train.where(done_at < cut), train.where(done_at >= cut)
+
+    scores = {}
+    for name in (*MEDIAN_LEVELS, "boosted_trees"):
+        trial = f"{folder}/validation/{name}"
+        save_candidate(name, older, trial)
+        scores[name] = _mean_error(predict_lead_time(name, trial, newer))
+    best = min(scores, key=scores.get)
+    save_candidate(best, train, f"{folder}/model")
     new = feats.where(F.col("created") >= tm.instant(cutoff))
-    predictions = predict(new).select("key", F.col("prediction").cast("double").alias("predicted_lt_days"))
-    return predictions, best, scores
+    predictions = predict_lead_time(best, f"{folder}/model", new)
+    return predictions.select("key", F.col("prediction").cast("double").alias("predicted_lt_days")), best, scores
 
 
 def _array_mean(arr: Column) -> Column:

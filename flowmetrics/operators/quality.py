@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.operators.changelog import changelog_dedup, classify_changes
+from flowmetrics.operators.changelog import quarantine_reason
+from flowmetrics.operators.transitions import STATUS_FIELD
 from flowmetrics.rules import Rules
 
 DAY = 86_400_000_000
@@ -66,6 +67,30 @@ def issue_validation(issues: DataFrame, components: DataFrame, users: DataFrame,
     return reduce(DataFrame.unionByName, [row_rules, bad_component, bad_epic, bad_assignee])
 
 
+def change_rule_counts(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
+    """Change items per broken rule, repeated deliveries and late items, from one pass over the log.
+
+    Values are carried for status changes only, the one field whose values are checked.
+    """
+    is_status = F.col("field_id") == F.lit(STATUS_FIELD)
+    values = [F.when(is_status, F.col(c)).alias(c) for c in ("from_string", "to_string")]
+    first = F.min_by(F.struct("issue_id", "created", "loaded_at", *values), F.col("loaded_at"))
+    items = changelog.groupBy("change_id", "field_id").agg(first.alias("_item"), F.count(F.lit(1)).alias("_times"))
+    owners = issues.select(F.col("id").alias("issue_id"), F.col("created").alias("_issue_created"))
+    late = (F.unix_micros("loaded_at") - F.unix_micros("created")) > DAY
+    found = F.array(
+        F.struct(quarantine_reason(rules).alias("rule"), F.lit(1).cast("long").alias("n")),
+        F.struct(F.lit("repeated").alias("rule"), (F.col("_times") - 1).alias("n")),
+        F.struct(F.lit("late").alias("rule"), late.cast("long").alias("n")),
+    )
+    return (
+        items.select("field_id", "_item.*", "_times").join(owners, "issue_id", "left")
+        .select(F.inline(found)).where(F.col("rule").isNotNull() & (F.col("n") > 0))
+        .groupBy("rule").agg(F.sum("n").alias("rows"))
+        .select(F.lit("changelog").alias("table_name"), "rule", "rows")
+    )
+
+
 def data_quality_summary(
     issues: DataFrame, changelog: DataFrame, components: DataFrame, users: DataFrame, rules: Rules
 ) -> DataFrame:
@@ -76,22 +101,5 @@ def data_quality_summary(
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("issues").alias("table_name"), "rule", "rows")
     )
-    change_rules = (
-        classify_changes(issues, changelog, rules)
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("changelog").alias("table_name"), F.col("reason").alias("rule"), "rows")
-    )
-    items = changelog_dedup(changelog)
-    repeated = (
-        changelog.agg(F.count(F.lit(1)).alias("_n"))
-        .unionByName(items.agg((-F.count(F.lit(1))).alias("_n")))
-        .agg(F.sum("_n").alias("rows"))
-        .select(F.lit("changelog").alias("table_name"), F.lit("repeated").alias("rule"), "rows")
-    )
-    late = items.agg(
-        F.count_if((F.unix_micros("loaded_at") - F.unix_micros("created")) > DAY).alias("rows")
-    ).select(F.lit("changelog").alias("table_name"), F.lit("late").alias("rule"), "rows")
-    out = reduce(DataFrame.unionByName, [issue_rules, change_rules, repeated, late])
+    out = issue_rules.unionByName(change_rule_counts(issues, changelog, rules))
     return out.where(F.col("rows") > 0)

@@ -307,3 +307,24 @@ def blocked_issues(issues, changelog, rules: Rules, blocked: str = "Blocked") ->
         "key", "assignee_key", "blocked_since", tm.days_between(now, "blocked_since", 2).alias("blocked_days"),
         F.coalesce(F.col("_times"), F.lit(0)).cast("int").alias("times_blocked"),
     )
+
+
+def lead_time_survival(issues: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
+    """Share of issues still unfinished after each number of days, per team and issue type.
+
+    The Kaplan-Meier estimate: an open issue counts as at risk up to its age at
+    as_of and never as finished, so young open issues do not pass for quick
+    ones. The windows run over one row per age in days, not over issues.
+    """
+    end = F.coalesce(F.col("done"), tm.instant(rules.as_of))
+    age = F.greatest(F.floor(tm.micros_between(end, "created") / F.lit(tm.MICROS_PER_DAY)), F.lit(0)).cast("int")
+    aged = in_scope(issues, rules).select("id", "issue_type", age.alias("day"), F.col("done").isNotNull().alias("_done"))
+    per_day = aged.join(issue_teams(issues, components, rules), "id", "inner").groupBy("team", "issue_type", "day").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_done").alias("finished")
+    )
+    group = Window.partitionBy("team", "issue_type").orderBy("day")
+    at_risk = F.sum("_n").over(Window.partitionBy("team", "issue_type")) - F.sum("_n").over(group) + F.col("_n")
+    survived = F.product(1 - F.col("finished") / F.col("at_risk")).over(group)
+    return per_day.withColumn("at_risk", at_risk).withColumn("unfinished_share", survived).where(
+        F.col("finished") > 0
+    ).select("team", "issue_type", "day", "at_risk", "finished", "unfinished_share")

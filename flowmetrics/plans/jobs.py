@@ -7,10 +7,11 @@ checkpoint folder unless a location is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import uuid
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame, SparkSession
+
 from flowmetrics.operators import changelog as chg
 from flowmetrics.operators import epics as epc
 from flowmetrics.operators import flow as flw
@@ -487,14 +488,15 @@ def lead_time_model(
     spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, cutoff: datetime = MODEL_CUTOFF,
     location: str | None = None,
 ) -> DataFrame:
-    """Train on issues done before ``cutoff``, save the model choice and scores, write and return predictions."""
+    """Train on issues done before ``cutoff``, save the model and the candidates' scores, write and return predictions."""
     t = load_tracker(spark, source_dir)
     checkpoint_root(spark)
     target = location or run_folder(spark, "lead_time_model")
-    predictions, best, scores = mdl.lead_time_model(t.issues, t.changelog, t.components, rules, cutoff)
+    saved = f"{target}/lead_time_model/{uuid.uuid4().hex}"
+    predictions, best, scores = mdl.lead_time_model(t.issues, t.changelog, t.components, rules, cutoff, saved)
     summary = spark.createDataFrame(
-        [(name, float(score), name == best) for name, score in scores.items()],
-        "candidate string, validation_mae double, chosen boolean",
+        [(name, float(score), name == best, f"{saved}/model" if name == best else None) for name, score in scores.items()],
+        "candidate string, validation_mae double, chosen boolean, saved_in string",
     )
     sinks.replace_table(summary, target, "lead_time_model_candidates")
     sinks.replace_table(predictions, target, "lead_time_predictions")
@@ -523,3 +525,15 @@ def working_days_time_in_status(spark: SparkSession, source_dir: str, rules: Rul
     """Working days each in-scope issue spent in each tracked status."""
     t = load_tracker(spark, source_dir)
     return flw.working_days_time_in_status(t.issues, t.changelog, t.calendar, rules)
+
+
+def blocked_time(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Days each in-scope issue spent blocked, per team and calendar month."""
+    t = load_tracker(spark, source_dir)
+    return flw.blocked_time(t.issues, t.changelog, t.components, rules)
+
+
+def lead_time_survival(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Share of issues still unfinished after each number of days."""
+    t = load_tracker(spark, source_dir)
+    return rep.lead_time_survival(t.issues, t.components, rules)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowmetrics import schemas
 from flowmetrics.functions import labels as lab
 from flowmetrics.functions import time as tm
-from flowmetrics.operators.issues import issue_facts
+from flowmetrics.operators.issues import in_scope, issue_facts
 from flowmetrics.operators.flow import month_pieces
 from flowmetrics.operators.stats import exact_medians
 from flowmetrics.operators.transitions import issue_flow, status_transitions
@@ -90,9 +90,19 @@ def stats_median(t: Tracker, rules: Rules) -> DataFrame:
     return recent_medians(detail_rows(recent, rules, epics_from=t.issues), rules).to(schemas.STATS_MEDIAN)
 
 
+def workload_components(t: Tracker, rules: Rules) -> DataFrame:
+    """(id, component) for each component of an issue that belongs to the workload team."""
+    own = t.components.where(lab.team_of(F.col("name"), rules) == F.lit(rules.workload_team))
+    named = own.select(F.col("id").alias("_component_id"), F.col("name").alias("component"))
+    pairs = t.issues.select("id", F.explode("components").alias("_component_id"))
+    return pairs.join(named, "_component_id", "inner").select("id", "component")
+
+
 def sales_efficiency(t: Tracker, rules: Rules) -> DataFrame:
     """Monthly in-progress days of the workload team by load type and creation month."""
-    detailed = stats_detailed(t, rules).where(F.col("team") == F.lit(rules.workload_team))
+    own = replace(t, issues=t.issues.join(workload_components(t, rules), "id", "left_semi"))
+    rows = with_reported_type(detail_rows(own, rules, epics_from=t.issues), rules)
+    detailed = rows.where(F.col("team") == F.lit(rules.workload_team))
     return workload_mix(detailed, rules, "year_created", "month_created", "in_progress_days").to(
         schemas.SALES_EFFICIENCY
     )
@@ -120,10 +130,10 @@ def all_marts(t: Tracker, rules: Rules) -> dict[str, DataFrame]:
 
 def sales_efficiency_by_spent_month(t: Tracker, rules: Rules) -> DataFrame:
     """Workload mix with in-progress time assigned to the months it was spent in."""
-    sales_rows = stats_detailed(t, rules).where(F.col("team") == F.lit(rules.workload_team)).select(
-        "key", "issue_type"
-    )
-    intervals = status_transitions(t.issues, t.changelog, rules).where(
+    named = workload_components(t, rules).distinct()
+    sales_rows = with_reported_type(in_scope(t.issues, rules).join(named, "id", "inner"), rules).select("key", "issue_type")
+    own = t.issues.join(named, "id", "left_semi")
+    intervals = status_transitions(own, t.changelog, rules, ranked=False).where(
         (F.col("to_string") == F.lit("In Progress"))
         & F.col("status_ended").isNotNull()
         & (F.col("status_ended") > F.col("log_created"))

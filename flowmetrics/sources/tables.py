@@ -33,18 +33,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, name: str, **options) -> DataFrame:
+def read_jdbc(spark: SparkSession, name: str, **options) -> DataFrame:
     """One source table from a database, conformed to the declared schema.
 
-    Pass ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` in
-    ``options`` to read in parallel slices, and ``query`` instead of ``table``
-    to push a filter into the database.
+    ``options`` are Spark's JDBC options: ``url``, ``dbtable`` or ``query`` (to
+    push a filter into the database; it wins over ``dbtable``), and
+    ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` to
+    read in parallel slices.
     """
-    reader = spark.read.format("jdbc").option("url", url).options(**options)
-    if "query" not in options:
-        reader = reader.option("dbtable", table)
+    if "query" in options:
+        options.pop("dbtable", None)
     use_utc(spark)
-    return conform(reader.load(), name)
+    return conform(spark.read.format("jdbc").options(**options).load(), name)
 
 
 def read_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,38 +67,38 @@ class Tracker:
 def load_tracker(spark: SparkSession, source_dir: str) -> Tracker:
     """All tracker sources under ``source_dir``; sets the session to UTC."""
     use_utc(spark)
-    return Tracker(
-        issues=read_table(spark, source_dir, "issues"),
-        changelog=read_table(spark, source_dir, "changelog"),
-        users=read_table(spark, source_dir, "tracker_users"),
-        components=read_table(spark, source_dir, "components"),
-        sprints=read_table(spark, source_dir, "sprints"),
-        calendar=read_table(spark, source_dir, "calendar"),
-    )
+    return _tracker_from(lambda name: read_table(spark, source_dir, name))
+
+
+TRACKER_TABLES = ("issues", "changelog", "tracker_users", "components", "sprints", "calendar")
 
 
 def _tracker_from(read) -> Tracker:
-    return Tracker(
-        issues=read("issues"),
-        changelog=read("changelog"),
-        users=read("tracker_users"),
-        components=read("components"),
-        sprints=read("sprints"),
-        calendar=read("calendar"),
-    )
-
-
-def load_tracker_jdbc(
-    spark: SparkSession, url: str, tables: dict[str, str] | None = None, **options
-) -> Tracker:
-    """The tracker sources from a database; ``tables`` maps source names to table names.
-
-    Connection options (driver, user, password, fetchsize, partitioned-read
-    bounds) are passed through to every read.
+    return Tracker(*[read(name) for name in TRACKER_TABLES])
+
+
+def jdbc_options(url: str, per_table: dict[str, dict] | None = None, **options) -> dict[str, dict]:
+    """Reader options of every source table: the shared ones, overridden by the table's own.
+
+    A table read in parallel slices names its own ``partitionColumn`` and
+    bounds, and one kept in another database its own ``url``.
     """
-    names = tables or {}
-    use_utc(spark)
-    return _tracker_from(lambda n: read_jdbc(spark, url, names.get(n, n), n, **options))
+    own = per_table or {}
+    unknown = set(own) - set(TRACKER_TABLES)
+    if unknown:
+        raise ValueError(f"not tracker tables: {sorted(unknown)}")
+    return {name: {"url": url, "dbtable": name, **options, **own.get(name, {})} for name in TRACKER_TABLES}
+
+
+def load_tracker_jdbc(spark: SparkSession, url: str, per_table: dict[str, dict] | None = None, **options) -> Tracker:
+    """The tracker sources from one or more databases.
+
+    ``options`` (driver, user, password, fetchsize) apply to every table;
+    ``per_table`` maps a source name to options of its own, such as ``dbtable``
+    or ``query``, ``url``, and the bounds of a partitioned read.
+    """
+    reads = jdbc_options(url, per_table, **options)
+    return _tracker_from(lambda name: read_jdbc(spark, name, **reads[name]))
 
 
 def load_tracker_catalog(spark: SparkSession, database: str) -> Tracker:

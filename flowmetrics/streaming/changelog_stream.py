@@ -7,6 +7,10 @@ order) and processes each micro-batch with ``foreachBatch``:
 * batch rows land in a raw table partitioned by the batch id, written with
   dynamic partition overwrite, so a batch replayed after a failure replaces its
   own partition instead of adding rows twice;
+* landed rows are also partitioned by the month of the change, or by blocks of
+  issue ids where whole issues are recomputed, and a batch reads only the
+  partitions it touches: recent changes fall into recent months and issues, so
+  the work per batch does not grow with the age of the log;
 * results of a batch are computed from the landed history of the keys the
   batch touched and appended under the batch id as well;
 * the current result is the newest version of each key.
@@ -17,16 +21,28 @@ not yet committed and ends with the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowmetrics import schemas
-from flowmetrics.operators.transitions import STATUS_FIELD, status_rows, time_in_status, unique_items
+from flowmetrics.functions.time import month_label
+from flowmetrics.operators.transitions import status_rows, time_in_status, unique_items
 from flowmetrics.rules import Rules
 
 EPOCH = "_epoch"
+PART = "_part"
+# Issue ids per partition of the landed status changes.
+ISSUES_PER_PART = 100_000
+
+
+def _change_month() -> Column:
+    return month_label("created")
+
+
+def _issue_block() -> Column:
+    return F.floor(F.col("issue_id") / F.lit(ISSUES_PER_PART)).cast("string")
 
 
 def read_changelog_stream(
@@ -41,21 +57,30 @@ def read_changelog_stream(
     )
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+def _write_epoch(df: DataFrame, path: str, epoch: int, part: Column | None = None) -> None:
+    """Write a batch's rows under its id, replacing what an earlier attempt of the batch left."""
+    parts = [] if part is None else [PART]
     (
-        df.withColumn(EPOCH, F.lit(epoch).cast("long"))
+        (df if part is None else df.withColumn(PART, part))
+        .withColumn(EPOCH, F.lit(epoch).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
+        .partitionBy(*parts, EPOCH)
         .parquet(path)
     )
 
 
+def _landed(batch: DataFrame, path: str, part: Column) -> DataFrame:
+    """Landed rows in the partitions that ``batch`` touches, with their partition and batch id."""
+    touched = [r[0] for r in batch.select(part).distinct().collect()]
+    return batch.sparkSession.read.schema(HISTORY).parquet(path).where(F.col(PART).isin(touched))
+
+
 def _with_epoch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
 
 
-HISTORY = _with_epoch(schemas.CHANGELOG)
+HISTORY = _with_epoch(T.StructType([*schemas.CHANGELOG.fields, T.StructField(PART, T.StringType())]))
 ENTRIES = _with_epoch(
     T.StructType([
         T.StructField("day", T.DateType()), T.StructField("to_string", T.StringType()),
@@ -73,7 +98,8 @@ def time_in_status_schema(rules: Rules) -> T.StructType:
 
 def _ensure(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an epoch-partitioned table empty if it does not exist; appending no rows changes nothing."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(EPOCH).parquet(path)
+    parts = [c for c in (PART, EPOCH) if c in schema.names]
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -105,10 +131,9 @@ def ingest_changelog(spark: SparkSession, stream: DataFrame, history: str, check
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        existing = spark.read.schema(HISTORY).parquet(history)
-        older = existing.where(F.col(EPOCH) != F.lit(epoch)).select("change_id", "field_id")
+        older = _landed(batch, history, _change_month()).where(F.col(EPOCH) != F.lit(epoch)).select("change_id", "field_id")
         firsts = unique_items(batch).join(older, ["change_id", "field_id"], "left_anti")
-        _write_epoch(firsts, history, epoch)
+        _write_epoch(firsts, history, epoch, _change_month())
 
     _ensure(spark, history, HISTORY)
     return _run(stream, handle, checkpoint)
@@ -133,9 +158,10 @@ def maintain_time_in_status(
     raw, result = f"{work}/raw", f"{work}/time_in_status"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(status_rows(batch), raw, epoch)
-        touched = status_rows(batch).select("issue_id").distinct()
-        landed = spark.read.schema(HISTORY).parquet(raw).drop(EPOCH).join(touched, "issue_id", "left_semi")
+        rows = status_rows(batch)
+        _write_epoch(rows, raw, epoch, _issue_block())
+        touched = rows.select("issue_id").distinct()
+        landed = _landed(rows, raw, _issue_block()).drop(PART, EPOCH).join(touched, "issue_id", "left_semi")
         _write_epoch(time_in_status(issues, landed, rules), result, epoch)
 
     _ensure(spark, raw, HISTORY)
@@ -161,10 +187,10 @@ def maintain_daily_entries(spark: SparkSession, stream: DataFrame, work: str, ch
     raw, result = f"{work}/raw", f"{work}/daily_entries"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(F.col("field_id") == F.lit(STATUS_FIELD))
-        _write_epoch(rows, raw, epoch)
+        rows = status_rows(batch)
+        _write_epoch(rows, raw, epoch, _change_month())
         touched = rows.select(F.to_date("created").alias("_day"), F.col("to_string").alias("_to")).distinct()
-        items = unique_items(spark.read.schema(HISTORY).parquet(raw).drop(EPOCH))
+        items = unique_items(_landed(rows, raw, _change_month()).drop(PART, EPOCH))
         cond = (F.to_date("created") == F.col("_day")) & F.col("to_string").eqNullSafe(F.col("_to"))
         affected = items.join(touched, cond, "left_semi")
         _write_epoch(daily_entries(affected), result, epoch)

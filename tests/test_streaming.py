@@ -88,3 +88,33 @@ def test_streams_without_status_rows(spark, tmp_path):
     cs.maintain_time_in_status(spark, cs.read_changelog_stream(spark, f"{landing}/*"), fx.issues, RULES,
                                f"{work}/t", f"{work}/t/cp")
     assert cs.current_time_in_status(spark, f"{work}/t", RULES).count() == 0
+
+
+def test_batch_repeated_after_a_stop_before_its_commit(spark, tmp_path):
+    """Without its commit record a written batch runs again and must not add rows."""
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    for i, rows in enumerate(BATCHES):
+        _land(spark, landing, rows, i)
+
+    def run():
+        cs.ingest_changelog(spark, cs.read_changelog_stream(spark, f"{landing}/*"), f"{work}/history", f"{work}/cp")
+        cs.maintain_daily_entries(spark, cs.read_changelog_stream(spark, f"{landing}/*"), str(work), f"{work}/cp2")
+        tables = cs.read_history(spark, f"{work}/history"), cs.current_daily_entries(spark, str(work))
+        return [rows_of(table.collect()) for table in tables]
+
+    want = run()
+    for cp in ("cp", "cp2"):
+        last = max((work / cp / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    assert run() == want
+
+
+def test_batch_reads_only_the_months_it_touches(spark, tmp_path):
+    history = str(tmp_path / "history")
+    old = [(1, 1, "u1", "status", "Backlog", "To Do", dt.datetime(2023, 1, 5, tzinfo=UTC), t(1))]
+    for epoch, rows in enumerate([old, BATCHES[0]]):
+        cs._write_epoch(spark.createDataFrame(rows, schemas.CHANGELOG), history, epoch, cs._change_month())
+    landed = cs._landed(spark.createDataFrame(BATCHES[1], schemas.CHANGELOG), history, cs._change_month())
+    assert landed.count() == len(BATCHES[0])
+    assert "_part" in landed._jdf.queryExecution().executedPlan().toString().split("PartitionFilters:")[1].split("]")[0]
