@@ -26,6 +26,11 @@ from flowmetrics.llm import words
 from flowmetrics.llm.packing import by_range, groups, record, runs
 from flowmetrics.llm.store import keep, shuffle_partitions, table
 
+# One hash range is compared in memory at once: the hashes of about this much text.
+RANGE_BYTES = 64 << 20
+# Ranges of a small corpus, so that its comparison still runs in parallel.
+LEAST_RANGES = 24
+
 _INDEX, _PROBE, _BOTH, _SETTLED = range(4)
 _PACKED = "part int, kind int, origin long, docs binary, counts binary, hashes binary"
 _FOUND = "doc_id long, hashes binary"
@@ -92,6 +97,12 @@ def _found(packed: DataFrame, width: type) -> DataFrame:
     return matches.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
 
 
+def _ranges(texts: DataFrame) -> int:
+    """Number of hash ranges: it follows the size of the texts, not the session's partitions."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_RANGES, -(-size // RANGE_BYTES))
+
+
 def _ids(batch: pa.RecordBatch, at: int, found: words.Words) -> np.ndarray:
     """Document of each word of a block that starts at row ``at``."""
     return np.repeat(batch.column(0).slice(at, len(found.first) - 1).to_numpy(), np.diff(found.first))
@@ -170,8 +181,8 @@ def without_repeats(docs: DataFrame, *, span: int = 35) -> DataFrame:
     compared like others under the id -1, which must not be taken. Rows repeated
     under one doc_id count as further copies. Other columns of ``docs`` are ignored.
     """
-    block, parts = (span + 1) // 2, 4 * shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text")
+    block, parts = (span + 1) // 2, _ranges(texts)
     anchors = keep(_found(texts.mapInArrow(lambda b: _anchors(b, block, parts), _PACKED), np.uint32), "anchor-hits")
     windows = texts.join(anchors, "doc_id").mapInArrow(lambda b: _extensions(b, block, span, parts), _PACKED)
     repeats = keep(_found(windows, np.uint64), "repeats")
