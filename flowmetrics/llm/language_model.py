@@ -1,18 +1,15 @@
 """Scores texts with an n-gram model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs come from the whole training text. The filter does
-not store them: an n-gram of count c enters once for each level 1, 2, ... up to
-1 + log(c), and a lookup probes level after level until one is missing. A wrong
-answer is rare and costs one level at most in most cases.
-
-The filter is broadcast, so its size has a bound: it holds n-grams with at least
-``LEAST_SHARE`` of all training tokens, of which there can be 1 / LEAST_SHARE per
-order. Words below that share one probability. In corpora of fewer than
-1 / LEAST_SHARE tokens every n-gram is in the filter.
-
-Exact word counts, which a plain add-one score needs, are too many to broadcast.
-Words with at least ``COMMON_SHARE`` of all tokens, 1 / COMMON_SHARE at most, are
-sent to every task; the others are looked up where their hash range lies.
+Counts of words and word pairs come from the whole training text. Words keep exact
+counts. The pairs, which are many more, lie in a filter that does not store them: a
+pair of count c enters once for each level 1, 2, ... up to 1 + log(c), and a lookup
+probes level after level until one is missing. A wrong answer is rare and costs one
+level at most in most cases.
+
+The model grows with the training text, so no task holds all of it. It is split by
+hash range, and each part of the filter is as large as its range needs. Texts are
+scored in groups: a group asks every range once for the distinct words and pairs it
+has there, and the answers meet the group's texts again.
 """
 
 from __future__ import annotations
@@ -30,69 +27,70 @@ from flowmetrics.llm import words
 from flowmetrics.llm.packing import by_range, groups, record, runs
 from flowmetrics.llm.store import keep, shuffle_partitions, table
 
-LEAST_SHARE = 2.0**-26
-COMMON_SHARE = 1e-4
+#: Texts that share their lookups; larger groups repeat fewer n-grams.
+GROUP_BYTES = 1 << 23
 #: Counts on one level differ by less than this factor.
 LEVEL_BASE = 1.5
 PROBES = 6
-BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 11
 
 _END = np.array([0x9E3779B97F4A7C15], np.uint64)
-_COUNTS = "part int, kind int, origin long, who binary, times binary, hashes binary"
-_MERGED = "part int, hashes binary, counts binary, types long, tokens long, once long"
-_LISTED = "listed long, listed_tokens long, entries long, mass double"
-_WORDS, _TEXTS, _LOOKUPS = range(3)
-_SCORED = "part int, kind int, origin long, who binary, times binary, hashes binary"
+_WORDS, _PAIRS, _TEXTS = range(3)
+#: Low bits of the hashes that are not sent. 46 bits tell pairs apart far better than the filter does.
+_UNSENT = {_WORDS: 0, _PAIRS: 18}
+_COUNTS = "part int, kind int, grams binary, counts binary"
+_MODEL = "part int, kind int, grams binary, counts binary, types long, tokens long, once long"
+_ASKED = "part int, kind int, origin long, grams binary, counts binary"
+_ANSWERS = "origin long, kind int, part int, data binary"
 _RESULT = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-_REPLIES = "origin long, kind int, who binary, sums binary, known binary"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and one end mark, and where each text begins."""
-    found = words.split(texts, lower=True)
-    first = found.first + np.arange(len(found.first))
-    hashes = np.empty(first[-1], np.uint64)
-    ends = np.zeros(len(hashes), bool)
-    ends[first[1:] - 1] = True
-    hashes[ends], hashes[~ends] = _END, found.hash
-    return hashes, first
+    every, starts = [], [np.zeros(1, np.int64)]
+    for _, block in words.blocks(texts):
+        found = words.split(block, lower=True)
+        first = found.first + np.arange(len(found.first))
+        hashes = np.empty(first[-1], np.uint64)
+        ends = np.zeros(len(hashes), bool)
+        ends[first[1:] - 1] = True
+        hashes[ends], hashes[~ends] = _END, found.hash
+        every.append(hashes)
+        starts.append(starts[-1][-1] + first[1:])
+    return np.concatenate(every), np.concatenate(starts)
 
 
 def _pairs(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; a text's first token follows the end mark."""
     before = np.roll(hashes, 1)
     before[first[:-1]] = _END
-    return words.mix(hashes + words.mix(before))
+    return words.mix(hashes + words.mix(before)) >> np.uint64(_UNSENT[_PAIRS]) << np.uint64(_UNSENT[_PAIRS])
 
 
-def _count(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, texts in words.blocks(batch.column(0)):
-            hashes, first = _tokens(texts)
-            grams, counts = np.unique(hashes if order == 1 else _pairs(hashes, first), return_counts=True)
-            rows = [
-                (part, 0, 0, b"", counts[own].astype(np.int64).tobytes(), grams[own].tobytes()) for part, own in by_range(grams, parts)
-            ]
-            yield record(rows, _COUNTS)
+def _pack(hashes: np.ndarray, kind: int) -> bytes:
+    """Sorted hashes as the first one and the steps between them, in as few bytes as the largest step takes."""
+    hashes = hashes >> np.uint64(_UNSENT[kind])
+    steps = np.diff(hashes)
+    width = (int(steps.max(initial=0)).bit_length() + 7) // 8
+    return bytes([width]) + hashes[:1].tobytes() + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def _merge(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Total counts per hash range; n-grams below ``least`` count in the totals only."""
-    for part, group in groups(batches):
-        hashes = np.concatenate([np.frombuffer(r[5], np.uint64) for r in group])
-        order = np.argsort(hashes, kind="stable")
-        counts = np.concatenate([np.frombuffer(r[4], np.int64) for r in group])[order]
-        edges = runs(hashes[order])
-        hashes, counts = hashes[order][edges], np.add.reduceat(counts, edges)
-        totals = len(counts), int(counts.sum()), int((counts == 1).sum())
-        kept = counts >= least
-        yield record([(part, hashes[kept].tobytes(), counts[kept].tobytes(), *totals)], _MERGED)
+def _unpack(data: bytes, kind: int) -> np.ndarray:
+    width = data[0]
+    steps = np.zeros(((len(data) - 9) // width if width else 0, 8), np.uint8)
+    steps[:, :width] = np.frombuffer(data, np.uint8, offset=9).reshape(len(steps), width)
+    hashes = np.cumsum(np.append(np.frombuffer(data, np.uint64, 1, 1), steps.view(np.uint64).ravel()), dtype=np.uint64)
+    return hashes << np.uint64(_UNSENT[kind])
 
 
-def _ngram_counts(texts: DataFrame, order: int, least: float, parts: int) -> DataFrame:
-    counted = texts.mapInArrow(lambda b: _count(b, order, parts), _COUNTS)
-    dealt = counted.repartition(shuffle_partitions(texts.sparkSession), "part").sortWithinPartitions("part")
-    return keep(dealt.mapInArrow(lambda b: _merge(b, least), _MERGED), f"{order}-gram-counts")
+def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in words.blocks(batch.column(0), GROUP_BYTES):
+            hashes, first = _tokens(texts)
+            for kind, found in ((_WORDS, hashes), (_PAIRS, _pairs(hashes, first))):
+                grams, counts = np.unique(found, return_counts=True)
+                counts = counts.astype(np.uint32)
+                yield record([(part, kind, _pack(grams[own], kind), counts[own].tobytes()) for part, own in by_range(grams, parts)], _COUNTS)
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -104,171 +102,116 @@ def level_counts(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, np.ceil(LEVEL_BASE ** (level - 1.0) - 1e-9), 0.0)
 
 
-def _places(hashes: np.ndarray, level: np.ndarray | int, bits: int) -> Iterator[np.ndarray]:
+def _places(hashes: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
     """Bit positions of n-grams on a level, one array per probe."""
-    key = words.mix(hashes + np.uint64(0x632BE59BD9B4E019) * np.asarray(level, np.uint64))
+    key = words.mix(hashes + np.uint64(0x632BE59BD9B4E019 * level % 2**64))
     step = words.mix(key) | np.uint64(1)
     for probe in range(PROBES):
         yield ((key + np.uint64(probe) * step) >> np.uint64(20)) % np.uint64(bits)
 
 
-def _listed(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """What the n-grams that the filter will hold add up to."""
-    for _, group in groups(batches):
-        for row in group:
-            counts = np.frombuffer(row[2], np.int64)
-            counts = counts[counts >= least]
-            level = levels(counts)
-            yield record([(len(counts), int(counts.sum()), int(level.sum()), float(level_counts(level).sum()))], _LISTED)
-
-
-def _segments(batches: Iterator[pa.RecordBatch], bits: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Bits that the n-grams of each hash range set in that range's own part of the filter."""
+def count_filter(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """A filter that holds every one of ``hashes`` on all levels up to that of its count."""
+    top = levels(counts)
+    held = np.zeros(64 + 8 * math.ceil(BITS_PER_ENTRY * int(top.sum()) / 8), bool)
+    for level in range(1, top.max(initial=0) + 1):
+        for at in _places(hashes[top >= level], level, len(held)):
+            held[at] = True
+    return np.packbits(held, bitorder="little").tobytes()
+
+
+def filtered_levels(data: bytes, hashes: np.ndarray) -> np.ndarray:
+    """The level of each n-gram in a filter; 0 for those it does not hold."""
+    held = np.frombuffer(data, np.uint8)
+    level, present, step = np.zeros(len(hashes), np.uint8), np.arange(len(hashes)), 1
+    while len(present):
+        found = np.ones(len(present), bool)
+        for at in _places(hashes[present], step, 8 * len(held)):
+            found &= (held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        present = present[found]
+        level[present] = step
+        step += 1
+    return level
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model's part of each hash range: a table of words and a filter of pairs."""
     for part, group in groups(batches):
-        segment = np.zeros(bits, bool)
-        for row in group:
-            hashes, counts = np.frombuffer(row[1], np.uint64), np.frombuffer(row[2], np.int64)
-            hashes, top = hashes[counts >= least], levels(counts[counts >= least])
-            for level in range(1, top.max(initial=0) + 1):
-                for at in _places(hashes[top >= level], level, bits):
-                    segment[at] = True
-        yield record([(part, np.packbits(segment, bitorder="little").tobytes())], "part int, bits binary")
-
-
-class CountFilter:
-    """Approximate n-gram counts from repeated membership probes."""
-
-    def __init__(self, data: bytes, parts: int, bits: int):
-        self.data, self.parts, self.bits = np.frombuffer(data, np.uint8), parts, bits
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        base = ((hashes >> np.uint64(40)) * np.uint64(self.parts) >> np.uint64(24)) * np.uint64(self.bits)
-        level, present = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-        while len(present):
-            found = np.ones(len(present), bool)
-            for place in _places(hashes[present], level[present] + 1, self.bits):
-                at = base[present] + place
-                found &= (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            present = present[found]
-            level[present] += 1
-        return level_counts(level)
-
-
-class NgramModel:
-    """Word probabilities from quantised counts of words and word pairs.
-
-    p(w | v) = s * c(v w) / c(v) + (1 - s) * p(w), where s is the share of pairs
-    seen more than once (Good and Turing's estimate that the next pair is a known
-    one). Numerators round down and denominators up, so sums stay below 1. Words
-    outside the filter share the mass of unlisted and unseen words evenly.
-    """
-
-    def __init__(self, counts: CountFilter, word: dict, pair: dict):
-        self.filter = counts
-        unlisted, types = word["tokens"] - word["listed_tokens"], word["types"] - word["listed"]
-        rest = (unlisted + word["once"] + 1) / (word["tokens"] + word["once"] + 1)
-        self.listed = (1 - rest) / max(word["mass"], 1.0)
-        self.other = rest / (types + word["once"] + 1)
-        self.seen = max(0.0, 1 - pair["once"] / max(pair["tokens"], 1))
-
-    def log_probabilities(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 p of each token of texts that ``_tokens`` split."""
-        grams, of_word = np.unique(hashes, return_inverse=True)
-        counts = self.filter.counts(grams)
-        word = np.where(counts > 0, counts * self.listed, self.other)[of_word]
-        before = np.roll(counts[of_word], 1)
-        before[first[:-1]] = self.filter.counts(_END)[0]
-        grams, of_pair = np.unique(_pairs(hashes, first), return_inverse=True)
-        pair = self.filter.counts(grams)[of_pair]
-        seen = np.where(before > 0, self.seen, 0.0)
-        return np.log10(seen * np.minimum(pair / np.maximum(before * LEVEL_BASE, 1), 1) + (1 - seen) * word)
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: NgramModel, common: tuple[np.ndarray, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
-    """Per block of texts one row with their scores, and lookups of words that are not common."""
-    origin = TaskContext.get().partitionId() << 32
-    common_hashes, common_counts = common
+        for kind in (_WORDS, _PAIRS):
+            own = [r for r in group if r[1] == kind]
+            if own:
+                hashes = np.concatenate([_unpack(r[2], kind) for r in own])
+                order = np.argsort(hashes, kind="stable")
+                hashes, counts = hashes[order], np.concatenate([np.frombuffer(r[3], np.uint32) for r in own]).astype(np.int64)[order]
+                edges = runs(hashes)
+                hashes, counts = hashes[edges], np.add.reduceat(counts, edges)
+                held = (_pack(hashes, kind), counts.tobytes()) if kind == _WORDS else (count_filter(hashes, counts), b"")
+                yield record([(part, kind, *held, len(counts), int(counts.sum()), int((counts == 1).sum()))], _MODEL)
+
+
+def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Per group of texts the texts themselves, and its distinct words and pairs for each hash range."""
+    task, n = TaskContext.get().partitionId(), 0
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
     for batch in batches:
-        for at, texts in words.blocks(batch.column(1)):
+        for at, texts in words.blocks(batch.column(1), GROUP_BYTES):
+            own = pa.record_batch([batch.column(0).slice(at, len(texts)), texts], ["doc_id", "text"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema, options=options) as stream:
+                stream.write_batch(own)
+            origin = (task << 32) + n
+            rows = [((task + n) % parts, _TEXTS, origin, sink.getvalue().to_pybytes(), b"")]
             hashes, first = _tokens(texts)
-            log_p = np.add.reduceat(model.log_probabilities(hashes, first), first[:-1])
-            text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
-            place = np.minimum(np.searchsorted(common_hashes, hashes), len(common_hashes) - 1)
-            known = common_hashes[place] == hashes
-            plain = np.bincount(text[known], np.log10(common_counts[place[known]] + 1.0), len(texts))
-            ids = batch.column(0).slice(at, len(texts)).fill_null(-1).to_numpy(zero_copy_only=False)
-            totals = np.stack([np.diff(first), np.bincount(text[known], minlength=len(texts))]).astype(np.int64)
-            rows = [(origin % parts, _TEXTS, origin, ids.tobytes(), totals.tobytes(), np.stack([log_p, plain]).tobytes())]
-            text, hashes = text[~known], hashes[~known]
-            order = np.lexsort((hashes, text))
-            text, hashes = text[order], hashes[order]
-            edges = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(hashes) != 0))) if len(text) else np.zeros(0, int)
-            times = np.diff(edges, append=len(text)).astype(np.int32)
-            text, hashes = text[edges], hashes[edges]
-            for part, own in by_range(hashes, parts):
-                rows.append((part, _LOOKUPS, origin, text[own].tobytes(), times[own].tobytes(), hashes[own].tobytes()))
-            yield record(rows, _SCORED)
-            origin += 1
-
-
-def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum of log10(count + 1) and number of known words per text, for each lookup row."""
-    for _, group in groups(batches):
-        tables = [r for r in group if r[1] == _WORDS]
-        known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r[5], np.uint64) for r in tables)])
-        counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r[4], np.int64) for r in tables)])
-        found = []
-        for _, kind, origin, who, times, packed in group:
-            if kind == _TEXTS:
-                found.append((origin, _TEXTS, who, packed, times))
-            elif kind == _LOOKUPS and len(known):
-                hashes, text, times = np.frombuffer(packed, np.uint64), np.frombuffer(who, np.int32), np.frombuffer(times, np.int32)
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = known[at] == hashes
-                text, times, at = text[hit], times[hit], at[hit]
-                if len(text):
-                    edges = runs(text)
-                    sums = np.add.reduceat(times * np.log10(counts[at] + 1.0), edges)
-                    found.append((origin, _LOOKUPS, text[edges].tobytes(), sums.tobytes(), np.add.reduceat(times, edges, dtype=np.int64).tobytes()))
-        yield record(found, _REPLIES)
-
-
-def _totals(batches: Iterator[pa.RecordBatch], tokens: int, types: int) -> Iterator[pa.RecordBatch]:
-    """One row per text from the rows of its block."""
-    for _, group in groups(batches):
-        block = next(r for r in group if r[1] == _TEXTS)
-        ids = np.frombuffer(block[2], np.int64)
-        log_p, base = np.frombuffer(block[3]).reshape(2, -1).copy()
-        n_tokens, known = np.frombuffer(block[4], np.int64).reshape(2, -1).copy()
-        for _, kind, text, sums, times in group:
-            if kind == _LOOKUPS:
-                text = np.frombuffer(text, np.int32)
-                base[text] += np.frombuffer(sums)
-                known[text] += np.frombuffer(times, np.int64)
-        base -= n_tokens * math.log10(tokens + types + 1)
-        columns = [ids, n_tokens, known, np.full(len(ids), tokens), base, log_p]
-        yield pa.record_batch([pa.array(c) for c in columns], [f.split()[0] for f in _RESULT.split(", ")])
+            for kind, found in ((_WORDS, hashes), (_PAIRS, _pairs(hashes, first))):
+                grams = np.unique(found)
+                rows += [(part, kind, origin, _pack(grams[at_part], kind), b"") for part, at_part in by_range(grams, parts)]
+            yield record(rows, _ASKED)
+            n += 1
 
 
-def _sums(counts: DataFrame, names: str) -> dict:
-    return counts.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names.split())).first().asDict()
-
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words and levels of the pairs that each group asked for, in the order of their hashes."""
+    for part, group in groups(batches):
+        model = {r[1]: r[3:] for r in group if r[2] < 0}
+        known = _unpack(model[_WORDS][0], _WORDS) if _WORDS in model else _END
+        counts = np.frombuffer(model[_WORDS][1], np.int64) if _WORDS in model else np.zeros(1, np.int64)
+        for _, kind, origin, data, _ in group:
+            if origin < 0:
+                continue
+            if kind == _WORDS:
+                hashes = _unpack(data, kind)
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                data = np.where(known[at] == hashes, counts[at], 0).tobytes()
+            elif kind == _PAIRS:
+                hashes = _unpack(data, kind)
+                data = (filtered_levels(model[kind][0], hashes) if kind in model else np.zeros(len(hashes), np.uint8)).tobytes()
+            yield record([(origin, kind, part, data)], _ANSWERS)
 
-def _common_words(counts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and counts of the words with COMMON_SHARE of all tokens or more."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groups(batches):
-            for _, packed, times in group:
-                times = np.frombuffer(times, np.int64)
-                common = times >= COMMON_SHARE * tokens
-                yield record([(np.frombuffer(packed, np.uint64)[common].tobytes(), times[common].tobytes())], "hashes binary, counts binary")
+def _score(batches: Iterator[pa.RecordBatch], word: dict, pair: dict) -> Iterator[pa.RecordBatch]:
+    """One row per text of each group, from its texts and the answers in hash order.
 
-    rows = counts.select("part", "hashes", "counts").mapInArrow(run, "hashes binary, counts binary").collect()
-    hashes = np.frombuffer(b"".join(r[0] for r in rows) or _END.tobytes(), np.uint64)
-    times = np.frombuffer(b"".join(r[1] for r in rows) or bytes(8), np.int64)
-    order = np.argsort(hashes)
-    return hashes[order], times[order]
+    p(w | v) = s * c(v w) / c(v) + (1 - s) * p(w), where s is the share of pairs seen
+    more than once (Good and Turing's estimate that the next pair is a known one).
+    Pair counts round down, so sums stay below 1. There are taken to be as many unseen
+    words as words seen once, each as likely as one of those.
+    """
+    seen = 1 - (pair["once"] + 1) / (pair["tokens"] + 1)
+    for _, group in groups(batches):
+        answers = {kind: b"".join(r[3] for r in group if r[1] == kind) for kind in (_WORDS, _PAIRS, _TEXTS)}
+        own = pa.ipc.open_stream(answers[_TEXTS]).read_next_batch()
+        hashes, first = _tokens(own.column(1))
+        counts = np.frombuffer(answers[_WORDS], np.int64)[np.unique(hashes, return_inverse=True)[1]]
+        pairs = level_counts(np.arange(256))[np.frombuffer(answers[_PAIRS], np.uint8)][np.unique(_pairs(hashes, first), return_inverse=True)[1]]
+        before = np.roll(counts, 1)
+        before[first[:-1]] = counts[first[1] - 1]
+        known = np.where(before > 0, seen, 0.0)
+        p = known * np.minimum(pairs / np.maximum(before, 1), 1) + (1 - known) * np.maximum(counts, 1) / (word["tokens"] + word["once"] + 1)
+        n_tokens = np.diff(first)
+        base = np.add.reduceat(np.log10(counts + 1.0), first[:-1]) - n_tokens * math.log10(word["tokens"] + word["types"] + 1)
+        n_known = np.add.reduceat((counts > 0).astype(np.int64), first[:-1])
+        columns = [n_tokens, n_known, np.full(len(own), word["tokens"]), base, np.add.reduceat(np.log10(p), first[:-1])]
+        yield pa.record_batch([own.column(0), *map(pa.array, columns)], [f.split()[0] for f in _RESULT.split(", ")])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -277,44 +220,28 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     A-Z count as a-z; every text ends with an end mark, which is a token too.
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (log10 probability under exact add-one word counts) and score (the
-    model's log10 probability of the text).
+    model's log10 probability of the text). Every word and pair of the training texts
+    counts, however many there are.
 
     Null and empty texts are one end mark. Without training texts every token is
-    unknown. A null doc_id stays null (-1 must not be in use). Other columns are ignored.
+    unknown. A null doc_id stays null. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    parts = shuffle_partitions(spark)
-    texts = training.select("text")
-    word_counts = _ngram_counts(texts, 1, 1, parts)
-    word = _sums(word_counts, "types tokens once")
-    least = LEAST_SHARE * word["tokens"]
-    pair_counts = _ngram_counts(texts, 2, least, parts)
-    pair = _sums(pair_counts, "types tokens once")
-    word |= _sums(_packed(word_counts).mapInArrow(lambda b: _listed(b, least), _LISTED), "listed listed_tokens entries mass")
-    pair |= _sums(_packed(pair_counts).mapInArrow(lambda b: _listed(b, least), _LISTED), "entries")
-
-    bits = 64 + 8 * math.ceil(1.1 * BITS_PER_ENTRY * (word["entries"] + pair["entries"]) / parts / 8)
-    counts = _packed(word_counts).union(_packed(pair_counts)).repartition(parts, "part").sortWithinPartitions("part")
-    segments = dict(counts.mapInArrow(lambda b: _segments(b, bits, least), "part int, bits binary").collect())
-    data = b"".join(segments.get(part, bytes(bits // 8)) for part in range(parts))
-    shared = spark.sparkContext.broadcast((data, _common_words(word_counts, word["tokens"])))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, common = shared.value
-        return _score(batches, NgramModel(CountFilter(data, parts, bits), word, pair), common, parts)
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, _SCORED)
-    tables = word_counts.select(
-        "part", F.lit(_WORDS).alias("kind"), F.lit(0).cast("long").alias("origin"), F.lit(b"").alias("who"), F.col("counts").alias("times"), "hashes"
-    )
-    replies = scored.union(tables).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_replies, _REPLIES)
-    by_block = replies.repartition(parts, "origin").sortWithinPartitions("origin")
-    result = by_block.mapInArrow(lambda b: _totals(b, word["tokens"], word["types"]), _RESULT)
-    return result.withColumn("doc_id", F.expr("nullif(doc_id, -1L)"))
-
-
-def _packed(counts: DataFrame) -> DataFrame:
-    return counts.select("part", "hashes", "counts")
+    parts = shuffle_partitions(docs.sparkSession)
+
+    def by_part(rows: DataFrame) -> DataFrame:
+        return rows.repartition(parts, "part").sortWithinPartitions("part")
+
+    counted = training.select("text").mapInArrow(lambda b: _count(b, parts), _COUNTS)
+    model = keep(by_part(counted).mapInArrow(_merge, _MODEL), "ngram-model")
+    names = ("types", "tokens", "once")
+    sums = {r.kind: r.asDict() for r in model.groupBy("kind").agg(*(F.sum(n).alias(n) for n in names)).collect()}
+    word, pair = (sums.get(kind, dict.fromkeys(names, 0)) for kind in (_WORDS, _PAIRS))
+
+    asked = docs.select("doc_id", "text").mapInArrow(lambda b: _ask(b, parts), _ASKED)
+    held = model.select("part", "kind", F.lit(-1).cast("long").alias("origin"), "grams", "counts")
+    answers = by_part(asked.union(held)).mapInArrow(_answer, _ANSWERS)
+    by_group = answers.repartition(parts, "origin").sortWithinPartitions("origin", "kind", "part")
+    return by_group.mapInArrow(lambda b: _score(b, word, pair), _RESULT)
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowmetrics.llm.byte_pairs import BytePairs, decode, encode
@@ -77,3 +78,14 @@ def test_scores_without_training_text(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in score_texts(docs, docs.limit(0)).collect()}
     assert got[1].n_known == 0 and got[1].train_tokens == 0 and got[None].n_tokens == 1
+
+
+def test_rare_words_and_pairs_count_in_a_large_training_text(spark):
+    """Invented texts: 70 million equal words around 300 words that occur once."""
+    filler = spark.range(0, 700, 1, 8).select(F.expr("repeat('a ', 100000)").alias("text"))
+    rare = [f"rare{i}" for i in range(300)]
+    training = filler.union(spark.createDataFrame([(" ".join(rare),)], "text string"))
+    docs = spark.createDataFrame([(1, " ".join(rare)), (2, " ".join(reversed(rare)))], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, training).collect()}
+    assert got[1].train_tokens == 70_000_000 + 700 + 301 and got[1].n_known == got[2].n_known == 301
+    assert got[1].score > got[2].score + 1000
