@@ -25,12 +25,14 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?:(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>|[^>]*>)|<[!?/][^>]*>""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "math", "object", "canvas", "video", "audio"}
+_RAW = {"script", "style", "title", "textarea", "iframe"}
+#: Left out with all they hold, without a trace in the densities or the lines around them.
+_EMBEDDED = {"noscript", "template", "svg", "select", "math", "object", "canvas", "video", "audio"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()) | _EMBEDDED
 _CLOSES_ITSELF = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
-_SCOPES = {"ul", "ol", "table", "dl", "select"}
-_LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
+_SCOPES = {"ul", "ol", "table", "dl"} | _EMBEDDED
+_LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"} | _EMBEDDED
 _LEFT_OUT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 _LEFT_OUT_NAMES = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header "
@@ -74,7 +76,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[str | None, bool]]]:
         while len(open_) > upto:
             element = open_.pop()
             if element.tag not in _INLINE:
-                pieces.append((None, False))
+                pieces.append((None, element.parent.left_out if element.parent else False))
             element.last = len(pieces)
 
     def add(text: str) -> None:
@@ -103,12 +105,14 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[str | None, bool]]]:
             if match:
                 close(match)
             continue
+        if token[0].endswith("/>") and (tag in ("svg", "math") or any(e.tag in ("svg", "math") for e in open_)):
+            continue
         if tag in _RAW:
             closing = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else end
             continue
         if tag in _VOID:
-            pieces.append((" ", False) if tag == "br" else (None, False) if tag == "hr" else ("", False))
+            pieces.append((" ", False) if tag == "br" else (None, open_[-1].left_out) if tag == "hr" else ("", False))
             continue
         if tag == "body":
             close(1)
@@ -119,7 +123,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[str | None, bool]]]:
                     close(i)
                 elif open_[i].tag in _SCOPES:
                     break
-            pieces.append((None, False))
+            pieces.append((None, open_[-1].left_out))
         if tag == "html":
             continue
         element = _Element(tag, open_[-1], len(pieces), _is_left_out(tag, token["attributes"] or "", open_[-1]))
@@ -146,6 +150,8 @@ def main_text(page: str | None) -> str:
     elements, pieces = _parse(page or "")
     for element in reversed(elements[1:]):
         up = element.parent
+        if element.tag in _EMBEDDED:
+            continue
         up.chars += element.chars
         up.tags += element.tags
         up.link_chars += element.link_chars
@@ -164,7 +170,7 @@ def main_text(page: str | None) -> str:
             chosen = step
     blocks, block = [], []
     for text, left_out in [*pieces[chosen.first : chosen.last], (None, False)]:
-        if text is None:
+        if text is None and not left_out:
             blocks.append(" ".join("".join(block).split()))
             block = []
         elif not left_out:

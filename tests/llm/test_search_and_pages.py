@@ -35,3 +35,9 @@ def test_odd_pages(spark):
     got = extract(spark.createDataFrame([(*p, "t") for p in pages], "page_id long, url string, html string, text string")).collect()
     assert [(r.page_id, r.url) for r in got] == [p[:2] for p in pages]
     assert [r.text for r in got][:4] + [got[5].text] == ["", "", "plain < text", "a", "x y"]
+
+
+def test_embedded_elements_do_not_cut_the_article():
+    page = """<body><article><p>Before <svg viewBox="0 0 1 1"/> the <svg><title/><path d=""/></svg>icon and <math/>all
+      <noscript><p>No script</p></noscript>of it.</p><div><video src=x></div><p>After the film.</p></article>"""
+    assert main_text(page).split("\n") == ["Before the icon and all of it.", "After the film."]
