@@ -39,6 +39,7 @@ _LEFT_OUT_NAMES = set(
     "menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ARTICLE = {"article", "main", "body", "html"}
 
 
@@ -55,13 +56,28 @@ class _Element:
 
 
 def _is_left_out(tag: str, attributes: str, parent: _Element) -> bool:
+    """Whether a tag, role, class or id marks what surrounds an article.
+
+    Ids of headings, and of sections inside an article, repeat their titles and say
+    nothing; their classes, and other ids inside an article, count as a whole only. An
+    article's own header stays.
+    """
     if tag in _LEFT_OUT or tag == "header" and not parent.in_article:
         return True
     if not attributes or tag in _ARTICLE:
         return False
+    titled = tag in _HEADINGS or tag == "section" and parent.in_article
     for name, value in _ATTRIBUTE.findall(attributes):
-        names = set(re.split(r"[\s_-]+", value.strip("\"'").lower()))
-        if names & (_LEFT_OUT_ROLES if name.lower() == "role" else _LEFT_OUT_NAMES):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "role":
+            listed = not _LEFT_OUT_ROLES.isdisjoint(value.split())
+        elif name == "id" and titled:
+            listed = False
+        else:
+            whole = titled or name == "id" and parent.in_article
+            names = set(value.split() if whole else re.split(r"[\s_-]+", value))
+            listed = bool(names & _LEFT_OUT_NAMES - ({"header"} if parent.in_article else set()))
+        if listed:
             return True
     return False
 

@@ -41,3 +41,10 @@ def test_embedded_elements_do_not_cut_the_article():
     page = """<body><article><p>Before <svg viewBox="0 0 1 1"/> the <svg><title/><path d=""/></svg>icon and <math/>all
       <noscript><p>No script</p></noscript>of it.</p><div><video src=x></div><p>After the film.</p></article>"""
     assert main_text(page).split("\n") == ["Before the icon and all of it.", "After the film."]
+
+
+def test_titles_in_ids_and_classes_stay_in_the_article():
+    page = """<body><article><div class="post-header"><h1>Title</h1></div><h2 id="related-work">Related work</h2><p>Some text.</p>
+      <section id="social-security"><h3 class="ad-hoc">Pensions</h3><p>More text.</p></section>
+      <div class="related-posts">Others</div><div id="comments">Nice!</div><section class="share">Send</section></article>"""
+    assert main_text(page).split("\n") == ["Title", "Related work", "Some text.", "Pensions", "More text."]
