@@ -16,9 +16,16 @@ from flowmetrics.llm.store import keep, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; texts without a letter go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    rejected = found.filter("rejected AND doc_id IS NOT NULL").select("doc_id").distinct()
+    """Keep documents whose language is recognised; texts without a letter go.
+
+    Where no document is labelled with a language, only texts without a letter go.
+    """
+    model = language_id.train(docs)
+    if model.languages:
+        rejected = language_id.identify(docs, model).filter("rejected")
+    else:
+        rejected = docs.filter(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    rejected = rejected.filter("doc_id IS NOT NULL").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti")
 
 

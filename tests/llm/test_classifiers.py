@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowmetrics.llm import language_id, mixing, quality_rules, toxicity
 
 WORDS = {"en": "the of and with that this from have".split(), "de": "der die und mit das nicht über für".split()}
@@ -29,6 +30,11 @@ def test_nothing_to_learn_languages_from(spark):
     assert language_id.identify(docs, language_id.train(docs)).first().lang_pred == "und"
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    docs = spark.createDataFrame([(1, "text", None), (2, "12 -- !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_toxic_texts_that_training_did_not_see(spark):
     """The insult is invented for the test."""
     rng = random.Random(5)
