@@ -12,6 +12,7 @@ All data work uses Spark's own functions.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 import numpy as np
@@ -98,7 +99,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, tota
 
     ``labelled`` (doc_id, domain) teaches the classifier; ``targets`` gives each domain's
     share. ``total`` is the size of the mix in tokens; by default the smallest one that
-    shrinks no domain. No rate goes below ``least``. Returns doc_id, n_tokens, domains
+    shrinks no domain. No rate goes below ``least``; from 1 on the mix grows until the
+    shares fit. Where they cannot, the default size holds. A remaining gap is given in
+    a warning. Returns doc_id, n_tokens, domains
     (probability per domain), rate, and copies: the rate as a whole number, rounded up
     or down by a hash of doc_id so that sums stay right.
 
@@ -116,18 +119,29 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, tota
     overlap = [F.sum(F.col("n_tokens") * F.element_at("p", a) * F.element_at("p", b)) for a in each for b in each]
     sums = np.array([x or 0.0 for x in known.agg(*(c.alias(f"s{i}") for i, c in enumerate([*tokens, *overlap]))).first()])
     now, metric = sums[: len(domains)], sums[len(domains) :].reshape(len(domains), -1)
-    goal = weights * (total if total is not None else max(now / weights, default=0.0))
+    fixed = weights * (total if total is not None else max(now / weights, default=0.0))
     # least squares in the metric that makes every direction equally steep
     inverse = np.linalg.pinv(metric, rcond=1e-9, hermitian=True)
-    steps: list[np.ndarray] = []
-    while len(steps) < MAX_STEPS:
-        if steps:
+
+    def fit(grows: bool) -> tuple[list[np.ndarray], float]:
+        """Steps, and the gap they leave as a share of the mix."""
+        steps: list[np.ndarray] = []
+        got = now * max(1.0, least)
+        while True:
+            goal = weights * got.sum() if grows else fixed
+            gap = float(np.abs(goal - got).max(initial=0.0) / max(goal.sum(), 1.0))
+            if gap <= TOLERANCE or len(steps) == MAX_STEPS:
+                return steps, gap
+            steps.append(inverse @ (goal - got))
             rated = known.withColumn("rate", _rate(steps, least))
-            got = rated.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.element_at("p", d)).alias(f"s{d}") for d in each)).first()
-            now = np.array([x or 0.0 for x in got])
-        if np.abs(goal - now).max() <= TOLERANCE * max(goal.sum(), 1.0):
-            break
-        steps.append(inverse @ (goal - now))
+            sums = rated.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.element_at("p", d)).alias(f"s{d}") for d in each)).first()
+            got = np.array([x or 0.0 for x in sums])
+
+    steps, gap = fit(grows=total is None and least >= 1)
+    if gap > TOLERANCE and total is None and least >= 1:
+        steps, gap = fit(grows=False)
+    if gap > TOLERANCE:
+        warnings.warn(f"the mix misses its targets by up to {gap:.2%} of its tokens", stacklevel=2)
     rate = _rate(steps, least)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("p"))

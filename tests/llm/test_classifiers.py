@@ -64,6 +64,17 @@ def test_mix_matches_its_targets(spark):
         assert abs(got.good - targets["good"]) < 0.01 and got.least >= least and got.n == 402
 
 
+def test_mix_without_losses_matches_its_targets_when_domains_overlap(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{w}$$$" for w in t.split()) if rng.random() < (0.1 if i % 4 else 0.7) else t) for i, _, t in sentences(400, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "good" if i % 4 else "poor") for i in range(400)], "doc_id long, domain string")
+    mixed = mixing.mix(docs, labelled, {"good": 0.5, "poor": 0.5}, least=1.0)
+    tokens = F.col("rate") * F.col("n_tokens")
+    got = mixed.agg((F.sum(tokens * F.col("domains")["good"]) / F.sum(tokens)).alias("good"), F.min("rate").alias("least")).first()
+    assert abs(got.good - 0.5) < 0.001 and got.least >= 1
+
+
 def test_mix_of_nothing(spark):
     docs, labels = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, domain string")
     assert mixing.mix(docs, labels, {"a": 1.0, "b": 1.0}).count() == 0
