@@ -6,19 +6,18 @@ is its value. An empty bin takes the value of the first filled bin in a random
 order of its own, so two sets still agree in a bin with the probability of their
 Jaccard similarity. Documents that agree in all values of a band meet in a bucket.
 
-Within a bucket only edges to a centre are tried, never all pairs. The first
-centre is the member that shares most buckets, which in a group of edited copies
-is close to the original. Members that belong to different components afterwards
-are tried against more centres, eight times as many in each round, until every bucket
-is either in one component or has no member left that was not compared. So a
-link is lost only if its two documents share no bucket.
+Within a bucket only edges to one centre are tried, never all pairs: the member that
+shares most buckets, which in a group of edited copies is close to the original. That
+settles nearly all of a bucket. Members that are still apart from its largest component
+are then compared with all others of the bucket on their full sets, inside tasks and in
+slots of bounded size. So a link is lost only if its two documents share no bucket.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +26,13 @@ from pyspark.sql import functions as F
 
 from flowmetrics.llm import words
 from flowmetrics.llm.components import connected_components
-from flowmetrics.llm.store import keep, table
+from flowmetrics.llm.store import keep, shuffle_partitions, table
 
-BANDS, ROWS = 32, 4
-_BINS = BANDS * ROWS
+#: Narrow bands keep strangers apart: at a similarity of 0.5 few pairs share a bucket, at 0.8 almost all do.
+BANDS, ROWS = 51, 10
+_BINS = 512
+#: Members of a bucket that meet in one task, of those that are compared one by one.
+SLOT = 512
 _random = np.random.Generator(np.random.PCG64(7))
 _DONOR_ORDER = _random.permuted(np.tile(np.arange(_BINS), (_BINS, 1)), axis=1)
 _BAND_CODES = _random.integers(1, 2**63, _BINS, dtype=np.uint64) | np.uint64(1)
@@ -61,7 +63,8 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     if len(filled) < _BINS:
         empty = np.setdiff1d(np.arange(_BINS), filled, assume_unique=True)
         signature[empty] = shingles[leading][_DONOR_ORDER[np.ix_(empty, filled)].argmin(axis=1)]
-    return words.mix((words.mix(signature) * _BAND_CODES).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
+    coded = (words.mix(signature) * _BAND_CODES)[: BANDS * ROWS]
+    return words.mix(coded.reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -110,49 +113,77 @@ def _shared_buckets(reps: DataFrame) -> DataFrame:
     return keep(members.drop("size").join(weights, "rep"), "members")
 
 
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Each representative takes the label of the heaviest centre it is linked to.
+def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Buckets that hold several components, dealt out to cells (band, row, column).
 
-    Equal labels always mean a chain of links; documents of one component may
-    still differ here, which costs comparisons but no result.
+    Every member is in one row of cells; members outside the bucket's largest component
+    are in one column too, so that each of them meets every member in some cell.
     """
-    centre = labels.toDF("centre", "_weight", "_component")
-    best = links.join(centre, "centre").groupBy("rep").agg(F.max(F.struct("_weight", "_component")).alias("_best"))
-    moved = keep(
-        labels.join(best, "rep", "left").select("rep", "weight", F.coalesce("_best._component", "component").alias("component")), "labels"
+    labelled = members.join(labels.toDF("rep", "_label"), "rep", "left").select("band", "rep", F.coalesce("_label", "rep").alias("component"))
+    largest = labelled.groupBy("band", "component").count().groupBy("band").agg(
+        F.sum("count").alias("_size"), F.max(F.struct("count", "component")).alias("_main")
     )
-    further = moved.select(F.col("rep").alias("component"), F.col("component").alias("_further"))
-    return moved.join(further, "component").select("rep", "weight", F.col("_further").alias("component"))
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (rep, centre) that connect every component."""
-    labels = members.select("rep", "weight", F.col("rep").alias("component")).distinct()
-    members = members.withColumn("component", F.col("rep"))
-    found, centres_per_bucket = [], 1
-    while True:
-        slot = F.pmod(F.xxhash64("rep", F.lit(centres_per_bucket)), F.lit(centres_per_bucket))
-        centres = members.groupBy("band", slot.alias("slot")).agg(
-            F.max(F.struct("weight", "rep", "n_shingles", "component")).alias("c")
-        )
-        smaller, larger = F.least("n_shingles", "c.n_shingles"), F.greatest("n_shingles", "c.n_shingles")
-        tried = (
-            members.join(centres, "band")
-            .filter((F.col("component") != F.col("c.component")) & (100 * smaller >= percent * larger))
-            .select("rep", F.col("c.rep").alias("centre"))
-            .distinct()
-        )
-        links = keep(_confirmed(tried, sets, percent), "links")
-        found.append(links)
-        labels = _relabelled(labels, links)
-        used = centres.select("band", F.col("c.rep").alias("rep"))
-        members = members.join(used, ["band", "rep"], "left_anti").drop("component").join(labels.drop("weight"), "rep")
-        several = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-        members = keep(members.join(several.select("band"), "band", "left_semi"), "members")
-        if not members.limit(1).count():
-            return reduce(DataFrame.union, found)
-        labels = keep(labels, "labels")
-        centres_per_bucket *= 8
+    apart = F.col("_size") - F.col("_main.count")
+    rows, columns = F.ceil(F.col("_size") / SLOT), F.ceil(apart / SLOT)
+    hashed = F.xxhash64("rep")
+    own = labelled.join(largest.filter(apart > 0), "band").withColumn("_row", F.pmod(hashed, rows)).withColumn(
+        "_column", F.when(F.col("component") != F.col("_main.component"), F.pmod(hashed, columns))
+    )
+    numbers = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    across = F.transform(numbers(columns), lambda c: F.struct(F.col("_row").alias("row"), c.alias("column")))
+    down = F.transform(numbers(rows), lambda r: F.struct(r.alias("row"), F.col("_column").alias("column")))
+    cells = F.when(F.col("_column").isNull(), across).otherwise(F.array_union(across, down))
+    dealt = own.withColumn("_cell", F.explode(cells))
+    return dealt.select(
+        "band", "_cell.row", "_cell.column", "rep", "component",
+        (F.col("_cell.row") == F.col("_row")).alias("member"), F.coalesce(F.col("_cell.column") == F.col("_column"), F.lit(False)).alias("apart"),
+    )
+
+
+def _cell_links(cell: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Links of the members of a cell that are apart: one to each component that they reach."""
+    sets = [np.asarray(c[7]) for c in cell]
+    place = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    ends = np.cumsum([len(x) for x in sets])
+    places = np.split(place, ends[:-1])
+    members = [i for i, c in enumerate(cell) if c[5]]
+    if not members:
+        return
+    joined = np.concatenate([places[i] for i in members])
+    sizes = np.array([len(places[i]) for i in members])
+    starts = np.cumsum(sizes) - sizes
+    reps, components = (np.array([cell[i][k] for i in members]) for k in (3, 4))
+    for i in (i for i, c in enumerate(cell) if c[6]):
+        own = np.zeros(place.max() + 1, bool)
+        own[places[i]] = True
+        shared = np.add.reduceat(own[joined], starts, dtype=np.int64)
+        linked = np.flatnonzero((100 * shared >= percent * (sizes + len(places[i]) - shared)) & (components != cell[i][4]))
+        for first in np.unique(components[linked], return_index=True)[1]:
+            yield cell[i][3], int(reps[linked[first]])
+
+
+def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(c.to_pylist() for c in batch.columns[:7]), (x.values.to_numpy() for x in batch.column(7)))
+
+    for _, cell in groupby(rows(), key=lambda row: row[:3]):
+        if found := list(_cell_links(list(cell), percent)):
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+
+def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(rep, component) of every representative that a link reaches."""
+    centres = members.groupBy("band").agg(F.max(F.struct("weight", "rep", "n_shingles")).alias("c"))
+    smaller, larger = F.least("n_shingles", "c.n_shingles"), F.greatest("n_shingles", "c.n_shingles")
+    tried = members.join(centres, "band").filter((F.col("rep") != F.col("c.rep")) & (100 * smaller >= percent * larger))
+    links = _confirmed(tried.select("rep", F.col("c.rep").alias("centre")).distinct(), sets, percent)
+    labels = connected_components(links.toDF("a", "b"))
+    cell = ["band", "row", "column"]
+    apart = _apart(members, labels).join(sets, "rep").select(*cell, "rep", "component", "member", "apart", "shingles")
+    dealt = apart.repartition(shuffle_partitions(members.sparkSession), *cell).sortWithinPartitions(*cell)
+    further = dealt.mapInArrow(lambda b: _compared(b, percent), "a long, b long")
+    return connected_components(labels.toDF("a", "b").union(further)).toDF("rep", "component")
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -182,7 +213,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(lambda b: _sets(b, shingle_words), "rep long, shingles array<long>"),
         "sets",
     )
-    labels = connected_components(_links(members, sets, percent).toDF("a", "b")).toDF("rep", "component")
+    labels = _components(members, sets, percent)
     found = reps.select("set_key", "rep").join(labels, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("_found"))
     own = F.when(F.col("n_shingles") > 0, F.col("_found")).otherwise(F.col("doc_id"))
     return (

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from flowmetrics.llm import near_duplicates as near_duplicates_module
 from flowmetrics.llm.near_duplicates import near_duplicates
 from flowmetrics.llm.repeated_passages import without_repeats
 
@@ -86,3 +87,23 @@ def test_repeated_passages_equal_brute_force(spark, texts):
 def test_text_without_repeats_is_unchanged(spark):
     docs = spark.createDataFrame([(1, " a\n\nb  c ", "en")], "doc_id long, text string, lang string")
     assert without_repeats(docs).select(F.col("text")).first().text == " a\n\nb  c "
+
+
+def test_other_columns_are_carried(spark):
+    passage = " ".join(map(str, range(40)))
+    rows = [(-1, f"a {passage}", 1, "x"), (None, f"{passage} b", 2, None), (None, "c", 3, "y"), (-1, None, 4, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int, carried string")
+    got = without_repeats(docs, carry=F.struct("n_words", "carried")).collect()
+    assert sorted((tuple(r.carried), r.doc_id, r.text, r.n_removed) for r in got) == [
+        ((1, "x"), -1, "a", 40), ((2, None), None, "b", 40), ((3, "y"), None, "c", 0), ((4, "z"), -1, "", 0),
+    ]
+
+
+@pytest.mark.parametrize("slot", [2, 512])
+def test_links_besides_the_centre_are_found(spark, monkeypatch, slot):
+    """Chains of texts in which only neighbours are similar enough."""
+    monkeypatch.setattr(near_duplicates_module, "SLOT", slot)
+    words = [[f"c{c}w{i}" for i in range(400)] for c in range(3)]
+    rows = [(100 * c + k, " ".join(w[9 * k : 9 * k + 300])) for c, w in enumerate(words) for k in range(11)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, percent=93).collect()
+    assert all(r.component_id == r.doc_id // 100 * 100 for r in got)
