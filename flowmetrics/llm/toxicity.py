@@ -157,15 +157,18 @@ def _raw(features: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(assembled).withColumn("_raw", vector_to_array("probability")[1])
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model to ``labelled`` (doc_id, text, toxic).
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit a model to texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    At most SAMPLE texts are used, chosen by a hash of doc_id, each of them whole;
-    equal texts count once. A quarter of them is kept from the trees and calibrates.
+    At most SAMPLE labels are used, chosen by a hash of doc_id before any text is read, and
+    each text whole. Equal texts count once, with the label of the smallest doc_id. A
+    quarter of them is kept from the trees and calibrates.
     """
-    usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter("toxic IS NOT NULL AND text IS NOT NULL")
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = keep(usable.join(F.broadcast(chosen), "doc_id").withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text"]), "toxicity-sample")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    texts = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    first = texts.groupBy(F.xxhash64("text").alias("_text")).agg(F.min(F.struct("doc_id", "toxic", "text")).alias("_first"))
+    sample = keep(first.select("_first.*"), "toxicity-sample")
     lexicon = learn_lexicon(sample)
     features = keep(_featurise(sample.select("doc_id", "toxic", "text"), lexicon).coalesce(4), "toxicity-features").cache()
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
@@ -197,6 +200,5 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all documents; those whose crc32(doc_id) mod 5 is 0 are held out of training."""
     docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").filter(~held_out)
-    scores = score(docs, train(labelled))
+    scores = score(docs, train(docs, labels.filter(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -40,7 +40,8 @@ def test_toxic_texts_that_training_did_not_see(spark):
     rng = random.Random(5)
     rows = [(i, t.replace(" ", " you zork! ", 2) if toxic else t, toxic) for i, _, t in sentences(600, 2) for toxic in [int(rng.random() < 0.2)]]
     schema = "doc_id long, text string, toxic int"
-    model = toxicity.train(spark.createDataFrame(rows[:400] + [(900, None, 1), (901, "x", None)], schema))
+    seen = spark.createDataFrame(rows[:400] + [(900, None, 1), (901, "x", None), (None, "x", 1)], schema)
+    model = toxicity.train(seen, seen)
     assert "zork" in model.lexicon
     got = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame([*rows[400:], (999, None, 0)], schema), model).collect()}
     assert all((got[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[400:])
@@ -49,7 +50,9 @@ def test_toxic_texts_that_training_did_not_see(spark):
 
 def test_toxicity_of_one_class(spark):
     docs = spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, toxic int")
-    assert toxicity.score(docs, toxicity.train(docs)).first().score == 0.0
+    assert toxicity.score(docs, toxicity.train(docs, docs)).first().score == 0.0
+    assert toxicity.score(docs, toxicity.train(docs.limit(0), docs)).first().score == 0.0
+    assert toxicity.score(docs.limit(0), toxicity.train(docs, docs)).count() == 0
 
 
 def test_mix_matches_its_targets(spark):
