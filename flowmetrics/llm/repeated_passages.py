@@ -19,8 +19,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowmetrics.llm import words
 from flowmetrics.llm.packing import by_range, groups, record, runs
@@ -148,7 +149,7 @@ def _extensions(batches: Iterator[pa.RecordBatch], block: int, span: int, parts:
             origin += 1
 
 
-def _without_repeats(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+def _without_repeats(batches: Iterator[pa.RecordBatch], span: int, carried: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in words.blocks(batch.column(1)):
             found = words.split(texts)
@@ -163,33 +164,37 @@ def _without_repeats(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[p
                 start, end = found.start[own], np.append(found.start[own], found.end[own][-1])
                 pieces = [found.data[start[a] : end[b]].tobytes() for a, b in edges.reshape(-1, 2)]
                 kept[i] = b"".join(pieces).decode().rstrip(" \t\n\v\f\r")
+            rest = [column.slice(at, len(texts)) for column in batch.columns[3:]]
             yield pa.record_batch(
-                [batch.column(0).slice(at, len(texts)), pa.array(kept, pa.string()), pa.array(np.diff(found.first)), pa.array(count.astype(np.int64))],
-                ["doc_id", "text", "n_words", "n_removed"],
+                [pa.array(kept, pa.string()), pa.array(np.diff(found.first)), pa.array(count.astype(np.int64)), *rest],
+                ["text", "n_words", "n_removed", *carried],
             )
 
 
-def without_repeats(docs: DataFrame, *, span: int = 35) -> DataFrame:
+def without_repeats(docs: DataFrame, *, span: int = 35, carry: Column | None = None) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) every passage that occurs more than once.
 
     A word goes if it lies in ``span`` consecutive words of one text that also start
     anywhere else, in the same text or another; every copy goes, the first included.
     Passages are judged on the input, not on what is left. Returns doc_id, text (what
-    is left, with its white space), n_words (of the input) and n_removed.
+    is left, with its white space), n_words (of the input), n_removed and, if ``carry``
+    is given, its value in a column ``carried``.
 
     Null and empty texts give an empty text and no words. Rows without a doc_id are
-    compared like others under the id -1, which must not be taken. Rows repeated
-    under one doc_id count as further copies. Other columns of ``docs`` are ignored.
+    compared like others. Rows repeated under one doc_id count as further copies. Other
+    columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text")
+    rest = [F.col("doc_id"), *([] if carry is None else [carry.alias("carried")])]
+    # Hits travel by doc_id; rows without one share the hits of the id -1, which are repeats for them too.
+    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text", F.struct(*rest).alias("_rest"))
     block, parts = (span + 1) // 2, _ranges(texts)
-    anchors = keep(_found(texts.mapInArrow(lambda b: _anchors(b, block, parts), _PACKED), np.uint32), "anchor-hits")
-    windows = texts.join(anchors, "doc_id").mapInArrow(lambda b: _extensions(b, block, span, parts), _PACKED)
-    repeats = keep(_found(windows, np.uint64), "repeats")
-    left = texts.join(repeats, "doc_id", "left").mapInArrow(
-        lambda b: _without_repeats(b, span), "doc_id long, text string, n_words long, n_removed long"
-    )
-    return left.withColumn("doc_id", F.expr("nullif(doc_id, -1L)"))
+    bare = texts.drop("_rest")
+    anchors = keep(_found(bare.mapInArrow(lambda b: _anchors(b, block, parts), _PACKED), np.uint32), "anchor-hits")
+    windows = bare.join(anchors.withColumnRenamed("doc_id", "_id"), "_id").mapInArrow(lambda b: _extensions(b, block, span, parts), _PACKED)
+    repeats = keep(_found(windows, np.uint64), "repeats").withColumnRenamed("doc_id", "_id")
+    schema = StructType().add("text", "string").add("n_words", "long").add("n_removed", "long").add(texts.schema["_rest"])
+    left = texts.join(repeats, "_id", "left").select("_id", "text", "hashes", "_rest").mapInArrow(lambda b: _without_repeats(b, span, ["_rest"]), schema)
+    return left.select("_rest.doc_id", "text", "n_words", "n_removed", *([] if carry is None else ["_rest.carried"]))
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
