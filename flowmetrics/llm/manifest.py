@@ -177,7 +177,7 @@ def prove(rows: DataFrame, fanout: int = 2) -> DataFrame:
     Repeated rows are leaves each; a row with ``received`` null counts as lost: its
     folded_root is null and verified false. An empty table gives no row. Other columns are ignored.
     """
-    leaves = rows.select("tree", "id", "leaf", "received")
+    leaves = keep(rows.select("tree", "id", "leaf", "received"), "leaves")
     blocks, most = _trees(leaves, ["id", "leaf", "received"], fanout)
     blocks = keep(blocks, "proved-blocks")
     subroots = blocks.filter("block = 0").select(F.lit(0).alias("tree"), F.col("tree").alias("name"), F.col("node").alias("leaf"))
