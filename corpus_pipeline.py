@@ -37,10 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once out of the texts."""
-    left = repeated_passages.without_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("_left")).dropDuplicates(["doc_id"])
-    cut = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("_left", "text")).drop("_left")
+    left = repeated_passages.without_repeats(docs, carry=F.struct(*docs.columns))
+    cut = F.col("n_removed") > 0
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", length).select(docs.columns)
+    changed = {"text": F.when(cut, F.col("text")).otherwise(F.col("carried.text")), "n_chars": F.when(cut, length).otherwise(F.col("carried.n_chars"))}
+    return left.select(*[changed.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
