@@ -1,68 +1,74 @@
-"""Incremental refresh of stats_detailed: rewrite only the issues whose rows can change."""
+"""Incremental refresh of stats_detailed: recompute the issues whose rows can change, rewrite their parts."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.functions import time as tm
-from flowmetrics.operators.issues import in_scope
+from flowmetrics.operators.issues import in_scope, issue_facts
 from flowmetrics.plans import marts
+from flowmetrics.plans.refresh import PARTS, load_watermark
 from flowmetrics.rules import Rules
 from flowmetrics.session import checkpoint_root
-from flowmetrics.sources import sinks
+from flowmetrics.sources import versions
 from flowmetrics.sources.tables import Tracker
 
+NAME = "stats_detailed"
 
-def affected_issues(t: Tracker, watermark: datetime) -> DataFrame:
-    """Ids of issues whose stats_detailed rows may differ from a table built up to ``watermark``.
 
-    Updated after the watermark, with change rows loaded after it, still open
-    (their times move with as_of), or children of an epic that was updated
-    or has new change rows (its name or scope may have changed).
+def publish_detailed(spark: SparkSession, t: Tracker, rules: Rules, location: str) -> DataFrame:
+    """Compute stats_detailed in full and publish it, ready to be refreshed."""
+    rows = marts.stats_detailed(t, rules)
+    versions.switch(spark, location, {NAME: versions.write(rows, location, NAME, PARTS[NAME], **load_watermark(t))})
+    return versions.read(spark, location, NAME)
+
+
+def affected_keys(t: Tracker, previous: DataFrame, watermark: int, rules: Rules) -> DataFrame:
+    """Keys of issues whose stats_detailed rows may differ from ``previous``.
+
+    Those with change rows loaded after ``watermark`` (microseconds), those still open, as
+    their times move with as_of, and those for which the tables besides the change log now
+    say something else than the published row: edited issues, renamed or deleted epics,
+    users and components, and issues that came into scope, left it or were deleted.
     """
-    w = tm.instant(watermark)
-    loaded = t.changelog.where(F.col("loaded_at") > w).select(F.col("issue_id").alias("id"))
-    changed = t.issues.where(F.col("updated") > w).select("id").unionByName(loaded).distinct()
-    epics = t.issues.join(changed, "id", "left_semi").select(F.col("key").alias("epic"))
+    loaded = t.changelog.where(F.unix_micros("loaded_at") > watermark).select(F.col("issue_id").alias("id")).distinct()
+    facts = issue_facts(t.issues, t.users, t.components, rules).select(*marts.issue_columns(rules))
+    now = marts.with_reported_type(facts, rules)
+    both = now.withColumn("_side", F.lit(1)).unionByName(previous.select(*now.columns).withColumn("_side", F.lit(0)))
+    differ = both.groupBy(*now.columns).agg(F.min("_side").alias("_low"), F.max("_side").alias("_high")).where("_low = _high")
     parts = [
-        changed,
-        t.issues.where(F.col("done").isNull()).select("id"),
-        t.issues.join(epics, "epic", "left_semi").select("id"),
+        t.issues.join(loaded, "id", "left_semi").select("key"),
+        in_scope(t.issues, rules).where(F.col("done").isNull()).select("key"),
+        differ.select("key"),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def refresh_detailed(
-    spark: SparkSession, t: Tracker, previous: DataFrame, watermark: datetime, rules: Rules, target: str,
-    name: str = "stats_detailed",
-) -> DataFrame:
-    """Merge rewritten rows of affected issues into ``previous`` and publish the result.
+def refresh_detailed(spark: SparkSession, t: Tracker, rules: Rules, location: str) -> DataFrame:
+    """Bring the published stats_detailed of ``location`` to ``rules.as_of`` and return it.
 
-    Rows of affected issues are recomputed at ``rules.as_of``. Of the other rows
-    those stay whose key belongs to an issue that is still there and in scope, so
-    moved and deleted issues lose theirs. The merged table is complete in the shared
-    checkpoint folder before ``target`` is touched, which may be where ``previous``
-    is read from. The new load watermark is written last.
+    Only affected issues are recomputed, and only the parts of the table that hold them, or
+    will, are rewritten. The new parts and the new load watermark become current in one
+    switch: a run stopped before it changes nothing, and can simply be repeated.
     """
     checkpoint_root(spark)
-    affected = affected_issues(t, watermark).checkpoint()
-    sub = replace(
-        t,
-        issues=t.issues.join(affected, "id", "left_semi"),
-        changelog=t.changelog.join(affected.select(F.col("id").alias("issue_id")), "issue_id", "left_semi"),
-    )
-    rewritten = marts.with_reported_type(
-        marts.detail_rows(sub, rules, epics_from=t.issues), rules
-    ).select(*marts.DETAIL_COLUMNS)
-    unchanged = in_scope(t.issues, rules).join(affected, "id", "left_anti").select("key")
-    kept = previous.select(*marts.DETAIL_COLUMNS).join(unchanged, "key", "left_semi")
-    merged = kept.unionByName(rewritten).checkpoint(eager=True)
-    sinks.replace_table(merged, target, name)
-    mark = t.changelog.agg(F.max("loaded_at").alias("watermark"))
-    sinks.replace_table(mark, target, f"{name}_watermark")
-    return sinks.read_back(spark, target, name)
+    published = versions.current(spark, location).get(NAME)
+    if published is None:
+        return publish_detailed(spark, t, rules, location)
+    previous = versions.read(spark, location, NAME)
+    affected = affected_keys(t, previous, int(published["properties"]["watermark"]), rules).checkpoint()
+    issues = t.issues.join(affected, "key", "left_semi")
+    changelog = t.changelog.join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
+    rows = marts.detail_rows(replace(t, issues=issues, changelog=changelog), rules, epics_from=t.issues)
+    rewritten = marts.with_reported_type(rows, rules).select(*marts.DETAIL_COLUMNS).to(previous.schema).checkpoint()
+
+    held = previous.join(affected, "key", "left_semi").selectExpr(f"{PARTS[NAME]} AS part")
+    touched = [r.part for r in held.union(rewritten.selectExpr(PARTS[NAME])).distinct().collect()]
+    kept = versions.read(spark, location, NAME, touched).join(affected, "key", "left_anti").select(*marts.DETAIL_COLUMNS)
+    written = versions.write(kept.unionByName(rewritten), location, NAME, PARTS[NAME], **load_watermark(t))
+    written["parts"] += [p for p in published["parts"] if p["part"] not in touched]
+    versions.switch(spark, location, {NAME: written})
+    return versions.read(spark, location, NAME)

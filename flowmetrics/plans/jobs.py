@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flowmetrics.operators import changelog as chg
 from flowmetrics.operators import epics as epc
 from flowmetrics.operators import flow as flw
+from flowmetrics.operators import holders as hld
 from flowmetrics.operators import issues as iss
 from flowmetrics.operators import markov as mkv
 from flowmetrics.operators import model as mdl
+from flowmetrics.operators import planning as pln
 from flowmetrics.operators import quality as qa
 from flowmetrics.operators import reports as rep
 from flowmetrics.operators import sprints as spr
@@ -476,12 +478,11 @@ def streaming_daily_status_entries(spark: SparkSession, source_dir: str) -> Data
 
 
 def refresh_stats_detailed(
-    spark: SparkSession, source_dir: str, previous: DataFrame, watermark: datetime,
-    rules: Rules = DEFAULT_RULES, location: str | None = None,
+    spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, location: str | None = None
 ) -> DataFrame:
-    """Incrementally refresh a published stats_detailed table built up to ``watermark``."""
+    """Refresh the stats_detailed published in ``location`` incrementally; publish it if it isn't there yet."""
     t = load_tracker(spark, source_dir)
-    return inc.refresh_detailed(spark, t, previous, watermark, rules, location or run_folder(spark, "incremental"))
+    return inc.refresh_detailed(spark, t, rules, location or run_folder(spark, "incremental"))
 
 
 def lead_time_model(
@@ -537,3 +538,15 @@ def lead_time_survival(spark: SparkSession, source_dir: str, rules: Rules = DEFA
     """Share of issues still unfinished after each number of days."""
     t = load_tracker(spark, source_dir)
     return rep.lead_time_survival(t.issues, t.components, rules)
+
+
+def in_progress_by_holder(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """In Progress time per month of whoever held the issue at that moment."""
+    t = load_tracker(spark, source_dir)
+    return hld.in_progress_by_holder(t.issues, t.changelog, t.users, rules)
+
+
+def backlog_forecast(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """When each team will have finished its open issues, with 50, 85 and 95 % chance."""
+    t = load_tracker(spark, source_dir)
+    return pln.backlog_forecast(t.issues, t.components, t.calendar, rules)

@@ -26,17 +26,13 @@ from flowmetrics.sources.tables import Tracker
 DETAIL_COLUMNS = [f.name for f in schemas.STATS_DETAILED.fields]
 
 
-def detail_rows(t: Tracker, rules: Rules, epics_from: DataFrame | None = None) -> DataFrame:
-    """Distinct stats_detailed rows with the issue type as stored (before the override)."""
-    facts = issue_facts(t.issues, t.users, t.components, rules, epics_from, with_id=True)
-    flow = issue_flow(t.issues, t.changelog, rules).drop("key").withColumnRenamed("issue_id", "id")
+def issue_columns(rules: Rules) -> list:
+    """What a stats_detailed row says about its issue without the change log, from ``issue_facts`` rows."""
     created = F.col("issue_created")
     week = tm.sunday_week(created)
     year = tm.year_label(created)
-    # id is kept through the distinct: it is one-to-one with key and lets the
-    # deduplication reuse the join's partitioning by issue
-    rows = facts.join(flow, "id", "left").select(
-        "id", "key", "epic", "epic_name", "issue_type", "assignee", "reporter", "component", "status",
+    return [
+        "key", "epic", "epic_name", "issue_type", "assignee", "reporter", "component", "status",
         tm.utc_date("issue_created").alias("issue_created"),
         tm.utc_date("done").alias("done"),
         lab.story_points(F.col("labels"), rules).alias("sp"),
@@ -45,8 +41,18 @@ def detail_rows(t: Tracker, rules: Rules, epics_from: DataFrame | None = None) -
         tm.month_of_year(created).alias("month_created"),
         year.alias("year_created"),
         F.concat(year, F.lit("-"), week).alias("year_week_created"),
-        tm.days_between("done_or_now", "cycle_start", 2).alias("ct_days"),
         tm.days_between("done_or_now", "issue_created", 2).alias("lt_days"),
+    ]
+
+
+def detail_rows(t: Tracker, rules: Rules, epics_from: DataFrame | None = None) -> DataFrame:
+    """Distinct stats_detailed rows with the issue type as stored (before the override)."""
+    facts = issue_facts(t.issues, t.users, t.components, rules, epics_from, with_id=True)
+    flow = issue_flow(t.issues, t.changelog, rules).drop("key").withColumnRenamed("issue_id", "id")
+    # id is kept through the distinct: it is one-to-one with key and lets the
+    # deduplication reuse the join's partitioning by issue
+    rows = facts.join(flow, "id", "left").select(
+        "id", *issue_columns(rules), tm.days_between("done_or_now", "cycle_start", 2).alias("ct_days"),
         "in_progress_days", "in_review_days", "reporter_review_days", "to_do_days",
     )
     return rows.distinct().drop("id")

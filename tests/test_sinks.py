@@ -1,5 +1,7 @@
 """Publishing replaces tables whole, validates names, and repeated runs agree."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from conftest import data_root
 from flowmetrics.plans import jobs, marts
 from flowmetrics.plans import refresh as rf
 from flowmetrics.rules import DEFAULT_RULES
-from flowmetrics.sources import sinks
+from flowmetrics.sources import sinks, versions
 
 
 @pytest.mark.parametrize("name", ["", "1abc", "a-b", "a b", "x;drop", "schema.table", "ä"])
@@ -78,3 +80,61 @@ def test_catalog_tables_load_like_files(spark, tmp_path):
     assert c.issues.schema == t.issues.schema
     assert rows_of(marts.stats_median(c, DEFAULT_RULES).collect()) == rows_of(marts.stats_median(t, DEFAULT_RULES).collect())
     spark.sql("DROP DATABASE tracker_copy CASCADE")
+
+
+@pytest.fixture
+def twice(spark, tmp_path):
+    """The marts of a small tracker, published for two instants as versions a and b."""
+    t, rules = fixture.tracker(spark), DEFAULT_RULES.with_(as_of=fixture.AS_OF)
+    for version, later in (("a", 0), ("b", 40)):
+        rf.refresh_marts(spark, t, rules.with_(as_of=rules.as_of + timedelta(days=later)), str(tmp_path), version=version)
+    return str(tmp_path), marts.all_marts(t, rules)
+
+
+def published(spark, location):
+    return {n: rows_of(sinks.read_back(spark, location, n).collect()) for n in marts.MART_NAMES}
+
+
+def test_restore_brings_all_marts_back(spark, twice):
+    location, first = twice
+    want = {n: rows_of(df.collect()) for n, df in first.items()}
+    assert published(spark, location) != want
+    assert rows_of(rf.restore_marts(spark, location, "a").collect()) == want["stats_median"]
+    assert published(spark, location) == want
+    assert all(sinks.read_back(spark, location, n).dtypes == df.dtypes for n, df in first.items())
+    entries = versions.history(spark, location).count()
+    rf.restore_marts(spark, location, "a")
+    assert versions.history(spark, location).count() == entries
+
+
+def test_unknown_version_changes_nothing(spark, twice):
+    location, _ = twice
+    before = versions.current(spark, location)
+    with pytest.raises(ValueError):
+        rf.restore_marts(spark, location, "c")
+    assert versions.current(spark, location) == before
+
+
+@pytest.mark.parametrize("after", [0, 1, 2, 3])
+def test_a_stop_while_publishing_leaves_all_old_tables(spark, twice, monkeypatch, after):
+    location, _ = twice
+    before, write, done = published(spark, location), versions.write, []
+
+    def stopping(*args, **kwargs):
+        if len(done) == after:
+            raise KeyboardInterrupt
+        done.append(args)
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(versions, "write", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        rf.refresh_marts(spark, fixture.tracker(spark), DEFAULT_RULES, location)
+    assert published(spark, location) == before
+
+
+def test_empty_tables_keep_their_schema(spark, tmp_path):
+    empty = spark.createDataFrame([], "a int, b string")
+    written = versions.write(empty, str(tmp_path), "parted", "coalesce(b, '-')")
+    versions.switch(spark, str(tmp_path), {"parted": written, "whole": versions.write(empty, str(tmp_path), "whole")})
+    for name in ("parted", "whole"):
+        assert versions.read(spark, str(tmp_path), name).schema == empty.schema and versions.read(spark, str(tmp_path), name).count() == 0
