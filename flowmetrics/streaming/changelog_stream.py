@@ -7,10 +7,10 @@ order) and processes each micro-batch with ``foreachBatch``:
 * batch rows land in a raw table partitioned by the batch id, written with
   dynamic partition overwrite, so a batch replayed after a failure replaces its
   own partition instead of adding rows twice;
-* landed rows are also partitioned by the month of the change, or by blocks of
-  issue ids where whole issues are recomputed, and a batch reads only the
-  partitions it touches: recent changes fall into recent months and issues, so
-  the work per batch does not grow with the age of the log;
+* landed rows are also partitioned by the month of the change, and by blocks of
+  issue ids where issues are recomputed, and a batch reads only the partitions it
+  touches: recent changes fall into recent months and issues, so the work per batch
+  does not grow with the age of the log;
 * results of a batch are computed from the landed history of the keys the
   batch touched and appended under the batch id as well;
 * the current result is the newest version of each key.
@@ -21,14 +21,15 @@ not yet committed and ends with the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowmetrics import schemas
+from flowmetrics.functions import time as tm
 from flowmetrics.functions.time import month_label
-from flowmetrics.operators.transitions import status_rows, time_in_status, unique_items
+from flowmetrics.operators.transitions import scope_keys, status_rows, unique_items
 from flowmetrics.rules import Rules
 
 EPOCH = "_epoch"
@@ -146,25 +147,75 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
 
 # ---------------------------------------------------------------- time in status
 
+def day_summaries(rows: DataFrame, rules: Rules) -> DataFrame:
+    """What each day of an issue adds to its times, from all status changes of that day.
+
+    ``first`` and ``last`` (with the status it moved to) are where the day joins its
+    neighbours; ``spent`` has the time between its own changes per tracked status, in
+    10**-4 days, NULL for a status that no earlier change of the day moved to.
+    """
+    day = rows.select(
+        "issue_id", F.to_date("created").alias("day"), "created", "to_string", "change_id", (-F.unix_micros("loaded_at")).alias("_later_first")
+    )
+    order = ["created", "change_id", "_later_first"]
+    day = day.withColumn("_next", F.lead("created").over(Window.partitionBy("issue_id", "day").orderBy(*order)))
+    units = tm.day_units("_next", "created", 4)
+    spent = [F.sum(F.when(F.col("to_string") == status, units)).alias(column) for status, column in rules.tracked_statuses]
+    last = F.max(F.struct(*order, F.col("to_string").alias("status")))
+    days = day.groupBy("issue_id", "day").agg(F.min("created").alias("first"), last.alias("_last"), *spent)
+    return days.select(
+        "issue_id", "day", "first", F.col("_last.created").alias("last"), F.col("_last.status").alias("status"),
+        F.struct(*[c for _, c in rules.tracked_statuses]).alias("spent"),
+    )
+
+
+def times_from_days(days: DataFrame, rules: Rules) -> DataFrame:
+    """Days in each tracked status per issue_id, from all its :func:`day_summaries`."""
+    following = F.lead("first").over(Window.partitionBy("issue_id").orderBy("day"))
+    between = F.coalesce(tm.day_units("_following", "last", 4), F.lit(0))
+    totals = []
+    for status, column in rules.tracked_statuses:
+        own, onward = F.col(f"spent.{column}"), F.when(F.col("status") == status, between)
+        entered = own.isNotNull() | onward.isNotNull()
+        totals.append((F.sum(F.when(entered, F.coalesce(own, F.lit(0)) + F.coalesce(onward, F.lit(0)))) / F.lit(10_000.0)).alias(column))
+    return days.withColumn("_following", following).groupBy("issue_id").agg(*totals)
+
+
+def _days_schema(rules: Rules) -> T.StructType:
+    spent = T.StructType([T.StructField(c, T.LongType()) for _, c in rules.tracked_statuses])
+    fields = "issue_id long, day date, first timestamp, last timestamp, status string"
+    return _with_epoch(T.StructType([*T.StructType.fromDDL(fields).fields, T.StructField("spent", spent), T.StructField(PART, T.StringType())]))
+
+
 def maintain_time_in_status(
     spark: SparkSession, stream: DataFrame, issues: DataFrame, rules: Rules, work: str, checkpoint: str
 ) -> StreamingQuery:
     """Keep time in tracked statuses per issue current as change rows arrive.
 
-    Each batch recomputes the issues it touched from their whole landed
-    history, so a late row splits the interval it falls into exactly as the
-    batch computation would.
+    The state is one summary per issue and day. A batch recomputes the days it touched from
+    the changes of those days alone, so a late row splits the interval it falls into, and then
+    adds up the summaries of the issues it touched. An issue with a very long history costs a
+    batch one row per day of it, however many changes it has had.
     """
-    raw, result = f"{work}/raw", f"{work}/time_in_status"
+    raw, days, result = f"{work}/raw", f"{work}/days", f"{work}/time_in_status"
+    schema = _days_schema(rules)
+    block_and_month = F.concat_ws("-", _issue_block(), _change_month())
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = status_rows(batch)
-        _write_epoch(rows, raw, epoch, _issue_block())
-        touched = rows.select("issue_id").distinct()
-        landed = _landed(rows, raw, _issue_block()).drop(PART, EPOCH).join(touched, "issue_id", "left_semi")
-        _write_epoch(time_in_status(issues, landed, rules), result, epoch)
+        _write_epoch(rows, raw, epoch, block_and_month)
+        day = F.to_date("created").alias("day")
+        touched = rows.select("issue_id", day).distinct()
+        landed = _landed(rows, raw, block_and_month).drop(PART, EPOCH).withColumn("day", day).join(touched, ["issue_id", "day"], "left_semi")
+        _write_epoch(day_summaries(landed, rules), days, epoch, _issue_block())
+        blocks = [r[0] for r in touched.select(_issue_block()).distinct().collect()]
+        own = spark.read.schema(schema).parquet(days).where(F.col(PART).isin(blocks)).join(touched.select("issue_id").distinct(), "issue_id", "left_semi")
+        newest = own.groupBy("issue_id", "day").agg(F.max_by(F.struct("first", "last", "status", "spent"), EPOCH).alias("_v")).select("issue_id", "day", "_v.*")
+        times = times_from_days(newest, rules).join(scope_keys(issues, rules), "issue_id")
+        _write_epoch(times.select("key", *[c for _, c in rules.tracked_statuses]), result, epoch)
 
     _ensure(spark, raw, HISTORY)
+    _ensure(spark, days, schema)
     _ensure(spark, result, time_in_status_schema(rules))
     return _run(stream, handle, checkpoint)
 

@@ -92,18 +92,20 @@ def test_streams_without_status_rows(spark, tmp_path):
 
 def test_batch_repeated_after_a_stop_before_its_commit(spark, tmp_path):
     """Without its commit record a written batch runs again and must not add rows."""
-    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    landing, work, issues = str(tmp_path / "landing"), tmp_path / "work", tracker(spark).issues
     for i, rows in enumerate(BATCHES):
         _land(spark, landing, rows, i)
 
     def run():
         cs.ingest_changelog(spark, cs.read_changelog_stream(spark, f"{landing}/*"), f"{work}/history", f"{work}/cp")
         cs.maintain_daily_entries(spark, cs.read_changelog_stream(spark, f"{landing}/*"), str(work), f"{work}/cp2")
-        tables = cs.read_history(spark, f"{work}/history"), cs.current_daily_entries(spark, str(work))
+        times = cs.read_changelog_stream(spark, f"{landing}/*")
+        cs.maintain_time_in_status(spark, times, issues, RULES, f"{work}/times", f"{work}/cp3")
+        tables = cs.read_history(spark, f"{work}/history"), cs.current_daily_entries(spark, str(work)), cs.current_time_in_status(spark, f"{work}/times", RULES)
         return [rows_of(table.collect()) for table in tables]
 
     want = run()
-    for cp in ("cp", "cp2"):
+    for cp in ("cp", "cp2", "cp3"):
         last = max((work / cp / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
@@ -118,3 +120,17 @@ def test_batch_reads_only_the_months_it_touches(spark, tmp_path):
     landed = cs._landed(spark.createDataFrame(BATCHES[1], schemas.CHANGELOG), history, cs._change_month())
     assert landed.count() == len(BATCHES[0])
     assert "_part" in landed._jdf.queryExecution().executedPlan().toString().split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_a_batch_recomputes_only_the_days_it_touches(spark, tmp_path):
+    """Changes of one issue, several a day and some at one instant, with a late one in the last batch."""
+    rows = [(1, 10 * d + h // 5, "u1", "status", "To Do", ("In Progress", "In Review", "To Do")[(d + h) % 3], t(d, h), t(d, h)) for d in range(1, 25) for h in (1, 1, 6, 23)]
+    late = (1, 999, "u1", "status", "To Do", "Reporter Review", t(7, 12), t(28))
+    landing, work, issues = str(tmp_path / "landing"), str(tmp_path / "work"), tracker(spark).issues
+    for i, batch in enumerate((rows, [late])):
+        _land(spark, landing, batch, i)
+    cs.maintain_time_in_status(spark, cs.read_changelog_stream(spark, f"{landing}/*"), issues, RULES, work, f"{work}/cp")
+    summaries = spark.read.schema(cs._days_schema(RULES)).parquet(f"{work}/days")
+    assert [r.day for r in summaries.where("_epoch = 1").collect()] == [t(7).date()]
+    want = trn.time_in_status(issues, spark.createDataFrame([*rows, late], schemas.CHANGELOG), RULES)
+    assert rows_of(cs.current_time_in_status(spark, work, RULES).collect()) == rows_of(want.collect())
