@@ -1,8 +1,9 @@
-"""When a team will have finished its open issues, from how much it finished in recent weeks."""
+"""What a team's weekly output says: when its open issues will be finished, and when its level changed."""
 
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -76,3 +77,45 @@ def backlog_forecast(issues: DataFrame, components: DataFrame, calendar: DataFra
         drawn = counts.get(team, [])
         rows.append((team, open_issues, *weeks_to_finish(open_issues, drawn + [0] * (weeks - len(drawn)), list(CHANCES.values()))))
     return issues.sparkSession.createDataFrame(rows, "team string, open_issues long, " + ", ".join(f"{c} int" for c in CHANCES))
+
+
+def steady_runs(counts: list[int], penalty: float = 3.0, shortest: int = 4) -> list[int]:
+    """Where the runs of a series begin that has settled at a new level now and then.
+
+    The split has the least squared distance from the runs' means plus a price per run, which
+    follows how much neighbouring weeks differ. Of equally good splits the one with fewest runs
+    is taken, then the one whose runs start earliest. Built up from the best splits of all
+    shorter series.
+    """
+    n, x = len(counts), np.array(counts, float)
+    price = penalty * (np.mean(np.diff(x) ** 2) / 2 if n > 1 else 0.0) * math.log(n)
+    sums, squares = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(x**2))
+    best: list[tuple[float, int, tuple[int, ...]] | None] = [(0.0, 0, ())] + [None] * n
+    for end in range(1, n + 1):
+        for start in range(max(end - shortest + 1, 1)):
+            before = best[start]
+            if before and (end - start >= shortest or start == 0 and end == n):
+                spread = squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
+                split = (round(before[0] + spread + price, 6), before[1] + 1, (*before[2], start))
+                best[end] = min(best[end] or split, split)
+    return list(best[n][2])
+
+
+def throughput_shifts(issues: DataFrame, components: DataFrame, calendar: DataFrame, rules: Rules) -> DataFrame:
+    """Runs of weeks in which a team's number of finished issues kept its level: start, weeks, mean, change.
+
+    Only the teams' weekly counts reach the driver.
+    """
+    weekly = weekly_throughput(issues, components, calendar, rules)
+    rows = []
+    for team, weeks in weekly.groupBy("team").agg(F.collect_list(F.struct("week_start", "issues"))).collect():
+        found, first = {w.week_start: w.issues for w in weeks}, min(w.week_start for w in weeks)
+        n = (max(found) - first).days // 7 + 1
+        mondays = [first + timedelta(weeks=k) for k in range(n)]
+        counts, earlier = [found.get(m, 0) for m in mondays], None
+        starts = steady_runs(counts)
+        for start, end in zip(starts, [*starts[1:], n]):
+            mean = sum(counts[start:end]) / (end - start)
+            rows.append((team, mondays[start], end - start, mean, None if earlier is None else mean - earlier))
+            earlier = mean
+    return issues.sparkSession.createDataFrame(rows, "team string, week_start date, weeks int, mean_issues double, change double")

@@ -64,11 +64,5 @@ def refresh_detailed(spark: SparkSession, t: Tracker, rules: Rules, location: st
     changelog = t.changelog.join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
     rows = marts.detail_rows(replace(t, issues=issues, changelog=changelog), rules, epics_from=t.issues)
     rewritten = marts.with_reported_type(rows, rules).select(*marts.DETAIL_COLUMNS).to(previous.schema).checkpoint()
-
-    held = previous.join(affected, "key", "left_semi").selectExpr(f"{PARTS[NAME]} AS part")
-    touched = [r.part for r in held.union(rewritten.selectExpr(PARTS[NAME])).distinct().collect()]
-    kept = versions.read(spark, location, NAME, touched).join(affected, "key", "left_anti").select(*marts.DETAIL_COLUMNS)
-    written = versions.write(kept.unionByName(rewritten), location, NAME, PARTS[NAME], **load_watermark(t))
-    written["parts"] += [p for p in published["parts"] if p["part"] not in touched]
-    versions.switch(spark, location, {NAME: written})
+    versions.merge(spark, location, NAME, rewritten, affected, PARTS[NAME], **load_watermark(t))
     return versions.read(spark, location, NAME)

@@ -24,6 +24,7 @@ from flowmetrics.operators import quality as qa
 from flowmetrics.operators import reports as rep
 from flowmetrics.operators import sprints as spr
 from flowmetrics.operators import transitions as trn
+from flowmetrics.plans import contributors as ctr
 from flowmetrics.plans import marts
 from flowmetrics.plans import incremental as inc
 from flowmetrics.plans import refresh as rf
@@ -31,7 +32,7 @@ from flowmetrics import schemas
 from flowmetrics.rules import DEFAULT_RULES, Rules
 from flowmetrics.session import checkpoint_root, run_folder
 from flowmetrics.streaming import changelog_stream as cs
-from flowmetrics.sources import sinks
+from flowmetrics.sources import sinks, versions
 from flowmetrics.sources.tables import load_tracker, read_calendar
 
 # Instant the status snapshot job rebuilds by default.
@@ -550,3 +551,17 @@ def backlog_forecast(spark: SparkSession, source_dir: str, rules: Rules = DEFAUL
     """When each team will have finished its open issues, with 50, 85 and 95 % chance."""
     t = load_tracker(spark, source_dir)
     return pln.backlog_forecast(t.issues, t.components, t.calendar, rules)
+
+
+def throughput_shifts(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """When each team's weekly output settled at a new level, and by how much it changed."""
+    t = load_tracker(spark, source_dir)
+    return pln.throughput_shifts(t.issues, t.components, t.calendar, rules)
+
+
+def contributors_rollup(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Distinct people changing issues per quarter and year, from records stored per project and day."""
+    t = load_tracker(spark, source_dir)
+    target = location or run_folder(spark, "contributors")
+    ctr.record_contributors(spark, t, target)
+    return ctr.contributors_rollup(versions.read(spark, target, ctr.NAME))

@@ -102,3 +102,19 @@ def read(spark: SparkSession, location: str, name: str, parts: list[str] | None
     schema = StructType.fromJson(json.loads(tables[name]["schema"]))
     folders = [f"{location.rstrip('/')}/{p['folder']}" for p in tables[name]["parts"] if parts is None or p["part"] in parts]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge(spark: SparkSession, location: str, name: str, rows: DataFrame, replaced: DataFrame, part_by: str, **properties: str) -> None:
+    """Put ``rows`` in the place of the rows of table ``name`` that have a key of ``replaced``.
+
+    The columns of ``replaced`` are the key, never null. Only the parts that hold such rows, or
+    will, are rewritten; the others stay as they are. ``rows`` is read twice. All of it becomes
+    current in one switch, with the new ``properties``.
+    """
+    key, previous = replaced.columns, read(spark, location, name)
+    held = previous.join(replaced, key, "left_semi").selectExpr(f"{part_by} AS part").union(rows.selectExpr(part_by))
+    touched = [r.part for r in held.distinct().collect()]
+    kept = read(spark, location, name, touched).join(replaced, key, "left_anti").select(*previous.columns)
+    written = write(kept.unionByName(rows).to(previous.schema), location, name, part_by, **properties)
+    written["parts"] += [p for p in current(spark, location)[name]["parts"] if p["part"] not in touched]
+    switch(spark, location, {name: written})

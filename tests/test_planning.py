@@ -1,6 +1,8 @@
 """Backlog forecasts against plain simulation, and the reports on holders of work."""
 
+import math
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +54,37 @@ def test_most_at_once_over_days(spark):
     for row in rows[1:]:
         pieces = pieces.union(row)
     assert most_at_once(pieces, ["k"]).first().max_parallel == 2
+
+
+def best_split(x, penalty=3.0, shortest=4):
+    """The best of all splits, tried one by one."""
+    n = len(x)
+    price = penalty * sum((a - b) ** 2 for a, b in zip(x, x[1:])) / max(2 * (n - 1), 1) * math.log(n)
+    options = []
+    for runs in range(1, max(n // shortest, 1) + 1):
+        for inner in combinations(range(1, n), runs - 1):
+            edges = [0, *inner, n]
+            pieces = [x[a:b] for a, b in zip(edges, edges[1:])]
+            if runs == 1 or min(map(len, pieces)) >= shortest:
+                cost = sum((v - sum(p) / len(p)) ** 2 for p in pieces for v in p) + price * runs
+                options.append((round(cost, 6), runs, edges[:-1]))
+    return min(options)[2]
+
+
+def test_runs_equal_the_best_of_all_splits():
+    rng = random.Random(2)
+    series = [[rng.randint(0, 4) + 6 * (k > n // 2) * rng.randint(0, 1) for k in range(n)] for n in (1, 3, 7, 8, 9, 13, 16, 18) for _ in range(4)]
+    series += [[5] * 17, [1] * 6 + [9] * 6, [0] * 5 + [20] * 5 + [3] * 6]
+    for x in series:
+        assert planning.steady_runs(x) == best_split(x)
+    assert planning.steady_runs([5] * 40) == [0] and planning.steady_runs([2, 3] * 10 + [12, 13] * 10) == [0, 20]
+
+
+def test_runs_cover_every_week(spark):
+    source = str(data_root() / "sf0.01")
+    runs = jobs.throughput_shifts(spark, source).collect()
+    weekly = jobs.weekly_throughput(spark, source).groupBy("team").agg(F.min("week_start"), F.max("week_start"), F.sum("issues")).collect()
+    for team, first, last, issues in weekly:
+        own = sorted((r for r in runs if r.team == team), key=lambda r: r.week_start)
+        assert own[0].week_start == first and sum(r.weeks for r in own) == (last - first).days // 7 + 1
+        assert round(sum(r.weeks * r.mean_issues for r in own), 6) == issues and own[0].change is None

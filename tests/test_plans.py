@@ -13,6 +13,7 @@ WRITERS = {
     "refresh_marts", "publish_table", "changelog_validation", "issue_validation", "lead_time_model",
     "ingest_arrivals", "changelog_incremental_ingest", "stream_time_in_status", "streaming_time_in_status",
     "stream_daily_status_entries", "streaming_daily_status_entries", "refresh_stats_detailed",
+    "contributors_rollup",
 }
 PURE = sorted(
     name for name, fn in vars(jobs).items()
