@@ -29,3 +29,9 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert all(cut[200 + i].text == own[i] and cut[200 + i].n_chars == len(cut[200 + i].text) for i in range(3))
     assert all(cut[i].text == clean[i][1] and cut[i].n_chars == 5 for i in range(20))
     assert all(r.n_tokens == len(r.ids) > 0 for r in seen["tokens"])
+
+
+def test_texts_without_repeats_pass_unchanged(spark, tmp_path):
+    rows = [(1, None, None, "a", None), (2, "", "en", None, 0), (3, " a\n\n b ", "en", "a", 99), (None, "c", None, None, 1)]
+    got = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, rows))
