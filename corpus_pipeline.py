@@ -37,11 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once out of the texts."""
-    left = repeated_passages.without_repeats(docs, carry=F.struct(*docs.columns))
-    cut = F.col("n_removed") > 0
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    left = repeated_passages.without_repeats(docs, carry=F.struct(others, F.col("text").isNull().alias("empty")))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    changed = {"text": F.when(cut, F.col("text")).otherwise(F.col("carried.text")), "n_chars": F.when(cut, length).otherwise(F.col("carried.n_chars"))}
-    return left.select(*[changed.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
+    changed = {
+        "text": F.when(~F.col("carried.empty"), F.col("text")),
+        "n_chars": F.when(F.col("n_removed") > 0, length).otherwise(F.col("carried.row.n_chars")),
+    }
+    return left.select(*[changed.get(c, F.col("carried.row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
