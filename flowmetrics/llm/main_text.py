@@ -5,7 +5,9 @@ lies in links. The element whose children have the largest sum of densities hold
 the article, or a part of it: from there the choice moves up the path towards the
 body, to the outermost element that is at least as dense as the whole body. Menus,
 headers, footers, sidebars, adverts, forms and comments are left out by their tag,
-role, class or id, wherever they stand.
+role, class or id, wherever they stand. A class or id never leaves out an element
+that holds the page's article element, or nearly all of its text, or most of it where
+there is no such element: that is a wrapper named after something in it.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,110 +42,119 @@ _LEFT_OUT_NAMES = set(
     "menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+#: Names that start so tell what an element has around or in it, not what it is.
+_ABOUT_OTHERS = {"has", "with", "no", "without", "is", "show", "hide"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ARTICLE = {"article", "main", "body", "html"}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "left_out", "in_article", "link", "first", "last", "chars", "tags", "link_chars", "link_tags", "children")
+    __slots__ = ("tag", "parent", "left_out", "named", "visible", "has_article", "in_article", "link", "first", "last", "chars", "tags", "link_chars", "link_tags", "children")
 
-    def __init__(self, tag: str, parent: _Element | None, first: int, left_out: bool):
+    def __init__(self, tag: str, parent: _Element | None, first: int, left_out: bool, named: bool = False):
         self.tag, self.parent, self.first, self.last = tag, parent, first, -1
-        self.left_out = left_out or (parent is not None and parent.left_out)
-        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        self.left_out, self.named, self.visible = left_out or (parent is not None and parent.left_out), named, 0
+        self.has_article = tag in ("article", "main")
+        self.in_article = self.has_article or (parent is not None and parent.in_article)
         self.link = tag == "a" or (parent is not None and parent.link)
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.children = 1, []
 
 
-def _is_left_out(tag: str, attributes: str, parent: _Element) -> bool:
-    """Whether a tag, role, class or id marks what surrounds an article.
+def _surrounds(tag: str, attributes: str, parent: _Element) -> tuple[bool, bool]:
+    """Whether a tag or role, and whether a class or id, marks what surrounds an article.
 
     Ids of headings, and of sections inside an article, repeat their titles and say
     nothing; their classes, and other ids inside an article, count as a whole only. An
     article's own header stays.
     """
     if tag in _LEFT_OUT or tag == "header" and not parent.in_article:
-        return True
+        return True, False
     if not attributes or tag in _ARTICLE:
-        return False
+        return False, False
     titled = tag in _HEADINGS or tag == "section" and parent.in_article
+    listed = _LEFT_OUT_NAMES - ({"header"} if parent.in_article else set())
+    named = False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "role":
-            listed = not _LEFT_OUT_ROLES.isdisjoint(value.split())
-        elif name == "id" and titled:
-            listed = False
-        else:
+            if not _LEFT_OUT_ROLES.isdisjoint(value.split()):
+                return True, False
+        elif name == "class" or not titled:
             whole = titled or name == "id" and parent.in_article
-            names = set(value.split() if whole else re.split(r"[\s_-]+", value))
-            listed = bool(names & _LEFT_OUT_NAMES - ({"header"} if parent.in_article else set()))
-        if listed:
-            return True
-    return False
+            for own in value.split():
+                words = [own] if whole else [w for w in re.split("[_-]+", own) if w]
+                named |= bool(words) and words[0] not in _ABOUT_OTHERS and not listed.isdisjoint((words[0], words[-1]))
+    return False, named
 
 
-def _parse(page: str) -> tuple[list[_Element], list[tuple[str | None, bool]]]:
-    """Elements in page order, and pieces of text; a piece of None ends a block."""
+def _parse(page: str) -> tuple[list[_Element], list[tuple[str | None, _Element]]]:
+    """Elements in page order, and pieces of text with their element; a piece of None ends a block."""
     root = _Element("html", None, 0, False)
     elements, pieces, open_ = [root], [], [root]
-    at, end = 0, len(page)
+    at, end, last = 0, len(page), page.rfind(">")
+    counts: Counter[str] = Counter()
 
     def close(upto: int) -> None:
         while len(open_) > upto:
             element = open_.pop()
+            counts[element.tag] -= 1
             if element.tag not in _INLINE:
-                pieces.append((None, element.parent.left_out if element.parent else False))
+                pieces.append((None, element.parent or root))
             element.last = len(pieces)
 
     def add(text: str) -> None:
         element = open_[-1]
         text = html.unescape(text)
-        pieces.append((text, element.left_out))
+        pieces.append((text, element))
         size = len(text.strip())
         element.chars += size
         element.link_chars += size if element.link else 0
+        element.visible += 0 if element.left_out else size
         if size:
-            element.children.append(None if element.left_out else float(size))
+            element.children.append(float(size))
 
     while at < end:
-        token = _TOKEN.search(page, at)
+        # Behind the last ">" no tag can end, and looking for one again and again takes very long.
+        token = _TOKEN.search(page, at, last + 1)
         if token is None:
-            add(page[at:])
+            add(page[at:].split("<!--", 1)[0])
             break
         if token.start() > at:
             add(page[at : token.start()])
         at = token.end()
+        if token[0].startswith("<!--") and not token[0].endswith("-->"):
+            break
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if token["close"]:
-            match = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
-            if match:
-                close(match)
+            if counts[tag] > 0:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag))
             continue
-        if token[0].endswith("/>") and (tag in ("svg", "math") or any(e.tag in ("svg", "math") for e in open_)):
+        if token[0].endswith("/>") and (tag in ("svg", "math") or counts["svg"] + counts["math"] > 0):
             continue
         if tag in _RAW:
             closing = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else end
             continue
         if tag in _VOID:
-            pieces.append((" ", False) if tag == "br" else (None, open_[-1].left_out) if tag == "hr" else ("", False))
+            pieces.append(({"br": " ", "hr": None}.get(tag, ""), open_[-1]))
             continue
         if tag == "body":
             close(1)
         elif tag not in _INLINE:
             ends = {"p"} | _CLOSES_ITSELF.get(tag, set())
             for i in range(len(open_) - 1, 0, -1):
+                if open_[i].tag in _SCOPES or not any(counts[t] > 0 for t in ends):
+                    break
                 if open_[i].tag in ends:
                     close(i)
-                elif open_[i].tag in _SCOPES:
-                    break
-            pieces.append((None, open_[-1].left_out))
+            pieces.append((None, open_[-1]))
         if tag == "html":
             continue
-        element = _Element(tag, open_[-1], len(pieces), _is_left_out(tag, token["attributes"] or "", open_[-1]))
+        element = _Element(tag, open_[-1], len(pieces), *_surrounds(tag, token["attributes"] or "", open_[-1]))
+        counts[tag] += 1
         element.link_tags = int(element.link)
         elements.append(element)
         open_.append(element)
@@ -172,6 +184,12 @@ def main_text(page: str | None) -> str:
         up.tags += element.tags
         up.link_chars += element.link_chars
         up.link_tags += element.link_tags
+        up.visible += element.visible
+        up.has_article = up.has_article or element.has_article
+    most = (0.9 if elements[0].has_article else 0.5) * elements[0].visible
+    for element in elements[1:]:
+        surrounds = element.named and not element.has_article and element.visible <= most
+        element.left_out = element.left_out or surrounds or element.parent.left_out
     body = next((e for e in elements if e.tag == "body"), elements[0])
     density = {id(e): _density(e, body) for e in elements}
     for element in elements[1:]:
@@ -185,13 +203,15 @@ def main_text(page: str | None) -> str:
         if density[id(step)] >= density[id(body)]:
             chosen = step
     blocks, block = [], []
-    for text, left_out in [*pieces[chosen.first : chosen.last], (None, False)]:
-        if text is None and not left_out:
+    for text, element in pieces[chosen.first : chosen.last]:
+        if element.left_out:
+            continue
+        if text is None:
             blocks.append(" ".join("".join(block).split()))
             block = []
-        elif not left_out:
+        else:
             block.append(text)
-    return "\n".join(filter(None, blocks))
+    return "\n".join(filter(None, [*blocks, " ".join("".join(block).split())]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

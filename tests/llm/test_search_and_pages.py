@@ -1,6 +1,9 @@
 """Top-k search against brute force, and main texts of small invented pages."""
 
 import random
+import time
+
+import pytest
 
 from flowmetrics.llm.main_text import extract, main_text
 from flowmetrics.llm.top_k_search import top_k, whole_numbers
@@ -48,3 +51,23 @@ def test_titles_in_ids_and_classes_stay_in_the_article():
       <section id="social-security"><h3 class="ad-hoc">Pensions</h3><p>More text.</p></section>
       <div class="related-posts">Others</div><div id="comments">Nice!</div><section class="share">Send</section></article>"""
     assert main_text(page).split("\n") == ["Title", "Related work", "Some text.", "Pensions", "More text."]
+
+
+@pytest.mark.parametrize("name", ["post", "content-sidebar-wrap", "post has-comments", "container with-sidebar", "page-header-fixed", "header-fixed", "comments"])
+def test_wrappers_named_after_what_they_hold(name):
+    page = f"""<body><div class="site-header">A site</div><div class="{name}"><div><h1>Title</h1><p>A first paragraph of some length.</p>
+      <p>And a second one, of about the same length.</p></div><div class="sidebar">Other news</div></div><div id="footer">All rights reserved</div></body>"""
+    assert main_text(page).split("\n") == ["Title", "A first paragraph of some length.", "And a second one, of about the same length."]
+
+
+@pytest.mark.parametrize("page", ["<a " * 700_000, "<div>" * 200_000 + "deep", "<p>x" * 300_000, "<b>" * 200_000 + "</i>" * 200_000, "<!-- " * 300_000, "x < y " * 200_000, "x > " + "<a " * 300_000 + "<!--"])
+def test_long_odd_pages_take_linear_time(page):
+    began = time.monotonic()
+    main_text(page)
+    assert time.monotonic() - began < 30
+
+
+def test_an_advert_longer_than_the_article():
+    page = """<body><div class="ad">Buy this now, it is the best of all things that you can buy.</div>
+      <div class="sidebar-left wide"><article><p>A short article.</p></article></div></body>"""
+    assert main_text(page) == "A short article."
