@@ -120,7 +120,8 @@ def lead_time_model(
     Returns the predictions, the chosen candidate's name and every candidate's
     validation error. The chosen model is saved under ``folder/model`` and
     the predictions come from that saved copy; the models fitted for validation
-    stay under ``folder/validation``.
+    stay under ``folder/validation``. Where no issue was finished before ``cutoff``, every
+    prediction is 0.
     """
     feats = creation_features(issues, components, rules)
     lt = lead_and_cycle_days(issues, changelog, rules).select("key", "lt_days")
@@ -132,11 +133,11 @@ def lead_time_model(
         .checkpoint()
     )
     done_at = F.unix_micros("done")
-    cut = F.lit(int(train.select(done_at.alias("_at")).approxQuantile("_at", [0.8], 0.001)[0]))
+    cut = F.lit(int(next(iter(train.select(done_at.alias("_at")).approxQuantile("_at", [0.8], 0.001)), 0)))
     older, newer = train.where(done_at < cut), train.where(done_at >= cut)
 
     scores = {}
-    for name in (*MEDIAN_LEVELS, "boosted_trees"):
+    for name in (*MEDIAN_LEVELS, *(["boosted_trees"] if older.limit(1).count() else [])):
         trial = f"{folder}/validation/{name}"
         save_candidate(name, older, trial)
         scores[name] = _mean_error(predict_lead_time(name, trial, newer))

@@ -7,7 +7,7 @@ executors as Python objects.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 # Reporting instant the published marts are computed for: the time the current
@@ -43,11 +43,12 @@ SIZE_POINTS = (
     (("XL", "xl"), 8),
 )
 
-# Issue numbers of project BC whose type is reported as 'Fail'.
-FAIL_NUMBERS = (
-    4286, 4294, 4278, 4265, 4259, 4251, 4170, 4150, 4134, 4035, 4034, 4028,
-    4026, 4014, 4001, 3994, 3988, 3980, 3976, 3951, 3939, 3938, 3937, 3921,
-    3920, 3915, 3907, 3795,
+# Issues whose type is reported as 'Fail'.
+FAIL_KEYS = (
+    "BC-4286", "BC-4294", "BC-4278", "BC-4265", "BC-4259", "BC-4251", "BC-4170", "BC-4150",
+    "BC-4134", "BC-4035", "BC-4034", "BC-4028", "BC-4026", "BC-4014", "BC-4001", "BC-3994",
+    "BC-3988", "BC-3980", "BC-3976", "BC-3951", "BC-3939", "BC-3938", "BC-3937", "BC-3921",
+    "BC-3920", "BC-3915", "BC-3907", "BC-3795",
 )
 
 # Workload categories of the sales mix: (issue_type, load_type, weight).
@@ -88,7 +89,7 @@ class Rules:
     done_status: str = "Done"
     lookback_days: int = 180
     fail_type: str = "Fail"
-    fail_keys: tuple[str, ...] = tuple(f"BC-{n}" for n in FAIL_NUMBERS)
+    fail_keys: tuple[str, ...] = FAIL_KEYS
     workload_team: str = "sales"
     load_types: tuple[tuple[str, str, float], ...] = LOAD_TYPES
     default_load_type: str = ""
@@ -98,7 +99,6 @@ class Rules:
     review_statuses: tuple[str, ...] = ("In Review", "Reporter Review")
     active_statuses: tuple[str, ...] = ("In Progress", "In Review")
     review_limit_days: float = 5.0
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "Rules":
         """A copy with some rules changed."""

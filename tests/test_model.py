@@ -12,6 +12,7 @@ from flowmetrics.operators.issues import in_scope, issue_teams
 from flowmetrics.operators.transitions import lead_and_cycle_days
 from flowmetrics.plans import jobs
 from flowmetrics.rules import DEFAULT_RULES
+from flowmetrics.sources import sinks
 from flowmetrics.sources.tables import load_tracker
 
 CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -60,8 +61,15 @@ def test_saved_candidate_predicts_new_issues(spark, scratch, name):
 def test_job_saves_the_chosen_model(spark, scratch):
     source = str(data_root() / "sf0.01")
     written = {r.key: r.predicted_lt_days for r in jobs.lead_time_model(spark, source, location=scratch).collect()}
-    chosen = spark.read.parquet(f"{scratch}/lead_time_model_candidates").where("chosen").first()
+    chosen = sinks.read_back(spark, scratch, "lead_time_model_candidates").where("chosen").first()
     t = load_tracker(spark, source)
     new = mdl.creation_features(t.issues, t.components, DEFAULT_RULES).where(F.col("created") >= F.lit(CUTOFF))
     again = mdl.predict_lead_time(chosen.candidate, chosen.saved_in, new).select("key", "prediction").collect()
     assert {r.key: r.prediction for r in again} == written
+
+
+def test_no_issue_finished_before_the_cutoff(spark, scratch):
+    t = load_tracker(spark, str(data_root() / "sf0.001"))
+    early = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    predictions, _, scores = mdl.lead_time_model(t.issues, t.changelog, t.components, DEFAULT_RULES, early, scratch)
+    assert {r.predicted_lt_days for r in predictions.collect()} == {0.0} and "boosted_trees" not in scores

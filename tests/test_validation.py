@@ -5,6 +5,7 @@ import pytest
 from compare import rows_of
 from conftest import data_root
 from flowmetrics.plans import jobs
+from flowmetrics.sources import sinks
 
 
 @pytest.mark.parametrize("extract", ["sf0.001", "odd"])
@@ -13,7 +14,7 @@ def test_clean_and_quarantined_items_split_the_log(spark, scratch, extract):
     if not source.exists():
         pytest.skip(f"no extract {extract}")
     quarantined = jobs.changelog_validation(spark, str(source), location=scratch)
-    clean = spark.read.parquet(f"{scratch}/changelog_clean")
+    clean = sinks.read_back(spark, scratch, "changelog_clean")
     items = jobs.changelog_dedup(spark, str(source))
     item = ["change_id", "field_id"]
     assert quarantined.count() > 0
