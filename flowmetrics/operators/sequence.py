@@ -197,3 +197,34 @@ def rank_among_earlier(
     cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(part)]
     out = rows.join(counts, cond, "inner")
     return out.select(*df.columns, (F.col("_before") + F.col("_rank_in")).cast("int").alias(name))
+
+
+def filled_forward(
+    df: DataFrame,
+    entity: Sequence[str],
+    time_col: str,
+    values: Sequence[str],
+    *,
+    bucketed: bool = True,
+    bucket_micros: int = BUCKET_MICROS,
+) -> DataFrame:
+    """Replace each NULL in ``values`` by the entity's last earlier value that is not NULL.
+
+    An entity's times must differ. ``bucketed=False`` uses one window per entity.
+    """
+    entity = list(entity)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    if not bucketed:
+        w = Window.partitionBy(*entity).orderBy(time_col).rowsBetween(*so_far)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in values})
+    part = [*entity, _B]
+    dealt = df.withColumn(_B, _bucket(time_col, bucket_micros)).repartition(*part)
+    w_in = Window.partitionBy(*part).orderBy(time_col).rowsBetween(*so_far)
+    rows = dealt.withColumns({c: F.last(c, ignorenulls=True).over(w_in) for c in values})
+    latest = dealt.groupBy(*part).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(time_col))).alias(c) for c in values]
+    )
+    earlier = Window.partitionBy(*entity).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = latest.select(*part, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in values])
+    filled = {c: F.coalesce(c, f"_before_{c}") for c in values}
+    return rows.join(before, part).select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])

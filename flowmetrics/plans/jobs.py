@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowmetrics.operators import changelog as chg
 from flowmetrics.operators import epics as epc
 from flowmetrics.operators import flow as flw
+from flowmetrics.operators import handovers as hnd
 from flowmetrics.operators import holders as hld
 from flowmetrics.operators import issues as iss
 from flowmetrics.operators import markov as mkv
@@ -23,7 +24,9 @@ from flowmetrics.operators import planning as pln
 from flowmetrics.operators import quality as qa
 from flowmetrics.operators import reports as rep
 from flowmetrics.operators import sprints as spr
+from flowmetrics.operators import team_model as tmm
 from flowmetrics.operators import transitions as trn
+from flowmetrics.operators import versions_of_issues as ver
 from flowmetrics.plans import contributors as ctr
 from flowmetrics.plans import marts
 from flowmetrics.plans import incremental as inc
@@ -37,7 +40,7 @@ from flowmetrics.sources.tables import load_tracker, read_calendar
 
 # Instant the status snapshot job rebuilds by default.
 SNAPSHOT_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
-# Issues finished before this instant train the lead-time model.
+# Issues finished before this instant train the lead-time model; those created before it, the team model.
 MODEL_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
@@ -565,3 +568,30 @@ def contributors_rollup(spark: SparkSession, source_dir: str, location: str | No
     target = location or run_folder(spark, "contributors")
     ctr.record_contributors(spark, t, target)
     return ctr.contributors_rollup(versions.read(spark, target, ctr.NAME))
+
+
+def handoff_network(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How central each person is among the people who pass issues to each other."""
+    t = load_tracker(spark, source_dir)
+    return hnd.handoff_network(t.issues, t.changelog, rules)
+
+
+def issue_versions(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Write every issue's versions with their validity times as a table, and return it."""
+    t = load_tracker(spark, source_dir)
+    target = location or run_folder(spark, "issue_versions")
+    sinks.replace_table(ver.issue_versions(t.issues, t.changelog, t.users), target, "issue_versions")
+    return sinks.read_back(spark, target, "issue_versions")
+
+
+def team_suggestions(
+    spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES, cutoff: datetime = MODEL_CUTOFF,
+    location: str | None = None,
+) -> DataFrame:
+    """Learn teams from issues created before ``cutoff``, save the model, write and return the suggestions."""
+    t = load_tracker(spark, source_dir)
+    target = location or run_folder(spark, "team_suggestions")
+    saved = f"{target}/team_model/{uuid.uuid4().hex}"
+    suggestions = tmm.team_suggestions(t.issues, t.components, t.sprints, rules, cutoff, saved)
+    sinks.replace_table(suggestions, target, "team_suggestions")
+    return sinks.read_back(spark, target, "team_suggestions")
