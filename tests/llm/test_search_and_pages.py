@@ -5,11 +5,16 @@ import time
 
 import pytest
 
+from flowmetrics.llm import top_k_search
 from flowmetrics.llm.main_text import extract, main_text
 from flowmetrics.llm.top_k_search import top_k, whole_numbers
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("vector_block, query_block, part_blocks", [(4096, 512, 8), (32, 3, 1)])
+def test_search_equals_brute_force(spark, monkeypatch, vector_block, query_block, part_blocks):
+    monkeypatch.setattr(top_k_search, "VECTOR_BLOCK", vector_block)
+    monkeypatch.setattr(top_k_search, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(top_k_search, "PART_BLOCKS", part_blocks)
     rng = random.Random(7)
     rows = [(i, [rng.gauss(0, 0.3 if i % 3 else 0.01) for _ in range(8)]) for i in range(400)] + [(400, [0.1] * 3), (450, [0.2] * 3)]
     rows += [(500, None), (501, [None] * 8), (502, [float("nan")] * 8), (503, [float("inf")] * 8), (504, [])]
@@ -24,6 +29,15 @@ def test_search_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_search_of_ties_missing_ids_and_nothing(spark):
+    schema = "vec_id long, vector array<long>"
+    vectors = spark.createDataFrame([(i, [1, 2]) for i in range(9, 0, -1)] + [(None, [9, 9]), (3, [1, 2])], schema)
+    queries = vectors.filter("vec_id IS NULL OR vec_id = 1")
+    assert sorted(map(tuple, top_k(vectors, queries, 4).collect())) == [(1, 1, 2, 5), (1, 2, 3, 5), (1, 3, 3, 5), (1, 4, 4, 5)]
+    nothing = spark.createDataFrame([], schema)
+    assert top_k(nothing, queries).count() == top_k(vectors, nothing).count() == top_k(nothing, nothing).count() == 0
+
+
 def test_article_without_what_surrounds_it():
     page = """<html><head><title>no</title></head><body class="with-sidebar"><header>Site</header><nav><a href=a>Menu</a></nav>
       <div id=page><div class="post"><h2>Title &amp;&nbsp;more</h2><div><p>A first  <b>long</b>
