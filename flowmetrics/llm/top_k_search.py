@@ -26,10 +26,11 @@ from flowmetrics.llm.store import keep, shuffle_partitions, table
 QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
 #: Vector blocks that a part holds on average; their lists stay in memory while queries pass.
 PART_BLOCKS = 8
-#: Share of each list that is read before bounds are compared, and again.
-DEPTHS = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 3 / 4, 1.0)
+#: Share of each list that is read before bounds are compared, and again. With 64 dimensions
+#: bounds rule out no vector before a quarter is read, and most of them at half.
+DEPTHS = (0.5, 0.7, 0.85, 1.0)
 #: Share of a block's vectors that may be left when final scores are resolved.
-FEW = 1 / 16
+FEW = 0.25
 
 _BLOCK = "size int, ids binary, vectors binary"
 
