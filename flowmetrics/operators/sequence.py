@@ -23,7 +23,7 @@ BUCKET_MICROS = MICROS_PER_DAY
 
 # Rows an entity may have before its history is cut into buckets; a session can
 # override it with the setting below.
-HOT_ROWS = 2_000_000
+HOT_ROWS = 100_000
 HOT_ROWS_SETTING = "spark.flowmetrics.hotRows"
 # Hot entities are marked through a broadcast table of at most this many keys;
 # beyond it every entity takes the bucketed path.
@@ -64,6 +64,9 @@ def by_heat(
         return apply(scoped, False)
     if n_hot > MAX_HOT_KEYS:
         return apply(scoped, True)
+    if scope is not None:
+        # the joins below drop NULL entities anyway; said here, both parts read the same shuffled rows
+        df = df.dropna(subset=entity)
     marked = df.join(F.broadcast(hot), entity, "left")
     cold, warm = marked.where(F.col("_hot").isNull()).drop("_hot"), marked.where(F.col("_hot")).drop("_hot")
     if scope is not None:

@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Shuffled bytes that one task takes. Ordered histories fill many times that in memory.
+PARTITION_SIZE = "16m"
+PARTITION_SIZE_SETTING = "spark.flowmetrics.partitionSize"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -16,6 +19,12 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def bound_partitions(spark: SparkSession) -> None:
+    """Keep what one task sorts small, however large the tables are."""
+    size = spark.conf.get(PARTITION_SIZE_SETTING, PARTITION_SIZE)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmetrics import schemas
-from flowmetrics.session import use_utc
+from flowmetrics.session import bound_partitions, use_utc
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -65,8 +65,9 @@ class Tracker:
 
 
 def load_tracker(spark: SparkSession, source_dir: str) -> Tracker:
-    """All tracker sources under ``source_dir``; sets the session to UTC."""
+    """All tracker sources under ``source_dir``; sets the session to UTC and to small partitions."""
     use_utc(spark)
+    bound_partitions(spark)
     return _tracker_from(lambda name: read_table(spark, source_dir, name))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from conftest import data_root
 from flowmetrics.operators import transitions as trn
-from flowmetrics.operators.sequence import rank_among_earlier, with_neighbours
+from flowmetrics.operators.sequence import by_heat, rank_among_earlier, with_neighbours
 from flowmetrics.rules import DEFAULT_RULES
 from flowmetrics.sources.tables import load_tracker
 
@@ -91,6 +91,12 @@ def test_threshold_from_session_setting(spark):
     assert rows_of(plain.collect()) == rows_of(hot.collect())
 
 
+def test_an_entity_of_some_hundred_thousand_rows_is_cut_into_buckets(spark):
+    paths, df = [], spark.range(150_000).select(F.lit(1).alias("entity"))
+    by_heat(df, ["entity"], lambda part, bucketed: paths.append(bucketed) or part)
+    assert paths == [False, True]
+
+
 def test_hot_issue_is_spread_without_broadcast_joins(spark):
     """Even where the scope is joined by a shuffle on the issue, one issue's rows lie in several tasks."""
     t = load_tracker(spark, str(data_root() / "sf0.01"))
