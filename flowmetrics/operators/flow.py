@@ -360,11 +360,15 @@ def stay_pieces(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFr
 
 
 def status_days_by_team_month(issues: DataFrame, changelog: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
-    """Days spent in each status per team and calendar month, stays cut at month starts."""
+    """Days spent in each status per team and calendar month, stays cut at month starts.
+
+    Pieces are summed per issue, month and status before they meet the teams, so an
+    issue with very many stays brings few rows to the join.
+    """
     teams = issue_teams(issues, components, rules).withColumnRenamed("id", "issue_id")
-    rows = stay_pieces(issues, changelog, rules).join(teams, "issue_id", "inner")
-    return rows.groupBy("team", "month", "status").agg(
-        F.sum("days").alias("days"), F.count_distinct("issue_id").alias("issues")
+    spent = stay_pieces(issues, changelog, rules).groupBy("issue_id", "month", "status").agg(F.sum("days").alias("days"))
+    return spent.join(teams, "issue_id", "inner").groupBy("team", "month", "status").agg(
+        F.sum("days").alias("days"), F.count(F.lit(1)).alias("issues")
     )
 
 

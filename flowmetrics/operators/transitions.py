@@ -44,7 +44,7 @@ def ordered_status_rows(changelog: DataFrame, *, once: bool) -> DataFrame:
     """
     rows = status_rows(changelog)
     if once:
-        rows = unique_items(rows)
+        rows = unique_items(rows, ["issue_id", "change_id", "from_string", "to_string", "created", "loaded_at"])
     return rows.select(
         "issue_id", "change_id", "from_string", "to_string", "created",
         (-F.unix_micros("loaded_at")).alias("_later_first"),
