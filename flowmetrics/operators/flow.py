@@ -37,17 +37,20 @@ def _day_segments(issues: DataFrame, changelog: DataFrame, rules: Rules) -> Data
     segment) the issue counts under status. An issue appears on the day it is
     created; before its first change it holds that change's from_string, and
     with no change its stored status. Changes dated before the issue appears
-    fold into its first day. Work is per (issue, day), so a history of any
-    length reduces to at most one row per calendar day.
+    fold into its first day. Changes are reduced to one row per issue and day
+    before they meet the issues, so no task holds a long history.
     """
     scoped = in_scope(issues, rules).select("id", F.to_date("created").alias("_appear"), "status")
-    items = unique_items(status_rows(changelog)).select(
-        F.col("issue_id").alias("id"), "change_id", "from_string", "to_string", "created"
-    ).join(scoped.select("id", "_appear"), "id", "inner")
-    per_day = items.groupBy("id", F.greatest(F.to_date("created"), F.col("_appear")).alias("start_day")).agg(
+    items = unique_items(status_rows(changelog), ["issue_id", "change_id", "from_string", "to_string", "created"])
+    days = items.groupBy(F.col("issue_id").alias("id"), F.to_date("created").alias("_day")).agg(
         F.max(F.struct("created", "change_id", "to_string")).alias("_last"),
         F.min(F.struct("created", "change_id", "from_string")).alias("_first"),
     )
+    per_day = (
+        days.join(scoped.select("id", "_appear"), "id", "inner")
+        .groupBy("id", F.greatest("_day", "_appear").alias("start_day"))
+        .agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+    )
     firsts = per_day.groupBy("id").agg(F.min("_first").alias("_first"), F.min("start_day").alias("_from"))
     initial = (
         scoped.join(firsts, "id", "left")

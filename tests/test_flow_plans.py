@@ -11,6 +11,13 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_status_counts_join_one_row_per_issue_and_day(spark):
+    t = tracker(spark)
+    joined = _plan(flow._day_segments(t.issues, t.changelog, DEFAULT_RULES)).split("Join Inner", 1)[1]
+    below = joined.split("Union", 1)[0].split("Join", 1)[0]
+    assert re.search(r"Aggregate \[issue_id#", below)
+
+
 def test_status_days_join_teams_after_summing_per_issue_and_month(spark):
     t = tracker(spark)
     plan = _plan(flow.status_days_by_team_month(t.issues, t.changelog, t.components, DEFAULT_RULES))
