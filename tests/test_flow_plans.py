@@ -22,3 +22,9 @@ def test_status_days_join_teams_after_summing_per_issue_and_month(spark):
     t = tracker(spark)
     plan = _plan(flow.status_days_by_team_month(t.issues, t.changelog, t.components, DEFAULT_RULES))
     assert re.search(r"Aggregate \[issue_id#", plan.split("Join Inner", 1)[1])
+
+
+def test_weekly_flow_counts_from_one_row_per_issue_and_day(spark):
+    t = tracker(spark)
+    plan = _plan(flow.cumulative_flow_weekly(t.issues, t.changelog, t.components, t.calendar, DEFAULT_RULES))
+    assert re.search(r"Aggregate \[issue_id#", plan)
