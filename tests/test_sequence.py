@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from conftest import data_root
+from fixture import tracker
 from flowmetrics.operators import transitions as trn
 from flowmetrics.operators.sequence import by_heat, rank_among_earlier, with_neighbours
 from flowmetrics.rules import DEFAULT_RULES
@@ -97,6 +98,26 @@ def test_an_entity_of_some_hundred_thousand_rows_is_cut_into_buckets(spark):
     assert paths == [False, True]
 
 
+def test_transitions_of_a_long_history_are_ordered_in_buckets(spark, monkeypatch):
+    issues = tracker(spark).issues
+    created = F.timestamp_seconds(F.lit(1_709_251_200) + F.col("id") * 60)
+    rows = spark.range(120_000).select(
+        F.lit(1).cast("long").alias("issue_id"), F.col("id").alias("change_id"), F.lit("u1").alias("author_key"),
+        F.lit("status").alias("field_id"), F.lit("To Do").alias("from_string"), F.lit("In Progress").alias("to_string"),
+        created.alias("created"), created.alias("loaded_at"),
+    )
+    paths = []
+
+    def recorded(*args, bucketed, **kwargs):
+        paths.append(bucketed)
+        return with_neighbours(*args, bucketed=bucketed, **kwargs)
+
+    monkeypatch.setattr(trn, "with_neighbours", recorded)
+    found = trn.status_transitions(issues, rows, DEFAULT_RULES)
+    assert paths == [False, True]
+    assert found.agg(F.count("*"), F.max("rank"), F.count("status_ended")).first()[:] == (120_000, 120_000, 119_999)
+
+
 def test_hot_issue_is_spread_without_broadcast_joins(spark):
     """Even where the scope is joined by a shuffle on the issue, one issue's rows lie in several tasks."""
     t = load_tracker(spark, str(data_root() / "sf0.01"))
