@@ -438,7 +438,7 @@ def priority_response_times(spark: SparkSession, source_dir: str, rules: Rules =
 def ingest_arrivals(spark: SparkSession, landing: str, pattern: str = "*.parquet", work: str | None = None) -> DataFrame:
     """Stream change rows from ``landing`` into a deduplicated history; returns the history."""
     work = work or run_folder(spark, "changelog_ingest")
-    cs.ingest_changelog(spark, cs.read_changelog_stream(spark, landing, pattern), f"{work}/history", f"{work}/checkpoint")
+    cs.ingest_changelog(spark, cs.read_changelog_stream(spark, landing, pattern, None), f"{work}/history", f"{work}/checkpoint")
     return cs.read_history(spark, f"{work}/history")
 
 

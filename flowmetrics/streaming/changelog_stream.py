@@ -36,6 +36,8 @@ EPOCH = "_epoch"
 PART = "_part"
 # Issue ids per partition of the landed status changes.
 ISSUES_PER_PART = 100_000
+# Arrived files are taken together up to this size: a batch costs some seconds however small it is.
+BATCH_BYTES = 4_000_000_000
 
 
 def _change_month() -> Column:
@@ -47,22 +49,26 @@ def _issue_block() -> Column:
 
 
 def read_changelog_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = 1
 ) -> DataFrame:
-    """The change log as a stream, with the declared schema."""
+    """The change log as a stream, with the declared schema; ``files_per_batch`` None bounds batches by size."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(schemas.CHANGELOG)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("pathGlobFilter", pattern)
         .parquet(folder)
     )
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int, part: Column | None = None) -> None:
-    """Write a batch's rows under its id, replacing what an earlier attempt of the batch left."""
+    """Write a batch's rows under its id, replacing what an earlier attempt of the batch left.
+
+    Rows of a partition are brought together first, else every task adds a file to each partition.
+    """
     parts = [] if part is None else [PART]
     (
-        (df if part is None else df.withColumn(PART, part))
+        (df if part is None else df.withColumn(PART, part).hint("rebalance", F.col(PART)))
         .withColumn(EPOCH, F.lit(epoch).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

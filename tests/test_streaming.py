@@ -8,6 +8,7 @@ from flowmetrics import schemas
 from flowmetrics.operators import transitions as trn
 from flowmetrics.operators.changelog import changelog_dedup
 from flowmetrics.operators.transitions import status_rows, unique_items
+from flowmetrics.plans import jobs
 from flowmetrics.rules import DEFAULT_RULES
 from flowmetrics.streaming import changelog_stream as cs
 
@@ -134,3 +135,18 @@ def test_a_batch_recomputes_only_the_days_it_touches(spark, tmp_path):
     assert [r.day for r in summaries.where("_epoch = 1").collect()] == [t(7).date()]
     want = trn.time_in_status(issues, spark.createDataFrame([*rows, late], schemas.CHANGELOG), RULES)
     assert rows_of(cs.current_time_in_status(spark, work, RULES).collect()) == rows_of(want.collect())
+
+
+def test_files_of_one_arrival_share_a_batch(spark, tmp_path):
+    """Files written together are in no order: made-up rows whose first delivery lies in the last file."""
+    landing, extract = str(tmp_path / "landing"), str(tmp_path / "extract")
+    repeats = [(1, 101, "u1", "status", "To Do", "In Progress", t(3), t(9 - i)) for i in range(4)]
+    for i, row in enumerate(repeats):
+        _land(spark, landing, [row], i)
+    fx = tracker(spark)
+    for name in ("issues", "changelog", "tracker_users", "components", "sprints", "calendar"):
+        getattr(fx, name.removeprefix("tracker_")).write.parquet(f"{extract}/{name}.parquet")
+    got = jobs.ingest_arrivals(spark, f"{landing}/*", work=str(tmp_path / "ingest"))
+    assert [r.loaded_at.day for r in got.collect()] == [t(6).day]
+    for work in ("ingest",):
+        assert len(list((tmp_path / work / "checkpoint" / "commits").glob("[0-9]*"))) == 1
