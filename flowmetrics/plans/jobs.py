@@ -470,7 +470,7 @@ def stream_daily_status_entries(
 ) -> DataFrame:
     """Stream change rows from ``landing`` and keep daily status entries current."""
     work = work or run_folder(spark, "daily_entries_stream")
-    stream = cs.read_changelog_stream(spark, landing, pattern)
+    stream = cs.read_changelog_stream(spark, landing, pattern, None)
     cs.maintain_daily_entries(spark, stream, work, f"{work}/checkpoint")
     return cs.current_daily_entries(spark, work)
 
