@@ -35,7 +35,7 @@ from flowmetrics.rules import Rules
 EPOCH = "_epoch"
 PART = "_part"
 # Issue ids per partition of the landed status changes.
-ISSUES_PER_PART = 100_000
+ISSUES_PER_PART = 1_000_000
 # Arrived files are taken together up to this size: a batch costs some seconds however small it is.
 BATCH_BYTES = 4_000_000_000
 

@@ -149,5 +149,6 @@ def test_files_of_one_arrival_share_a_batch(spark, tmp_path):
     got = jobs.ingest_arrivals(spark, f"{landing}/*", work=str(tmp_path / "ingest"))
     assert [r.loaded_at.day for r in got.collect()] == [t(6).day]
     jobs.stream_daily_status_entries(spark, f"{landing}/*", work=str(tmp_path / "entries"))
-    for work in ("ingest", "entries"):
+    jobs.stream_time_in_status(spark, extract, f"{landing}/*", work=str(tmp_path / "times"))
+    for work in ("ingest", "entries", "times"):
         assert len(list((tmp_path / work / "checkpoint" / "commits").glob("[0-9]*"))) == 1
