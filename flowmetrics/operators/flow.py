@@ -33,35 +33,44 @@ def finished(issues: DataFrame, rules: Rules) -> DataFrame:
 def _day_segments(issues: DataFrame, changelog: DataFrame, rules: Rules) -> DataFrame:
     """Per in-scope issue, the status it holds at the end of each day, as segments.
 
-    Columns id, start_day, status: from start_day on (until the issue's next
-    segment) the issue counts under status. An issue appears on the day it is
-    created; before its first change it holds that change's from_string, and
-    with no change its stored status. Changes dated before the issue appears
-    fold into its first day. Changes are reduced to one row per issue and day
-    before they meet the issues, so no task holds a long history.
+    Columns id, start_day, end_day, status: from start_day until the day before
+    end_day (NULL for the last segment) the issue counts under status. An issue
+    appears on the day it is created; before its first change it holds that
+    change's from_string, and with no change its stored status. Changes dated
+    before the issue appears fold into its first day. Changes are reduced to one
+    row per issue and day before they meet the issues, so no task holds a long
+    history; a row dated before all changes stands for the issue's start, so one
+    ordered pass gives all segments.
     """
     scoped = in_scope(issues, rules).select("id", F.to_date("created").alias("_appear"), "status")
     items = unique_items(status_rows(changelog), ["issue_id", "change_id", "from_string", "to_string", "created"])
-    days = items.groupBy(F.col("issue_id").alias("id"), F.to_date("created").alias("_day")).agg(
-        F.max(F.struct("created", "change_id", "to_string")).alias("_last"),
-        F.min(F.struct("created", "change_id", "from_string")).alias("_first"),
-    )
-    per_day = (
-        days.join(scoped.select("id", "_appear"), "id", "inner")
-        .groupBy("id", F.greatest("_day", "_appear").alias("start_day"))
+    changes = items.select(
+        "issue_id", F.to_date("created").alias("_day"),
+        F.struct("created", "change_id", "to_string").alias("_last"),
+        F.struct("created", "change_id", "from_string").alias("_first"),
+    )
+    before_all = F.lit("0001-01-01").cast("date")
+    starts = scoped.select(F.col("id").alias("issue_id"), before_all.alias("_day"))
+    days = (
+        changes.unionByName(starts, allowMissingColumns=True)
+        .groupBy("issue_id", "_day")
         .agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
-    )
-    firsts = per_day.groupBy("id").agg(F.min("_first").alias("_first"), F.min("start_day").alias("_from"))
-    initial = (
-        scoped.join(firsts, "id", "left")
-        .where(F.col("_from").isNull() | (F.col("_from") > F.col("_appear")))
         .select(
-            "id", F.col("_appear").alias("start_day"),
-            F.when(F.col("_first").isNotNull(), F.col("_first.from_string")).otherwise(F.col("status")).alias("status"),
+            F.col("issue_id").alias("id"), "_day",
+            F.col("_last.to_string").alias("_to"), F.col("_first.from_string").alias("_from"),
         )
     )
-    changed = per_day.select("id", "start_day", F.col("_last.to_string").alias("status"))
-    return changed.unionByName(initial)
+    w = Window.partitionBy("id").orderBy("_day")
+    rows = days.join(scoped, "id", "inner").select(
+        "id", "_day", "_to", "status", F.greatest("_day", "_appear").alias("start_day"),
+        F.lead("_from").over(w).alias("_next_from"),
+        F.when(F.lead("_day").over(w).isNotNull(), F.greatest(F.lead("_day").over(w), "_appear")).alias("end_day"),
+    )
+    at_start = F.when(F.col("end_day").isNull(), F.col("status")).otherwise(F.col("_next_from"))
+    return rows.where(F.col("end_day").isNull() | (F.col("end_day") > F.col("start_day"))).select(
+        "id", "start_day", "end_day",
+        F.when(F.col("_day") == before_all, at_start).otherwise(F.col("_to")).alias("status"),
+    )
 
 
 def _counts_at_day_ends(
@@ -69,21 +78,19 @@ def _counts_at_day_ends(
 ) -> DataFrame:
     """Running counts per (groups, status, day) from segment starts up to ``last_day``.
 
-    Each segment adds one at its start day and removes one at the start of the
-    issue's next segment. The net change per (groups, status, day) is
-    accumulated along each series with one window, and every change day is
-    expanded to the days before the series' next change, so each (groups,
-    status) series is a handful of rows per calendar day at most.
+    Each segment adds one at its start day and removes one at its end day. The
+    net change per (groups, status, day) is accumulated along each series with
+    one window, and every change day is expanded to the days before the series'
+    next change, so each (groups, status) series is a handful of rows per
+    calendar day at most.
     """
     keys = [*groups, "status"]
-    w_issue = Window.partitionBy("id", *groups).orderBy("start_day")
-    seg = segments.withColumn("_end", F.lead("start_day").over(w_issue))
     moves = F.array(
         F.struct(F.col("start_day").alias("day"), F.lit(1).alias("d")),
-        F.when(F.col("_end").isNotNull(), F.struct(F.col("_end").alias("day"), F.lit(-1).alias("d"))),
+        F.when(F.col("end_day").isNotNull(), F.struct(F.col("end_day").alias("day"), F.lit(-1).alias("d"))),
     )
     deltas = (
-        seg.select(*keys, F.explode(F.array_compact(moves)).alias("_m"))
+        segments.select(*keys, F.explode(F.array_compact(moves)).alias("_m"))
         .groupBy(*keys, F.col("_m.day").alias("day"))
         .agg(F.sum("_m.d").alias("_d"))
     )

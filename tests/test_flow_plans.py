@@ -28,3 +28,9 @@ def test_weekly_flow_counts_from_one_row_per_issue_and_day(spark):
     t = tracker(spark)
     plan = _plan(flow.cumulative_flow_weekly(t.issues, t.changelog, t.components, t.calendar, DEFAULT_RULES))
     assert re.search(r"Aggregate \[issue_id#", plan)
+
+
+def test_status_counts_meet_the_issues_in_one_join(spark):
+    t = tracker(spark)
+    plan = _plan(flow._day_segments(t.issues, t.changelog, DEFAULT_RULES))
+    assert len(re.findall(r"\bJoin \w+", plan)) == 1
