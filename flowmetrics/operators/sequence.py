@@ -28,6 +28,8 @@ HOT_ROWS_SETTING = "spark.flowmetrics.hotRows"
 # Hot entities are marked through a broadcast table of at most this many keys;
 # beyond it every entity takes the bucketed path.
 MAX_HOT_KEYS = 100_000
+# Rows that one task orders, on average, if the session's shuffle partitions would leave it more.
+TASK_ROWS = 500_000
 
 _B = "_bucket"
 
@@ -46,7 +48,9 @@ def by_heat(
     counted first (one aggregation job, combined map-side) over ``counted``,
     which defaults to ``df`` and may be any superset of its rows, such as the
     unjoined source, so the count needs no join. When there are no hot keys,
-    ``df`` takes the plain path unsplit.
+    ``df`` takes the plain path unsplit. If the rows are more than ``TASK_ROWS``
+    for each of the session's shuffle partitions, the plain path deals them over
+    more partitions, so what one task orders does not grow with the table.
 
     ``scope`` has one row per entity and is joined to ``df`` inside: after the split,
     so that hot rows meet a broadcast of the few hot scope rows and no join gathers
@@ -56,19 +60,25 @@ def by_heat(
     if hot_rows == HOT_ROWS:
         hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     source = df if counted is None else counted
-    hot = source.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
-    hot = hot.select(*entity, F.lit(True).alias("_hot"))
-    n_hot = hot.count()
-    scoped = df if scope is None else df.join(scope, entity, "inner")
+    sizes = source.groupBy(*entity).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).select(*entity, F.lit(True).alias("_hot"))
+    n_hot, n_rows = sizes.agg(F.count_if(F.col("_rows") > hot_rows), F.coalesce(F.sum("_rows"), F.lit(0))).first()
+    tasks = -(-n_rows // TASK_ROWS)
+    spread = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return part.repartition(tasks, *entity) if spread else part
+
     if n_hot == 0:
-        return apply(scoped, False)
+        df = dealt(df)
+        return apply(df if scope is None else df.join(scope, entity, "inner"), False)
     if n_hot > MAX_HOT_KEYS:
-        return apply(scoped, True)
+        return apply(df if scope is None else df.join(scope, entity, "inner"), True)
     if scope is not None:
         # the joins below drop NULL entities anyway; said here, both parts read the same shuffled rows
         df = df.dropna(subset=entity)
     marked = df.join(F.broadcast(hot), entity, "left")
-    cold, warm = marked.where(F.col("_hot").isNull()).drop("_hot"), marked.where(F.col("_hot")).drop("_hot")
+    cold, warm = dealt(marked.where(F.col("_hot").isNull()).drop("_hot")), marked.where(F.col("_hot")).drop("_hot")
     if scope is not None:
         cold = cold.join(scope, entity, "inner")
         warm = warm.join(F.broadcast(scope.join(F.broadcast(hot), entity, "left_semi")), entity, "inner")

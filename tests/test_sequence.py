@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from conftest import data_root
 from fixture import tracker
+from flowmetrics.operators import sequence
 from flowmetrics.operators import transitions as trn
 from flowmetrics.operators.sequence import by_heat, rank_among_earlier, with_neighbours
 from flowmetrics.rules import DEFAULT_RULES
@@ -134,3 +135,14 @@ def test_hot_issue_is_spread_without_broadcast_joins(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_many_rows_are_dealt_over_more_tasks_than_the_session_sets(spark, monkeypatch):
+    t = load_tracker(spark, str(data_root() / "sf0.001"))
+    plain = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES).collect()
+    monkeypatch.setattr(sequence, "TASK_ROWS", 50, raising=False)
+    for hot_rows in (20, 1_000_000):
+        dealt = trn.status_transitions(t.issues, t.changelog, DEFAULT_RULES, hot_rows=hot_rows)
+        cold = dealt.where("key <> 'BC-1'").select(F.spark_partition_id().alias("task")).distinct().count()
+        assert cold > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert rows_of(dealt.collect()) == rows_of(plain)
